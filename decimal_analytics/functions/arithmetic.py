@@ -33,7 +33,6 @@ ERROR_STATUSES = (BAD_OPERATION, BAD_OPERAND, ZERO_DIVISOR)
 WHOLE = DecimalType(38, 0)
 QUOTIENT = DecimalType(38, 20)
 PRODUCT = DecimalType(37, 12)
-HALF = F.lit(Decimal("0.5"))
 
 
 def operation_status(
@@ -81,8 +80,13 @@ def to_whole(x: Column) -> Column:
 
 
 def is_tie(x: Column) -> Column:
-    """True when ``x`` lies exactly halfway between two whole numbers."""
-    return F.abs(x - F.floor(x)) == HALF
+    """True when decimal ``x`` lies exactly halfway between two whole numbers.
+
+    Tested on the exact decimal text (fraction ``5`` followed only by zeros):
+    subtracting ``floor(x)`` would widen a ``decimal(38, 20)`` past 38 digits
+    and make Spark drop fraction digits first.
+    """
+    return x.cast("string").rlike(r"\.50*$")
 
 
 # Rounding rules a failed expectation may have used instead of half away from

@@ -64,7 +64,9 @@ def is_numeric_text(text: Column) -> Column:
 
 
 def _bounded(wide: Column, given: Column, places: int) -> Operand:
-    limit = F.lit(Decimal(operand_limit(places))).cast(DecimalType(MAX_PRECISION, 0))
+    # The limit takes the wide value's own type: comparing decimal(38, p) with
+    # decimal(38, 0) would make Spark round both to scale 0 first.
+    limit = F.lit(Decimal(operand_limit(places))).cast(DecimalType(MAX_PRECISION, places))
     in_range = F.coalesce(F.abs(wide) < limit, F.lit(False))
     value = F.when(in_range, wide.cast(operand_type(places)))
     bad = given & ~in_range

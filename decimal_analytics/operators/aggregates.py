@@ -19,16 +19,24 @@ from pyspark.sql.types import DecimalType
 _WHOLE = DecimalType(38, 0)
 
 
-def exact_sum(x: Column, scale: int = 12, int_digits: int = 26) -> Column:
-    """Exact sum of a decimal column with ``scale`` places, as ``decimal(38, scale)``.
+def exact_sum(x: Column, precision: int = 37, scale: int = 12) -> Column:
+    """Exact sum of a ``decimal(precision, scale)`` column, as ``decimal(38, scale)``.
 
     Null when every input is null, and null when the magnitude of the total
-    reaches ``10^int_digits`` (``int_digits + scale`` must be 38).
+    reaches ``10^(38 - scale)``.  ``precision`` may be at most 37 so that the
+    split into whole and fractional parts is itself exact (the default fits
+    products of two ``decimal(18, 6)`` operands).
     """
+    if precision > 37:
+        raise ValueError("exact_sum needs inputs of precision 37 or less")
+    int_digits = 38 - scale
     units = F.lit(Decimal(10**scale)).cast(_WHOLE)
-    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast(_WHOLE)
-    frac = ((x - whole) * units).cast(_WHOLE)
-    sum_whole = F.try_sum(whole)
+    truncated = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
+    whole = truncated.cast(DecimalType(precision - scale, 0))
+    # |x - whole| < 1, so it fits scale + 1 digits and scales up exactly.
+    fraction = (x - whole).cast(DecimalType(scale + 1, scale))
+    frac = (fraction * units.cast(DecimalType(scale + 1, 0))).cast(_WHOLE)
+    sum_whole = F.try_sum(whole.cast(_WHOLE))
     sum_frac = F.try_sum(frac)
     # Floor form: total = int_total + rem / 10^scale with 0 <= rem < 10^scale.
     rem = F.pmod(sum_frac, units).cast(_WHOLE)
@@ -45,4 +53,4 @@ def exact_sum(x: Column, scale: int = 12, int_digits: int = 26) -> Column:
     )
     limit = F.lit(Decimal(10**int_digits)).cast(_WHOLE)
     fits = abs_int < limit
-    return F.when(fits, text.try_cast(DecimalType(int_digits + scale, scale)))
+    return F.when(fits, text.try_cast(DecimalType(38, scale)))

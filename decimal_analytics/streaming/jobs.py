@@ -256,7 +256,9 @@ def events_stream_notices(
     events = stream_table(spark, tables, "events", max_files)
     value = F.col("value")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
-    a = operand_from_decimal(F.when(finite, F.floor(value)))
+    # Floor the double itself (rounding to 6 places first would move -0.0000001
+    # to 0); values far beyond the operand range are bad before flooring.
+    a = operand_from_decimal(F.when(finite & (F.abs(value) < 1e15), F.floor(value)))
     b = operand_from_decimal(F.col("user_id") % 5)
     rows = events.select(
         "event_id",
