@@ -32,18 +32,34 @@ CALL_COLUMNS = ("run_id", "test_id", "op", "a_raw", "b_raw", "expected", "called
 
 
 def one_row_per_call(calls: DataFrame, columns: Sequence[str] = CALL_COLUMNS) -> DataFrame:
-    """One row per ``call_id`` carrying ``columns``, which agree across deliveries."""
-    return calls.groupBy("call_id").agg(*[F.any_value(c).alias(c) for c in columns])
+    """One row per ``call_id`` carrying ``columns``, taken from the call's latest delivery.
+
+    Rows equal in ``call_id`` and ``attempt`` are copies, so the delivery with
+    the highest attempt is one well-defined row; a re-delivery supersedes an
+    earlier one when they differ.  ``max_by`` is a hash aggregate that
+    combines on the map side.
+    """
+    latest = F.max_by(F.struct(*columns), F.col("attempt")).alias("latest")
+    return calls.groupBy("call_id").agg(latest).select("call_id", *[f"latest.{c}" for c in columns])
 
 
 def dedup_calls(calls: DataFrame) -> DataFrame:
-    """One clean row per call: first arrival, last attempt and delivery count."""
+    """One clean row per call: first arrival, last attempt and delivery count.
+
+    Columns other than arrival and attempt come from the latest delivery.
+    """
+    latest = F.max_by(F.struct(*CALL_COLUMNS), F.col("attempt")).alias("latest")
     return calls.groupBy("call_id").agg(
-        *[F.any_value(c).alias(c) for c in CALL_COLUMNS if c != "called_at"],
-        F.any_value("called_at").alias("called_at"),
+        latest,
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("attempt").alias("last_attempt"),
         F.count(F.lit(1)).alias("deliveries"),
+    ).select(
+        "call_id",
+        *[f"latest.{c}" for c in CALL_COLUMNS],
+        "first_arrived_at",
+        "last_attempt",
+        "deliveries",
     )
 
 
@@ -71,8 +87,9 @@ def with_call_status(
     )
 
 
-def whole_result(status: Column = F.col("status")) -> Column:
+def whole_result(status: Column | None = None) -> Column:
     """Product or quotient of ``a`` and ``b`` rounded to a whole number; null unless ok."""
+    status = F.col("status") if status is None else status
     return F.when(status == OK, per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole))
 
 

@@ -53,7 +53,9 @@ def expected_merge(calls: DataFrame, updates: DataFrame) -> DataFrame:
     Columns: call_id, expected, updated_at (of the latest correction),
     corrected, known (the call occurs in the calls table).
     """
-    own = calls.groupBy("call_id").agg(F.any_value("expected").alias("own_expected"))
+    own = calls.groupBy("call_id").agg(
+        F.max_by(F.col("expected"), F.col("attempt")).alias("own_expected")
+    )
     latest = latest_corrections(updates)
     return (
         own.withColumn("known", F.lit(True))
@@ -79,8 +81,9 @@ def expected_history(calls: DataFrame, updates: DataFrame) -> DataFrame:
     unknown calls are left out.  The window is per call, and a call has few
     versions, so no task holds more than one call's history at a time.
     """
-    own = calls.groupBy("call_id").agg(
-        F.any_value("expected").alias("expected"), F.any_value("called_at").alias("valid_from")
+    latest = F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("latest")
+    own = calls.groupBy("call_id").agg(latest).select(
+        "call_id", F.col("latest.expected").alias("expected"), F.col("latest.called_at").alias("valid_from")
     )
     per_instant = updates.groupBy("call_id", "updated_at").agg(
         F.max("expected").alias("expected")

@@ -119,17 +119,17 @@ def quotient_notices(
 
 def divide_and_notify_outputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """(quotients of every division row, one notice per distinct call equal to 6)."""
-    rows = with_call_status(_calls(spark, tables).filter(is_operation(DIVIDE)))
+    calls = _calls(spark, tables)
+    rows = with_call_status(calls.filter(is_operation(DIVIDE)))
     quotients = rows.select("call_id", "run_id", "status", quotient_column().alias("quotient"))
-    hits = rows.filter((F.col("status") == OK) & quotient_equals(F.col("a"), F.col("b"), 6))
-    notices = (
-        one_row_per_call(hits.select("call_id", "run_id", "a", "b", "status"), ("run_id", "a", "b", "status"))
-        .select(
-            "call_id",
-            "run_id",
-            quotient_column().alias("quotient"),
-            F.lit(notice_text(6)).alias("message"),
-        )
+    per_call = one_row_per_call(calls, ("run_id", "op", "a_raw", "b_raw"))
+    judged = with_call_status(per_call.filter(is_operation(DIVIDE)))
+    hits = judged.filter((F.col("status") == OK) & quotient_equals(F.col("a"), F.col("b"), 6))
+    notices = hits.select(
+        "call_id",
+        "run_id",
+        quotient_column().alias("quotient"),
+        F.lit(notice_text(6)).alias("message"),
     )
     return quotients, notices
 
@@ -158,10 +158,8 @@ def multi_target_notices(
     The targets are a short literal list, expanded per row with ``explode``
     (no join), and each comparison is ``a == target * b`` in exact decimals.
     """
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(DIVIDE)), ("op", "a_raw", "b_raw")
-    )
-    rows = with_call_status(per_call).filter(F.col("status") == OK)
+    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw"))
+    rows = with_call_status(per_call.filter(is_operation(DIVIDE))).filter(F.col("status") == OK)
     target_list = F.array(*[F.lit(Decimal(str(t))).cast(TARGET_TYPE) for t in targets])
     expanded = rows.select("call_id", "a", "b", F.explode(target_list).alias("target"))
     hits = expanded.filter(F.col("a") == F.col("target") * F.col("b"))
@@ -173,10 +171,10 @@ def multi_target_notices(
 
 def integer_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result and tie flag of every computable call."""
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(MULTIPLY, DIVIDE)), ("op", "a_raw", "b_raw")
+    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw"))
+    rows = with_call_status(per_call.filter(is_operation(MULTIPLY, DIVIDE))).filter(
+        F.col("status") == OK
     )
-    rows = with_call_status(per_call).filter(F.col("status") == OK)
     return rows.select(
         "call_id",
         F.col("operation").alias("op"),
@@ -187,10 +185,8 @@ def integer_results(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_product_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per check: valid multiplication calls and the exact sum of their products."""
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(MULTIPLY)), ("test_id", "op", "a_raw", "b_raw")
-    )
-    rows = with_call_status(per_call).filter(F.col("status") == OK)
+    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
+    rows = with_call_status(per_call.filter(is_operation(MULTIPLY))).filter(F.col("status") == OK)
     return rows.groupBy("test_id").agg(
         F.count(F.lit(1)).alias("calls"),
         exact_sum(product_column()).alias("total"),
@@ -199,10 +195,8 @@ def exact_product_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def zero_divisor_by_test(spark: SparkSession, tables: str) -> DataFrame:
     """Per check: division calls, those whose divisor rounds to zero, and their share."""
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(DIVIDE)), ("test_id", "op", "a_raw", "b_raw")
-    )
-    rows = with_call_status(per_call)
+    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
+    rows = with_call_status(per_call.filter(is_operation(DIVIDE)))
     return (
         rows.groupBy("test_id")
         .agg(
@@ -228,9 +222,8 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     broadcasts it when its size allows).  A run asks for 2, 4, 6 or 8 places
     (6 when unset), so each row picks one of four fixed-type computations.
     """
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(MULTIPLY, DIVIDE)),
-        ("run_id", "op", "a_raw", "b_raw"),
+    per_call = one_row_per_call(_calls(spark, tables), ("run_id", "op", "a_raw", "b_raw")).filter(
+        is_operation(MULTIPLY, DIVIDE)
     )
     runs = read_table(spark, tables, "check_runs").select("run_id", "decimal_places")
     joined = per_call.join(runs, "run_id", "left").withColumn(
@@ -254,8 +247,8 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
 
 def scale_sensitive_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Calls whose whole-number result differs between 2 and 6 operand places."""
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(MULTIPLY, DIVIDE)), ("op", "a_raw", "b_raw")
+    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw")).filter(
+        is_operation(MULTIPLY, DIVIDE)
     )
     operation = F.lower(F.trim(F.col("op"), F.lit(" \t\n\r\f\u000b")))
     s2, w2 = _whole_at(2, operation, F.col("a_raw"), F.col("b_raw"))
@@ -370,10 +363,8 @@ def quotient_quantiles_approx(
     ``percentile_approx`` keeps a mergeable sketch per group (partial
     aggregation), with rank error about ``1 / accuracy``.
     """
-    per_call = one_row_per_call(
-        _calls(spark, tables).filter(is_operation(DIVIDE)), ("test_id", "op", "a_raw", "b_raw")
-    )
-    rows = with_call_status(per_call).filter(F.col("status") == OK)
+    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
+    rows = with_call_status(per_call.filter(is_operation(DIVIDE))).filter(F.col("status") == OK)
     x = divide(F.col("a"), F.col("b")).cast("double")
     return (
         rows.groupBy("test_id")

@@ -133,10 +133,11 @@ def stream_table(
     """Read ``<base>/<name>.parquet`` files as a stream under the declared schema.
 
     The file source watches a folder; when ``base`` holds several tables a glob
-    filter keeps only this table's files.
+    filter keeps only this table's files: ``<name>.parquet`` and further
+    arrivals named ``<name>-<part>.parquet``.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}.parquet"
+        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

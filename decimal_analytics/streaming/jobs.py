@@ -100,13 +100,9 @@ def _streamed_verdicts(spark: SparkSession, tables: str, max_files: int | None)
 
 
 def _upsert_verdicts(spark: SparkSession, tables: str, out: str, max_files: int | None) -> DataFrame:
-    table = KeyedTable(f"{out}/verdicts", ["call_id"])
-    verdicts = _streamed_verdicts(spark, tables, max_files).select(*VERDICT_COLUMNS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_batch(batch.dropDuplicates(["call_id"]), batch_id)
-
-    run_until_done(verdicts.writeStream.foreachBatch(upsert), f"{out}/_checkpoint")
+    table = KeyedTable(f"{out}/verdicts", ["call_id"], order_by="attempt")
+    verdicts = _streamed_verdicts(spark, tables, max_files).select(*VERDICT_COLUMNS, "attempt")
+    run_until_done(verdicts.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
     return table.read(spark).select(*VERDICT_COLUMNS)
 
 
@@ -115,8 +111,8 @@ def stream_verdict_upsert(
 ) -> DataFrame:
     """Keep a verdict table current, one row per call, as calls stream in.
 
-    Repeats and re-deliveries of a call carry the same verdict, so upserting
-    by ``call_id`` never doubles a call, whatever the arrival order.
+    Upserting by ``call_id`` never doubles a call; the call's latest delivery
+    (highest attempt) decides its row, whatever the arrival order.
     """
     return _upsert_verdicts(spark, tables, _out(spark, out_dir, "stream_verdicts"), max_files)
 

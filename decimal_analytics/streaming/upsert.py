@@ -18,19 +18,32 @@ BATCH_COLUMN = "batch_id"
 
 
 class KeyedTable:
-    """Rows keyed by ``keys`` under ``path``; micro-batches upsert, readers see the latest."""
+    """Rows keyed by ``keys`` under ``path``; micro-batches upsert, readers see the latest.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    With ``order_by`` (for example a delivery attempt), the row with the
+    highest ``(order_by, batch)`` wins instead of simply the latest batch, so
+    the outcome does not depend on the order in which rows arrived.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], order_by: str | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.order_by = order_by
+
+    def _latest(self, rows: DataFrame, order: list[str]) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+        rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        latest = F.max_by(F.struct(*values), rank).alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch (at most one row per key) idempotently."""
+        """Write one micro-batch idempotently, keeping one row per key."""
+        if self.order_by:
+            batch = self._latest(batch, [self.order_by])
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, the one written by the latest batch."""
+        """The current rows: per key, the one of the highest order (then latest batch)."""
         rows = spark.read.parquet(self.path)
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        order = ([self.order_by] if self.order_by else []) + [BATCH_COLUMN]
+        return self._latest(rows, order)
