@@ -122,23 +122,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base: str, name: str) -> str:
+    """``<name>.parquet`` (a file or a folder) plus later arrivals ``<name>-<part>.parquet``."""
+    return f"{base.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Read table ``name`` under ``base`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_glob(base, name))
 
 
 def stream_table(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ):
-    """Read ``<base>/<name>.parquet`` files as a stream under the declared schema.
+    """Read table ``name`` under ``base`` as a stream of arriving files.
 
-    The file source watches a folder; when ``base`` holds several tables a glob
-    filter keeps only this table's files: ``<name>.parquet`` and further
-    arrivals named ``<name>-<part>.parquet``.
+    The file source picks up files matching the same pattern as
+    :func:`read_table` as they appear; ``max_files_per_trigger`` bounds the
+    size of one micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(table_glob(base, name))
