@@ -68,7 +68,13 @@ def write_verdicts(
     """
     rows = testcases(verdicts, name, classname)
     keep = ["_name", "_classname", "failure", "error"]
-    writer = rows.select(*keep, *([partition_by] if partition_by else [])).write.mode(mode)
+    rows = rows.select(*keep, *([partition_by] if partition_by else []))
+    if partition_by:
+        # Range partitioning on (folder key, name) gives each task a contiguous
+        # slice of folders, so the file count stays near tasks + folders, and a
+        # folder holding a third of all rows is split over many tasks.
+        rows = rows.repartitionByRange(partition_by, "_name")
+    writer = rows.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.format("xml").options(**_XML_OPTIONS).save(path)
