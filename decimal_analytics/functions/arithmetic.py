@@ -86,7 +86,7 @@ def is_tie(x: Column) -> Column:
     subtracting ``floor(x)`` would widen a ``decimal(38, 20)`` past 38 digits
     and make Spark drop fraction digits first.
     """
-    return x.cast("string").rlike(r"\.50*$")
+    return x.cast("string").rlike(r"\.50*\z")
 
 
 # Rounding rules a failed expectation may have used instead of half away from

@@ -26,7 +26,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 
 # Numeric text: optional sign, digits with an optional point (and fraction),
 # optional exponent.  Checked after trimming.
-NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Widest decimal Spark holds; text is first read at this width so that values
 # with many digits round correctly before the range check.

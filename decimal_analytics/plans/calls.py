@@ -292,9 +292,11 @@ def ingest_calls(spark: SparkSession, tables: str, out_dir: str | None = None) -
 
 
 # Format classes of operand text, tested in this order; the first that applies wins.
-PLAIN_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
-DECIMAL_COMMA_TEXT = r"^[+-]?[0-9]+,[0-9]+$"
+# Patterns end in \z: in Java regular expressions $ also matches before a
+# final line break, which would count "32\n" as plain.
+PLAIN_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
+DECIMAL_COMMA_TEXT = r"^[+-]?[0-9]+,[0-9]+\z"
 
 
 def operand_format(text) -> "F.Column":
@@ -310,6 +312,30 @@ def operand_format(text) -> "F.Column":
     )
 
 
+# Operand format classes in plain SQL (DuckDB dialect), an independent check.
+OPERAND_FORMAT_PROFILE_SQL = """
+WITH operands AS (
+  SELECT 'a' AS side, a_raw AS t FROM check_calls
+  UNION ALL
+  SELECT 'b' AS side, b_raw AS t FROM check_calls
+),
+classes AS (
+  SELECT side,
+         CASE
+           WHEN t IS NULL THEN 'null'
+           WHEN trim(t, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) = '' THEN 'blank'
+           WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 'plain'
+           WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?[eE][+-]?[0-9]+') THEN 'exponent'
+           WHEN regexp_full_match(trim(t, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'padded'
+           WHEN regexp_full_match(t, '[+-]?[0-9]+,[0-9]+') THEN 'decimal_comma'
+           ELSE 'other'
+         END AS format
+  FROM operands
+)
+SELECT side, format, count(*) AS values FROM classes GROUP BY side, format
+"""
+
+
 def operand_format_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of operand values per side and format class, to size cleaning work."""
     sides = _calls(spark, tables).select(
@@ -323,6 +349,17 @@ def operand_format_profile(spark: SparkSession, tables: str) -> DataFrame:
     return sides.groupBy("v.side", "v.format").agg(F.count(F.lit(1)).alias("values"))
 
 
+# Late arrivals per UTC call day in plain SQL (DuckDB dialect), an independent check.
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(timezone('UTC', called_at) AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(called_at) > 3600000000) AS late,
+       max(epoch_us(arrived_at) - epoch_us(called_at)) AS max_delay_us
+FROM check_calls
+GROUP BY 1
+"""
+
+
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per call day: rows, rows arriving over an hour late, and the worst delay in microseconds."""
     delay = F.unix_micros("arrived_at") - F.unix_micros("called_at")

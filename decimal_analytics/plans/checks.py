@@ -209,6 +209,23 @@ def verdict_regressions(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Orphaned calls in plain SQL (DuckDB dialect), an independent check.
+ORPHAN_TEST_CALLS_SQL = """
+WITH ranked AS (
+  SELECT call_id, test_id, run_id,
+         row_number() OVER (PARTITION BY call_id ORDER BY attempt DESC) AS rn
+  FROM check_calls
+),
+calls AS (SELECT call_id, test_id, run_id FROM ranked WHERE rn = 1)
+SELECT c.call_id, c.test_id, c.run_id,
+       CASE WHEN c.test_id IS NULL THEN 'no_test'
+            WHEN t.test_id IS NULL THEN 'unknown_test'
+            ELSE 'disabled_test' END AS reason
+FROM calls c LEFT JOIN check_tests t ON c.test_id = t.test_id
+WHERE c.test_id IS NULL OR t.test_id IS NULL OR NOT t.enabled
+"""
+
+
 def orphan_test_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct calls with no enabled check, and why: no_test, unknown_test, disabled_test."""
     per_call = one_row_per_call(read_table(spark, tables, "check_calls"), ("test_id", "run_id"))
@@ -226,6 +243,22 @@ def orphan_test_calls(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Normalized catalog in plain SQL (DuckDB dialect), an independent check.
+CHECK_CATALOG_NORMALIZED_SQL = """
+WITH keyed AS (
+  SELECT test_id, suite_path, suite,
+         CASE WHEN lower(trim(context, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('multiply', 'divide')
+              THEN lower(trim(context, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) END AS operation,
+         lower(trim(suite_path, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) || '.' || lower(trim(suite, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) || '.'
+           || lower(trim(test_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS name_key
+  FROM check_tests
+)
+SELECT test_id, suite_path, suite, operation, name_key,
+       count(*) OVER (PARTITION BY name_key, operation) AS collisions
+FROM keyed
+"""
+
+
 def _normalized(name: str):
     return F.lower(trim_space(F.col(name)))
 

@@ -83,6 +83,18 @@ def _ratio_six(df: DataFrame) -> DataFrame:
     )
 
 
+# The same rows in plain SQL (DuckDB dialect), used as an independent check.
+LINEITEM_RATIO_SIX_SQL = """
+SELECT l_orderkey, l_linenumber, l_quantity
+FROM lineitem
+WHERE l_linenumber IS NOT NULL
+  AND l_linenumber <> 0
+  AND isfinite(l_quantity)
+  AND abs(l_quantity) < 1e12
+  AND CAST(l_quantity AS DECIMAL(18, 6)) = 6 * CAST(l_linenumber AS DECIMAL(18, 6))
+"""
+
+
 def ratio_six(spark: SparkSession, tables: str) -> DataFrame:
     """Line items whose rounded quantity is exactly 6 times the line number."""
     return _ratio_six(_lineitem(spark, tables)).select("l_orderkey", "l_linenumber", "l_quantity")

@@ -20,6 +20,36 @@ from decimal_analytics.sources.spool_files import read_report_folder
 CLOSING_TAG = "</testsuites>"
 
 
+# Trailer removal in plain SQL (DuckDB dialect), an independent check.
+DOCUMENTS_STRIP_TRAILERS_SQL = """
+WITH split AS (
+  SELECT doc_id, text, regexp_extract_all(text, '[^\\n]*\\n|[^\\n]+') AS parts FROM documents
+)
+SELECT doc_id,
+       CASE WHEN text IS NULL THEN NULL
+            ELSE array_to_string(list_slice(parts, 1, greatest(len(parts) - 3, 0)), '') END AS text
+FROM split
+"""
+
+# Test-case counts per cleaned report in plain SQL (DuckDB dialect), an independent check.
+REPORT_TESTCASE_COUNTS_SQL = """
+WITH split AS (
+  SELECT report_id, run_id, regexp_extract_all(body, '[^\\n]*\\n|[^\\n]+') AS parts
+  FROM spool_reports WHERE body IS NOT NULL
+),
+kept AS (
+  SELECT report_id, run_id,
+         array_to_string(list_slice(parts, 1, greatest(len(parts) - 3, 0)), '') AS body
+  FROM split
+)
+SELECT report_id, run_id,
+       CAST((length(body) - length(replace(body, '<testcase ', ''))) / 10 AS BIGINT) AS testcases,
+       CAST((length(body) - length(replace(body, '<failure>', ''))) / 9 AS BIGINT) AS failures,
+       CAST((length(body) - length(replace(body, '<error>', ''))) / 7 AS BIGINT) AS errors
+FROM kept
+"""
+
+
 def documents_strip_trailers(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text without its last three lines."""
     docs = read_table(spark, tables, "documents")
@@ -47,7 +77,7 @@ def spool_trailer_audit(spark: SparkSession, tables: str) -> DataFrame:
     """What trailer removal takes from each report, and whether the rest still closes it."""
     reports = read_table(spark, tables, "spool_reports").filter(F.col("body").isNotNull())
     kept = strip_trailer(F.col("body"))
-    closed = F.regexp_replace(kept, r"[\r\n]+$", "").endswith(CLOSING_TAG)
+    closed = F.regexp_replace(kept, r"[\r\n]+\z", "").endswith(CLOSING_TAG)
     return reports.select(
         "report_id",
         line_count(F.col("body")).alias("n_lines"),
