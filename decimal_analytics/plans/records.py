@@ -8,12 +8,14 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decimal_analytics.operators import calls as call_ops
 from decimal_analytics.operators import expectations
+from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table
+from decimal_analytics.streaming.upsert import KeyedTable
 
 
 def dedup_calls(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,20 +23,147 @@ def dedup_calls(spark: SparkSession, tables: str) -> DataFrame:
     return call_ops.dedup_calls(read_table(spark, tables, "check_calls"))
 
 
-def expected_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Expectation in effect for every call named by calls or corrections."""
+def expected_merge_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Expectation in effect for every call named by calls or corrections (no writes)."""
     return expectations.expected_merge(
         read_table(spark, tables, "check_calls"), read_table(spark, tables, "expected_updates")
     )
 
 
-def expected_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Validity intervals of every call's expectation."""
+def expectation_table(path: str) -> KeyedTable:
+    """Per corrected call, the correction in effect as ``rank = (updated_at, expected)``.
+
+    Upserts keep, per call, the greatest rank over all batches, so applying a
+    batch twice, or an older correction after a newer one, changes nothing.
+    """
+    return KeyedTable(path, ["call_id"], order_by="rank")
+
+
+def upsert_corrections(spark: SparkSession, corrections: DataFrame, path: str, batch_id: int) -> None:
+    """Upsert one batch of corrections into the expectation table at ``path``."""
+    latest = corrections.groupBy("call_id").agg(
+        F.max(F.struct("updated_at", "expected")).alias("rank")
+    )
+    expectation_table(path).upsert_batch(latest, batch_id)
+
+
+def expectations_in_effect(spark: SparkSession, calls: DataFrame, path: str) -> DataFrame:
+    """The expectation in effect per call: the stored correction, else the call's own value."""
+    own = calls.groupBy("call_id").agg(
+        F.max_by(F.col("expected"), F.col("attempt")).alias("own_expected")
+    ).withColumn("known", F.lit(True))
+    corrected = expectation_table(path).read(spark).select(
+        "call_id",
+        F.col("rank.expected").alias("latest_expected"),
+        F.col("rank.updated_at").alias("updated_at"),
+    )
+    return own.join(corrected, "call_id", "full").select(
+        "call_id",
+        F.when(F.col("updated_at").isNotNull(), F.col("latest_expected"))
+        .otherwise(F.col("own_expected"))
+        .alias("expected"),
+        "updated_at",
+        F.col("updated_at").isNotNull().alias("corrected"),
+        F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+    )
+
+
+def expected_merge(
+    spark: SparkSession, tables: str, out_dir: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Upsert the corrections into the expectation table and return what is in effect.
+
+    Running it again with a later ``batch_id`` and new corrections upserts
+    those into the same table in place.
+    """
+    path = f"{(out_dir or fresh_dir(spark, 'expectations')).rstrip('/')}/corrections"
+    upsert_corrections(spark, read_table(spark, tables, "expected_updates"), path, batch_id)
+    return expectations_in_effect(spark, read_table(spark, tables, "check_calls"), path)
+
+
+def expected_history_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Validity intervals of every call's expectation (no writes)."""
     return expectations.expected_history(
         read_table(spark, tables, "check_calls"), read_table(spark, tables, "expected_updates")
     )
 
 
+def history_table(path: str) -> KeyedTable:
+    """Per call: its own expectation and its corrections (one per instant), as one row."""
+    return KeyedTable(path, ["call_id"])
+
+
+def _collapsed(corrections: DataFrame) -> DataFrame:
+    per_instant = corrections.groupBy("call_id", "updated_at").agg(F.max("expected").alias("expected"))
+    return per_instant.groupBy("call_id").agg(
+        F.collect_list(F.struct("updated_at", "expected")).alias("corrections")
+    )
+
+
+def upsert_history(
+    spark: SparkSession, calls: DataFrame, corrections: DataFrame, path: str, batch_id: int
+) -> None:
+    """Merge new corrections into the history table at ``path``, rewriting only affected calls.
+
+    Without an existing table every call is written; afterwards a batch
+    rewrites just the calls its corrections name.  Corrections of unknown
+    calls are left out.
+    """
+    table = history_table(path)
+    own = calls.groupBy("call_id").agg(
+        F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("own")
+    )
+    if table.exists(spark):
+        current = table.read(spark)
+        touched = corrections.select("call_id").distinct()
+        base = current.join(touched, "call_id", "left_semi")
+        old = base.select("call_id", F.explode("corrections").alias("c")).select(
+            "call_id", "c.updated_at", "c.expected"
+        )
+        merged = _collapsed(old.unionByName(corrections.select("call_id", "updated_at", "expected")))
+        rows = base.select("call_id", "own").join(merged, "call_id", "left")
+    else:
+        merged = _collapsed(corrections.select("call_id", "updated_at", "expected"))
+        rows = own.join(merged, "call_id", "left")
+    rows = rows.withColumn(
+        "corrections", F.coalesce(F.col("corrections"), F.array().cast("array<struct<updated_at:timestamp,expected:decimal(38,0)>>"))
+    )
+    table.upsert_batch(rows.select("call_id", "own", "corrections"), batch_id)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """History rows (call_id, version, expected, valid_from, valid_to) from the table."""
+    rows = history_table(path).read(spark)
+    versions = F.concat(
+        F.array(F.struct(F.col("own.called_at").alias("updated_at"), F.col("own.expected").alias("expected"))),
+        F.array_sort(F.col("corrections")),
+    )
+    exploded = rows.select("call_id", F.posexplode(versions).alias("version", "v"))
+    order = Window.partitionBy("call_id").orderBy("version")
+    return exploded.select(
+        "call_id",
+        F.col("version").cast("int").alias("version"),
+        F.col("v.expected").alias("expected"),
+        F.col("v.updated_at").alias("valid_from"),
+        F.lead("v.updated_at").over(order).alias("valid_to"),
+    )
+
+
+def expected_history(
+    spark: SparkSession, tables: str, out_dir: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Merge the corrections into the history table in place and return its rows."""
+    path = f"{(out_dir or fresh_dir(spark, 'expected_history')).rstrip('/')}/history"
+    upsert_history(
+        spark,
+        read_table(spark, tables, "check_calls"),
+        read_table(spark, tables, "expected_updates"),
+        path,
+        batch_id,
+    )
+    return read_history(spark, path)
+
+
 def merge_corrections_into(
     spark: SparkSession, current: DataFrame, new_corrections: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,14 @@ class KeyedTable:
             batch = self._latest(batch, [self.order_by])
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any batch has been written yet."""
+        try:
+            spark.read.parquet(self.path).schema
+        except AnalysisException:
+            return False
+        return True
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows: per key, the one of the highest order (then latest batch)."""
         rows = spark.read.parquet(self.path)

@@ -86,3 +86,24 @@ def test_expected_history(spark):
         (3, 0, None, T0, T1),
         (3, 1, None, T1, None),
     ]
+
+
+def test_in_place_upserts_equal_full_merge(spark, tmp_path):
+    from decimal_analytics.plans import records
+
+    calls, updates = _frames(spark)
+    newer = updates.filter("updated_at >= timestamp'2026-03-03'")
+    older = updates.filter("updated_at < timestamp'2026-03-03'")
+    path = str(tmp_path / "m")
+    records.upsert_corrections(spark, newer, path, 0)
+    records.upsert_corrections(spark, older, path, 1)  # older corrections arrive last
+    records.upsert_corrections(spark, older, path, 2)  # and again
+    got = records.expectations_in_effect(spark, calls, path)
+    assert sorted(got.collect()) == sorted(expected_merge(calls, updates).collect())
+
+    hist = str(tmp_path / "h")
+    records.upsert_history(spark, calls, newer, hist, 0)
+    records.upsert_history(spark, calls, older, hist, 1)
+    records.upsert_history(spark, calls, older, hist, 2)
+    rows = records.read_history(spark, hist)
+    assert sorted(rows.collect()) == sorted(expected_history(calls, updates).collect())
