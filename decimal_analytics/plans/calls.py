@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -24,12 +24,14 @@ from decimal_analytics.functions import (
     ZERO_DIVISOR,
     divide,
     is_tie,
+    normalized_op,
     notice_text,
     operand_from_text,
     operation_status,
     per_operation,
     quotient_equals,
     to_whole,
+    trim_space,
 )
 from decimal_analytics.operators.aggregates import exact_sum
 from decimal_analytics.operators.calls import (
@@ -229,7 +231,7 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     joined = per_call.join(runs, "run_id", "left").withColumn(
         "places", F.coalesce(F.col("decimal_places"), F.lit(6)).cast("int")
     )
-    operation = F.lower(F.trim(F.col("op"), F.lit(" \t\n\r\f\u000b")))
+    operation = normalized_op(F.col("op"))
     status = F.lit(None).cast("string")
     whole = F.lit(None).cast("decimal(38,0)")
     for p in (2, 4, 6, 8):
@@ -250,7 +252,7 @@ def scale_sensitive_calls(spark: SparkSession, tables: str) -> DataFrame:
     per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw")).filter(
         is_operation(MULTIPLY, DIVIDE)
     )
-    operation = F.lower(F.trim(F.col("op"), F.lit(" \t\n\r\f\u000b")))
+    operation = normalized_op(F.col("op"))
     s2, w2 = _whole_at(2, operation, F.col("a_raw"), F.col("b_raw"))
     s6, w6 = _whole_at(6, operation, F.col("a_raw"), F.col("b_raw"))
     return (
@@ -299,8 +301,9 @@ EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 DECIMAL_COMMA_TEXT = r"^[+-]?[0-9]+,[0-9]+\z"
 
 
-def operand_format(text) -> "F.Column":
-    trimmed = F.trim(text, F.lit(" \t\n\r\f\u000b"))
+def operand_format(text: Column) -> Column:
+    """Format class of raw operand text (see the patterns above)."""
+    trimmed = trim_space(text)
     return (
         F.when(text.isNull(), "null")
         .when(trimmed == "", "blank")

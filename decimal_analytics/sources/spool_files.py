@@ -1,9 +1,14 @@
 """Folders of spooled report files, one whole file per row.
 
 Files are read with Spark's ``binaryFile`` source, which yields one row per
-file (an empty file too) with its bytes, decoded here as UTF-8 so that line
-ends and every other character stay exactly as written.  The report id comes
-from the file name ``<report_id>.xml``.
+file with its bytes, decoded here as UTF-8 so that line ends and every other
+character stay exactly as written.  The report id comes from the file name
+``<report_id>.xml``.
+
+Spark's file sources leave out zero-length files, but an empty report is
+still a report, so the readers add one empty row per zero-length file, found
+by listing the folder's metadata (names and sizes only, as Spark's own file
+index does on the driver).
 """
 
 from __future__ import annotations
@@ -33,6 +38,20 @@ def _decoded(files: DataFrame) -> DataFrame:
     )
 
 
+def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``report_id`` and ``text`` ('') for every zero-length report file in ``folder``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{folder.rstrip('/')}/{REPORT_FILES}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    names = [str(st.getPath().toString()) for st in statuses if st.isFile() and st.getLen() == 0]
+    paths = spark.createDataFrame([(name,) for name in names], "path string")
+    return paths.select(
+        F.regexp_extract(F.col("path"), REPORT_NAME, 1).cast("bigint").alias("report_id"),
+        F.lit("").alias("text"),
+    )
+
+
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per report file: ``report_id`` and its whole ``text``."""
     files = (
@@ -41,7 +60,7 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "content")
     )
-    return _decoded(files)
+    return _decoded(files).unionByName(empty_report_files(spark, folder))
 
 
 def stream_report_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

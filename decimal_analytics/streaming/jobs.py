@@ -32,7 +32,7 @@ from decimal_analytics.plans.calls import QUARANTINE_STATUSES
 from decimal_analytics.plans.verdicts import VERDICT_COLUMNS, judge
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table, stream_table
-from decimal_analytics.sources.spool_files import stream_report_folder
+from decimal_analytics.sources.spool_files import empty_report_files, stream_report_folder
 from decimal_analytics.streaming.upsert import KeyedTable
 
 NOTICE = notice_text(6)
@@ -289,19 +289,34 @@ def stream_spool_cleanup(
     """Watch ``folder`` for report files and write each one cleaned of its trailer.
 
     The file source records every file it has processed in the checkpoint, so
-    a restart does not process a file twice.
+    a restart does not process a file twice.  Zero-length files, which file
+    sources skip, are swept in with each micro-batch and once more when the
+    run ends; their rows are constant, so sweeping again changes nothing.
     """
     out = _out(spark, out_dir, "stream_spool_cleanup")
+    table = KeyedTable(f"{out}/cleaned", ["report_id"])
     files = stream_report_folder(spark, folder, max_files)
-    cleaned = files.select(
-        "report_id",
-        line_count(F.col("text")).alias("n_lines"),
-        strip_trailer(F.col("text")).alias("body"),
-    )
-    run_until_done(
-        cleaned.writeStream.format("parquet").option("path", f"{out}/cleaned"), f"{out}/_checkpoint"
+
+    def cleaned(reports: DataFrame) -> DataFrame:
+        return reports.select(
+            "report_id",
+            line_count(F.col("text")).alias("n_lines"),
+            strip_trailer(F.col("text")).alias("body"),
+        )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        swept = empty_report_files(spark, folder)
+        table.upsert_batch(cleaned(batch.unionByName(swept)), batch_id)
+
+    run_until_done(files.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    KeyedTable(f"{out}/empty", ["report_id"]).upsert_batch(
+        cleaned(empty_report_files(spark, folder)), 0
     )
-    return spark.read.parquet(f"{out}/cleaned")
+    written = table.read(spark) if table.exists(spark) else None
+    empty = KeyedTable(f"{out}/empty", ["report_id"]).read(spark)
+    if written is None:
+        return empty
+    return written.unionByName(empty.join(written, "report_id", "left_anti"))
 
 
 __all__ = [
