@@ -34,6 +34,7 @@ from decimal_analytics.functions import (
     trim_space,
 )
 from decimal_analytics.operators.aggregates import exact_sum
+from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.calls import (
     is_operation,
     one_row_per_call,
@@ -220,15 +221,15 @@ def _whole_at(places, operation, a_raw, b_raw):
 def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result of every call with operands kept to its run's places.
 
-    The run table is small next to the calls; it joins by ``run_id`` (Spark
-    broadcasts it when its size allows).  A run asks for 2, 4, 6 or 8 places
+    The run table is small next to the calls; it is broadcast after a size
+    check, else joined by ``run_id`` with adaptive skew handling.  A run asks for 2, 4, 6 or 8 places
     (6 when unset), so each row picks one of four fixed-type computations.
     """
     per_call = one_row_per_call(_calls(spark, tables), ("run_id", "op", "a_raw", "b_raw")).filter(
         is_operation(MULTIPLY, DIVIDE)
     )
     runs = read_table(spark, tables, "check_runs").select("run_id", "decimal_places")
-    joined = per_call.join(runs, "run_id", "left").withColumn(
+    joined = lookup_join(per_call, runs, "run_id").withColumn(
         "places", F.coalesce(F.col("decimal_places"), F.lit(6)).cast("int")
     )
     operation = normalized_op(F.col("op"))

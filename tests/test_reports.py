@@ -203,3 +203,25 @@ def test_zero_divisors_by_test(spark, world):
             counts[c["test_id"]][1] += st == "zero_divisor"
     got = {r.test_id: (r.divisions, r.zero_divisors, r.share) for r in call_jobs.zero_divisor_by_test(spark, base).collect()}
     assert got == {t: (d, z, z / d) for t, (d, z) in counts.items()}
+
+
+def test_previous_in_order_across_and_within_buckets(spark):
+    from decimal_analytics.plans.checks import previous_in_order
+
+    base = dt.datetime(2026, 3, 1, 10, 0)
+    rows = [
+        (1, 10, base, True),
+        (1, 11, base + dt.timedelta(minutes=5), False),
+        (1, 9, base + dt.timedelta(minutes=5), True),  # same instant: run 9 comes first
+        (1, 12, base + dt.timedelta(hours=3), True),  # next bucket, two buckets later
+        (2, 20, base + dt.timedelta(days=1), False),
+    ]
+    df = spark.createDataFrame(rows, "test_id bigint, run_id bigint, started_at timestamp, bad boolean")
+    got = {(r.test_id, r.run_id): (r.previous_run_id, r.previous_bad) for r in previous_in_order(df, "test_id", "started_at", "run_id", "bad").collect()}
+    assert got == {
+        (1, 10): (None, None),
+        (1, 9): (10, True),
+        (1, 11): (9, True),
+        (1, 12): (11, False),
+        (2, 20): (None, None),
+    }
