@@ -11,9 +11,11 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decimal_analytics.operators.ordering import position_and_next
+
 
 def latest_corrections(updates: DataFrame) -> DataFrame:
     """Per corrected call: ``latest_expected`` and ``updated_at`` of the correction in effect."""
@@ -72,33 +74,51 @@ def expected_merge(calls: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def versions_to_history(versions: DataFrame) -> DataFrame:
+    """History rows from one row per version ``(call_id, kind, valid_from, expected)``.
+
+    ``kind`` 0 is the call's own value and 1 a correction; versions are
+    numbered by ``(kind, valid_from)`` and each is valid until the next one
+    starts.  Numbering cuts each call's versions into time slices (see
+    :mod:`decimal_analytics.operators.ordering`), so a call with a third of all
+    corrections is not sorted in one task.
+    """
+    placed = position_and_next(versions, "call_id", "valid_from", group=("kind",))
+    return placed.select(
+        "call_id",
+        (F.col("position") - 1).cast("int").alias("version"),
+        "expected",
+        "valid_from",
+        F.col("next_valid_from").alias("valid_to"),
+    )
+
+
+def own_versions(calls: DataFrame) -> DataFrame:
+    """Version 0 of every call: its own expected value from ``called_at`` (latest delivery)."""
+    latest = F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("latest")
+    return calls.groupBy("call_id").agg(latest).select(
+        "call_id",
+        F.lit(0).alias("kind"),
+        F.col("latest.called_at").alias("valid_from"),
+        F.col("latest.expected").alias("expected"),
+    )
+
+
+def correction_versions(updates: DataFrame) -> DataFrame:
+    """One version per (call, correction instant), holding the greatest value of that instant."""
+    return updates.groupBy("call_id", "updated_at").agg(F.max("expected").alias("expected")).select(
+        "call_id", F.lit(1).alias("kind"), F.col("updated_at").alias("valid_from"), "expected"
+    )
+
+
 def expected_history(calls: DataFrame, updates: DataFrame) -> DataFrame:
     """Validity intervals of each call's expectation.
 
     Version 0 is the call's own expected value from ``called_at``; corrections
     follow by ``updated_at`` (same-instant corrections collapse to the greatest
     value).  ``valid_to`` is the next version's ``valid_from``.  Corrections of
-    unknown calls are left out.  The window is per call, and a call has few
-    versions, so no task holds more than one call's history at a time.
+    unknown calls are left out.
     """
-    latest = F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("latest")
-    own = calls.groupBy("call_id").agg(latest).select(
-        "call_id", F.col("latest.expected").alias("expected"), F.col("latest.called_at").alias("valid_from")
-    )
-    per_instant = updates.groupBy("call_id", "updated_at").agg(
-        F.max("expected").alias("expected")
-    )
-    corrections = per_instant.join(own.select("call_id"), "call_id", "left_semi").select(
-        "call_id", "expected", F.col("updated_at").alias("valid_from"), F.lit(1).alias("kind")
-    )
-    versions = own.select("call_id", "expected", "valid_from", F.lit(0).alias("kind")).unionByName(
-        corrections
-    )
-    order = Window.partitionBy("call_id").orderBy("kind", "valid_from")
-    return versions.select(
-        "call_id",
-        (F.row_number().over(order) - 1).cast("int").alias("version"),
-        "expected",
-        "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
-    )
+    own = own_versions(calls)
+    corrections = correction_versions(updates).join(own.select("call_id"), "call_id", "left_semi")
+    return versions_to_history(own.unionByName(corrections))

@@ -19,6 +19,7 @@ from decimal_analytics.functions.operands import trim_space
 from decimal_analytics.operators.calls import one_row_per_call, with_call_status
 from decimal_analytics.operators.expectations import with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
+from decimal_analytics.operators.ordering import previous_in_order
 from decimal_analytics.operators.verdicts import (
     ERRORED,
     FAILED,
@@ -184,43 +185,12 @@ def run_totals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Width of the time buckets that split a check's runs for ordering (one hour).
-RUN_BUCKET_MICROS = 3_600_000_000
-
-
-def previous_in_order(rows: DataFrame, key: str, ts: str, tie: str, value: str) -> DataFrame:
-    """Add ``previous_<tie>`` and ``previous_<value>``: the row before, per ``key``, by (ts, tie).
-
-    A plain window over ``key`` would sort all of a hot key's rows in one task.
-    Rows are instead ordered within (key, hour bucket); the first row of a
-    bucket takes the last row of the key's nearest earlier bucket, found by a
-    window over one summary row per (key, bucket).  Buckets per key are bounded
-    by the time span, not by the data volume.
-    """
-    bucketed = rows.withColumn("_bucket", F.floor(F.unix_micros(ts) / F.lit(RUN_BUCKET_MICROS)))
-    inside = Window.partitionBy(key, "_bucket").orderBy(ts, tie)
-    with_prev = bucketed.withColumn("_prev", F.lag(F.struct(tie, value)).over(inside))
-    last = bucketed.groupBy(key, "_bucket").agg(F.max(F.struct(ts, tie, value)).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    carried = last.select(key, "_bucket", F.lag("_last").over(across).alias("_carry"))
-    joined = with_prev.join(carried, [key, "_bucket"], "left")
-    prev = F.coalesce(
-        F.col("_prev"),
-        F.struct(F.col(f"_carry.{tie}").alias(tie), F.col(f"_carry.{value}").alias(value)),
-    )
-    return joined.select(
-        *rows.columns,
-        prev[tie].alias(f"previous_{tie}"),
-        prev[value].alias(f"previous_{value}"),
-    )
-
-
 def verdict_regressions(spark: SparkSession, tables: str) -> DataFrame:
     """Checks that went bad in a run right after a good previous run.
 
     Verdicts are first reduced to one outcome per (check, run); the previous
     run of each check is then found without sorting a hot check's runs in one
-    task (see :func:`previous_in_order`).
+    task (see :func:`decimal_analytics.operators.ordering.previous_in_order`).
     """
     runs = read_table(spark, tables, "check_runs").select("run_id", "started_at")
     verdicts = call_verdicts(spark, tables).filter(F.col("test_id").isNotNull())

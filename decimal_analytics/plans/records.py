@@ -8,7 +8,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.operators import calls as call_ops
@@ -88,65 +88,52 @@ def expected_history_frame(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def history_table(path: str) -> KeyedTable:
-    """Per call: its own expectation and its corrections (one per instant), as one row."""
-    return KeyedTable(path, ["call_id"])
+def history_tables(path: str) -> tuple[KeyedTable, KeyedTable]:
+    """The history table's two parts: each call's own version, and its corrections.
 
-
-def _collapsed(corrections: DataFrame) -> DataFrame:
-    per_instant = corrections.groupBy("call_id", "updated_at").agg(F.max("expected").alias("expected"))
-    return per_instant.groupBy("call_id").agg(
-        F.collect_list(F.struct("updated_at", "expected")).alias("corrections")
-    )
+    Own versions are keyed by call and taken from the highest delivery
+    attempt; corrections are keyed by (call, instant), and corrections made
+    at the same instant keep the greatest value, so upserting a batch twice,
+    or an older batch after a newer one, changes nothing.
+    """
+    own = KeyedTable(f"{path}/own", ["call_id"], order_by="attempt")
+    corrections = KeyedTable(f"{path}/corrections", ["call_id", "valid_from"], order_by="expected")
+    return own, corrections
 
 
 def upsert_history(
     spark: SparkSession, calls: DataFrame, corrections: DataFrame, path: str, batch_id: int
 ) -> None:
-    """Merge new corrections into the history table at ``path``, rewriting only affected calls.
+    """Merge calls and new corrections into the history table at ``path``, in place.
 
-    Without an existing table every call is written; afterwards a batch
-    rewrites just the calls its corrections name.  Corrections of unknown
-    calls are left out.
+    Each batch writes only its own calls' versions and its corrections (one
+    row per call and instant); nothing already stored is rewritten.
+    Corrections of calls not yet known are kept and appear once their call
+    does.
     """
-    table = history_table(path)
-    own = calls.groupBy("call_id").agg(
-        F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("own")
+    own_table, correction_table = history_tables(path)
+    latest = F.max_by(F.struct("expected", "called_at", "attempt"), F.col("attempt")).alias("v")
+    own = calls.groupBy("call_id").agg(latest).select(
+        "call_id", "v.expected", F.col("v.called_at").alias("valid_from"), "v.attempt"
     )
-    if table.exists(spark):
-        current = table.read(spark)
-        touched = corrections.select("call_id").distinct()
-        base = current.join(touched, "call_id", "left_semi")
-        old = base.select("call_id", F.explode("corrections").alias("c")).select(
-            "call_id", "c.updated_at", "c.expected"
-        )
-        merged = _collapsed(old.unionByName(corrections.select("call_id", "updated_at", "expected")))
-        rows = base.select("call_id", "own").join(merged, "call_id", "left")
-    else:
-        merged = _collapsed(corrections.select("call_id", "updated_at", "expected"))
-        rows = own.join(merged, "call_id", "left")
-    rows = rows.withColumn(
-        "corrections", F.coalesce(F.col("corrections"), F.array().cast("array<struct<updated_at:timestamp,expected:decimal(38,0)>>"))
+    own_table.upsert_batch(own, batch_id)
+    correction_table.upsert_batch(
+        corrections.select("call_id", F.col("updated_at").alias("valid_from"), "expected"), batch_id
     )
-    table.upsert_batch(rows.select("call_id", "own", "corrections"), batch_id)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """History rows (call_id, version, expected, valid_from, valid_to) from the table."""
-    rows = history_table(path).read(spark)
-    versions = F.concat(
-        F.array(F.struct(F.col("own.called_at").alias("updated_at"), F.col("own.expected").alias("expected"))),
-        F.array_sort(F.col("corrections")),
+    own_table, correction_table = history_tables(path)
+    own = own_table.read(spark).select(
+        "call_id", F.lit(0).alias("kind"), "valid_from", "expected"
     )
-    exploded = rows.select("call_id", F.posexplode(versions).alias("version", "v"))
-    order = Window.partitionBy("call_id").orderBy("version")
-    return exploded.select(
-        "call_id",
-        F.col("version").cast("int").alias("version"),
-        F.col("v.expected").alias("expected"),
-        F.col("v.updated_at").alias("valid_from"),
-        F.lead("v.updated_at").over(order).alias("valid_to"),
+    corrections = (
+        correction_table.read(spark)
+        .join(own.select("call_id"), "call_id", "left_semi")
+        .select("call_id", F.lit(1).alias("kind"), "valid_from", "expected")
     )
+    return expectations.versions_to_history(own.unionByName(corrections))
 
 
 def expected_history(

@@ -1,8 +1,10 @@
 """Where jobs keep the tables they write.
 
 Jobs that write intermediate or output tables place them under the shared
-folder the cluster names in ``spark.checkpoint.dir``.  A job never invents a
-machine-local folder: when the setting is missing it stops and says so.
+folder the cluster names in ``spark.checkpoint.dir``.  When that setting is
+missing they fall back to the SQL warehouse folder (``spark.sql.warehouse.dir``),
+which is where a cluster keeps its managed tables and so is shared by every
+executor too.  A job never invents a machine-local folder.
 """
 
 from __future__ import annotations
@@ -11,16 +13,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Sub-folder of the warehouse that holds job outputs when no checkpoint folder is named.
+WAREHOUSE_SUBDIR = "decimal_analytics_jobs"
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            path = f"{warehouse.rstrip('/')}/{WAREHOUSE_SUBDIR}"
     if not path:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the job an explicit output "
-            "folder or set spark.checkpoint.dir to a folder every executor shares"
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; give "
+            "the job an explicit output folder or name a folder every executor shares"
         )
     return path.rstrip("/")
 

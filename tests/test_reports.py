@@ -206,7 +206,7 @@ def test_zero_divisors_by_test(spark, world):
 
 
 def test_previous_in_order_across_and_within_buckets(spark):
-    from decimal_analytics.plans.checks import previous_in_order
+    from decimal_analytics.operators.ordering import previous_in_order
 
     base = dt.datetime(2026, 3, 1, 10, 0)
     rows = [
