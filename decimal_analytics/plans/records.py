@@ -52,11 +52,17 @@ def expectations_in_effect(spark: SparkSession, calls: DataFrame, path: str) ->
     own = calls.groupBy("call_id").agg(
         F.max_by(F.col("expected"), F.col("attempt")).alias("own_expected")
     ).withColumn("known", F.lit(True))
-    corrected = expectation_table(path).read(spark).select(
-        "call_id",
-        F.col("rank.expected").alias("latest_expected"),
-        F.col("rank.updated_at").alias("updated_at"),
-    )
+    table = expectation_table(path)
+    if table.exists(spark):
+        corrected = table.read(spark).select(
+            "call_id",
+            F.col("rank.expected").alias("latest_expected"),
+            F.col("rank.updated_at").alias("updated_at"),
+        )
+    else:
+        corrected = spark.createDataFrame(
+            [], "call_id bigint, latest_expected decimal(38,0), updated_at timestamp"
+        )
     return own.join(corrected, "call_id", "full").select(
         "call_id",
         F.when(F.col("updated_at").isNotNull(), F.col("latest_expected"))

@@ -108,3 +108,32 @@ def run_checks(spark: SparkSession, tables: str, out_dir: str | None = None) ->
         f"{out}/rollup"
     )
     return written.select(*VERDICT_COLUMNS)
+
+
+def run_report_counts(spark: SparkSession, xunit_dir: str) -> DataFrame:
+    """Per run folder of xUnit reports: test cases, failures and errors, read back from the XML.
+
+    The folders are those :func:`run_checks` writes (``run_id=<run>``); the
+    counts are one hash aggregate by run over the parsed test cases, so a run
+    holding a third of all calls is pre-counted on every reader task.
+    """
+    from decimal_analytics.sources.xunit import read_verdicts
+
+    cases = read_verdicts(spark, xunit_dir, folder_key="run_id")
+    return cases.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("testcases"),
+        F.count_if(F.col("outcome") == "failed").alias("failures"),
+        F.count_if(F.col("outcome") == "errored").alias("errors"),
+    )
+
+
+def run_xunit_reports(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Run the checks, then read each run's xUnit report folder back and count its cases.
+
+    One row per run with at least one call: ``run_id``, ``testcases`` (its
+    distinct calls), ``failures`` and ``errors`` (its failed and errored
+    calls), all taken from the XML files as written.
+    """
+    out = out_dir or fresh_dir(spark, "run_xunit_reports")
+    run_checks(spark, tables, out)
+    return run_report_counts(spark, f"{out}/xunit")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 ROOT_TAG = "testsuite"
 ROW_TAG = "testcase"
@@ -80,10 +80,19 @@ def write_verdicts(
     writer.format("xml").options(**_XML_OPTIONS).save(path)
 
 
-def read_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """Read testcases back: name, classname, outcome and detail (null when passed)."""
-    rows = spark.read.format("xml").options(**_XML_OPTIONS).schema(TESTCASE_SCHEMA).load(path)
+def read_verdicts(spark: SparkSession, path: str, folder_key: str | None = None) -> DataFrame:
+    """Read testcases back: name, classname, outcome and detail (null when passed).
+
+    With ``folder_key`` (for example ``run_id`` for reports written with
+    ``partition_by="run_id"``), the key is read from the folder names as a
+    bigint column placed first.
+    """
+    schema = TESTCASE_SCHEMA
+    if folder_key:
+        schema = StructType([*TESTCASE_SCHEMA.fields, StructField(folder_key, LongType(), True)])
+    rows = spark.read.format("xml").options(**_XML_OPTIONS).schema(schema).load(path)
     return rows.select(
+        *([folder_key] if folder_key else []),
         F.col("_name").alias("name"),
         F.col("_classname").alias("classname"),
         F.when(F.col("failure").isNotNull(), "failed")

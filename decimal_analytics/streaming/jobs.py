@@ -11,6 +11,8 @@ passes a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -29,6 +31,7 @@ from decimal_analytics.functions.text import line_count, strip_trailer
 from decimal_analytics.operators.calls import is_operation, product_column, with_call_status
 from decimal_analytics.operators.expectations import latest_corrections
 from decimal_analytics.plans.calls import QUARANTINE_STATUSES
+from decimal_analytics.plans import records
 from decimal_analytics.plans.verdicts import VERDICT_COLUMNS, judge
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table, stream_table
@@ -86,10 +89,25 @@ def stream_quarantine(
     return spark.read.parquet(f"{out}/calls").select("call_id", "status", "sink")
 
 
-def _streamed_verdicts(spark: SparkSession, tables: str, max_files: int | None) -> DataFrame:
+def corrections_snapshot(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """The correction in effect per call, written once before a stream starts.
+
+    A stream-static join evaluates its static side again for every
+    micro-batch; aggregating the whole corrections table each time would cost
+    a full scan and shuffle per batch.  The aggregate is instead written once,
+    to a new folder for this start, and every micro-batch reads that.
+    """
+    path = f"{out}/corrections_in_effect-{uuid.uuid4().hex}"
+    latest_corrections(read_table(spark, tables, "expected_updates")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _streamed_verdicts(
+    spark: SparkSession, tables: str, out: str, max_files: int | None
+) -> DataFrame:
     """Verdict rows for arriving calls, joined to the corrections in effect (read whole)."""
     calls = stream_table(spark, tables, "check_calls", max_files)
-    latest = latest_corrections(read_table(spark, tables, "expected_updates"))
+    latest = corrections_snapshot(spark, tables, out)
     joined = calls.join(latest, "call_id", "left").withColumn(
         "expected",
         F.when(F.col("updated_at").isNotNull(), F.col("latest_expected")).otherwise(
@@ -101,7 +119,7 @@ def _streamed_verdicts(spark: SparkSession, tables: str, max_files: int | None)
 
 def _upsert_verdicts(spark: SparkSession, tables: str, out: str, max_files: int | None) -> DataFrame:
     table = KeyedTable(f"{out}/verdicts", ["call_id"], order_by="attempt")
-    verdicts = _streamed_verdicts(spark, tables, max_files).select(*VERDICT_COLUMNS, "attempt")
+    verdicts = _streamed_verdicts(spark, tables, out, max_files).select(*VERDICT_COLUMNS, "attempt")
     run_until_done(verdicts.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
     return table.read(spark).select(*VERDICT_COLUMNS)
 
@@ -135,34 +153,22 @@ def stream_expected_merge(
 ) -> DataFrame:
     """Apply streamed corrections as upserts; returns the expectation in effect per call.
 
-    A streaming aggregate keeps the maximum ``(updated_at, expected)`` per call
-    in the state store and emits changed calls each micro-batch; the maximum
-    does not depend on arrival order and is unchanged by a replayed batch.
+    Each micro-batch reduces its corrections to the latest per call and
+    upserts them into a keyed table that keeps, per call, the greatest
+    ``(updated_at, expected)`` over all batches.  The stream itself keeps no
+    per-call state, so its state does not grow with the number of calls; the
+    maximum does not depend on arrival order, and a replayed batch overwrites
+    its own folder, so a restart applies no correction twice.
     """
     out = _out(spark, out_dir, "stream_expected_merge")
-    table = KeyedTable(f"{out}/corrections", ["call_id"])
+    path = f"{out}/corrections"
     updates = stream_table(spark, tables, "expected_updates", max_files)
-    latest = updates.groupBy("call_id").agg(F.max(F.struct("updated_at", "expected")).alias("m"))
-    rows = latest.select("call_id", F.col("m.expected").alias("latest_expected"), F.col("m.updated_at").alias("updated_at"))
-    run_until_done(
-        rows.writeStream.outputMode("update").foreachBatch(table.upsert_batch), f"{out}/_checkpoint"
-    )
-    own = read_table(spark, tables, "check_calls").groupBy("call_id").agg(
-        F.any_value("expected").alias("own_expected")
-    )
-    return (
-        own.withColumn("known", F.lit(True))
-        .join(table.read(spark), "call_id", "full")
-        .select(
-            "call_id",
-            F.when(F.col("updated_at").isNotNull(), F.col("latest_expected"))
-            .otherwise(F.col("own_expected"))
-            .alias("expected"),
-            "updated_at",
-            F.col("updated_at").isNotNull().alias("corrected"),
-            F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-        )
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        records.upsert_corrections(spark, batch, path, batch_id)
+
+    run_until_done(updates.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    return records.expectations_in_effect(spark, read_table(spark, tables, "check_calls"), path)
 
 
 def stream_notice_counts_hourly(
@@ -198,21 +204,29 @@ def stream_notice_counts_hourly(
 
 
 def stream_run_progress(
-    spark: SparkSession, tables: str, out_dir: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    tables: str,
+    out_dir: str | None = None,
+    max_files: int | None = None,
+    lateness: str = "31 days",
 ) -> DataFrame:
     """Per-run totals of distinct calls and verdicts, kept current as calls arrive.
 
     Two streaming aggregates share the source: verdict counts over calls
     de-duplicated by ``call_id``, and the latest arrival over every delivered
-    row.  Each upserts its per-run rows; the result joins them by run.
+    row.  Each upserts its per-run rows; the result joins them by run.  The
+    de-duplication keeps a call's id only while its ``called_at`` is within
+    ``lateness`` of the newest call time seen (deliveries arrive within a
+    month), so its state is bounded by a month of calls, not by all calls.
     """
     out = _out(spark, out_dir, "stream_run_progress")
     totals = KeyedTable(f"{out}/totals", ["run_id"])
     arrivals = KeyedTable(f"{out}/arrivals", ["run_id"])
-    verdicts = _streamed_verdicts(spark, tables, max_files)
+    verdicts = _streamed_verdicts(spark, tables, out, max_files)
     counted = (
-        verdicts.select("call_id", "run_id", "verdict")
-        .dropDuplicates(["call_id"])
+        verdicts.select("call_id", "run_id", "verdict", "called_at")
+        .withWatermark("called_at", lateness)
+        .dropDuplicatesWithinWatermark(["call_id"])
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("calls"),

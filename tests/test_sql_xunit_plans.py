@@ -117,3 +117,20 @@ def test_verdict_join_reuses_partitioning(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # One exchange per input (calls, corrections); the join adds none.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_run_xunit_reports_count_each_runs_verdicts(spark, data_root, tmp_path, size):
+    from collections import Counter
+
+    from decimal_analytics.plans.verdicts import run_xunit_reports
+
+    base = str(data_root / size)
+    got = {tuple(r) for r in run_xunit_reports(spark, base, str(tmp_path / "run")).collect()}
+    tally = Counter()
+    for r in call_verdicts(spark, base).collect():
+        tally[(r.run_id, "cases")] += 1
+        tally[(r.run_id, r.verdict)] += 1
+    runs = {run for run, _ in tally}
+    want = {(run, tally[(run, "cases")], tally[(run, "failed")], tally[(run, "errored")]) for run in runs}
+    assert got == want
