@@ -432,9 +432,9 @@ WITH operands AS (
 checked AS (
   SELECT call_id, a_text, b_text,
          a_text RLIKE '^[+-]?[0-9]+(\\.[0-9]+)?$'
-           AND abs(try_cast(a_text AS DECIMAL(38, 6))) < 1e12 AS a_ok,
+           AND abs(try_cast(a_text AS DECIMAL(38, 6))) < CAST(1000000000000 AS DECIMAL(38, 6)) AS a_ok,
          b_text RLIKE '^[+-]?[0-9]+(\\.[0-9]+)?$'
-           AND abs(try_cast(b_text AS DECIMAL(38, 6))) < 1e12 AS b_ok,
+           AND abs(try_cast(b_text AS DECIMAL(38, 6))) < CAST(1000000000000 AS DECIMAL(38, 6)) AS b_ok,
          coalesce(try_cast(b_text AS DECIMAL(38, 6)) <> 0, false) AS divisor_ok
   FROM operands
 )

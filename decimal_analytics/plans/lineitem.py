@@ -13,28 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.functions import (
-    BAD_OPERAND,
     DIVIDE,
     ERROR_STATUSES,
     ZERO_DIVISOR,
     divide,
     is_tie,
     multiply,
-    notice_text,
     operand_from_decimal,
     operand_from_double,
-    operation_status,
     quotient_equals,
     to_whole,
 )
 from decimal_analytics.functions.sql import register_sql
 from decimal_analytics.operators.aggregates import exact_sum
+from decimal_analytics.operators.audit import quarantine, quotient_matches, quotient_notices
 from decimal_analytics.operators.verdicts import reconcile, summarize
 from decimal_analytics.sources import read_table
 
-NOTICE = notice_text(6)
-
-
 def _lineitem(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "lineitem")
 
@@ -76,11 +71,7 @@ def unit_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ratio_six(df: DataFrame) -> DataFrame:
-    quantity = operand_from_double(F.col("l_quantity"))
-    line = operand_from_decimal(F.col("l_linenumber"))
-    return df.filter(quotient_equals(quantity.value, line.value, 6)).withColumn(
-        "quotient", divide(quantity.value, line.value)
-    )
+    return df.filter(quotient_matches(df, "l_quantity", "l_linenumber", 6))
 
 
 # The same rows in plain SQL (DuckDB dialect), used as an independent check.
@@ -102,8 +93,8 @@ def ratio_six(spark: SparkSession, tables: str) -> DataFrame:
 
 def ratio_notices(spark: SparkSession, tables: str) -> DataFrame:
     """One notice per line item whose quantity to line-number ratio is 6."""
-    return _ratio_six(_lineitem(spark, tables)).select(
-        "l_orderkey", "l_linenumber", "quotient", F.lit(NOTICE).alias("message")
+    return quotient_notices(
+        _lineitem(spark, tables), "l_quantity", "l_linenumber", ["l_orderkey", "l_linenumber"], 6
     )
 
 
@@ -117,27 +108,19 @@ def ratio_integers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _discount_division(spark: SparkSession, tables: str) -> DataFrame:
-    price = operand_from_double(F.col("l_extendedprice"))
-    discount = operand_from_double(F.col("l_discount"))
-    status = operation_status(DIVIDE, price, discount, check_operation=False)
-    return _lineitem(spark, tables).select(
-        "l_orderkey",
-        "l_linenumber",
-        status.alias("status"),
-        F.when(status == "ok", divide(price.value, discount.value)).alias("quotient"),
-    )
-
-
 def discount_quarantine_split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Split price / discount into (accepted with quotient, rejected with status).
 
     Every row lands in exactly one side; nothing raises.
     """
-    rows = _discount_division(spark, tables)
-    rejected = F.col("status").isin(BAD_OPERAND, ZERO_DIVISOR)
-    accepted = rows.filter(~rejected)
-    return accepted, rows.filter(rejected).select("l_orderkey", "l_linenumber", "status")
+    rows = _lineitem(spark, tables).select(
+        "l_orderkey", "l_linenumber", "l_extendedprice", "l_discount"
+    )
+    accepted, rejected = quarantine(rows, "l_extendedprice", "l_discount", DIVIDE)
+    return (
+        accepted.select("l_orderkey", "l_linenumber", "status", "quotient"),
+        rejected.select("l_orderkey", "l_linenumber", "status"),
+    )
 
 
 def discount_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,11 +140,11 @@ SELECT l_orderkey,
 FROM (
   SELECT l_orderkey,
          l_linenumber,
-         CASE WHEN abs(try_cast(l_extendedprice AS DECIMAL(38, 6))) < 1e12
+         CASE WHEN abs(try_cast(l_extendedprice AS DECIMAL(38, 6))) < CAST(1000000000000 AS DECIMAL(38, 6))
               THEN l_extendedprice END AS price,
-         CASE WHEN abs(try_cast(l_discount AS DECIMAL(38, 6))) < 1e12
+         CASE WHEN abs(try_cast(l_discount AS DECIMAL(38, 6))) < CAST(1000000000000 AS DECIMAL(38, 6))
               THEN l_discount END AS discount,
-         CASE WHEN abs(try_cast(l_quantity AS DECIMAL(38, 6))) < 1e12
+         CASE WHEN abs(try_cast(l_quantity AS DECIMAL(38, 6))) < CAST(1000000000000 AS DECIMAL(38, 6))
               THEN l_quantity END AS quantity
   FROM lineitem_calls
 )
