@@ -34,6 +34,24 @@ WHOLE = DecimalType(38, 0)
 QUOTIENT = DecimalType(38, 20)
 PRODUCT = DecimalType(37, 12)
 
+# Statuses as small codes, in test order.  A code is a fixed-width value, so
+# per-call reductions that carry it stay hash aggregates (a string would force
+# a sort-based aggregate).
+STATUSES = (OK, NULL_INPUT, ZERO_DIVISOR, BAD_OPERAND, BAD_OPERATION)
+
+
+def status_code(status: Column) -> Column:
+    """The status as a tinyint code (its position in ``STATUSES``); null stays null."""
+    code = F.when(F.lit(False), F.lit(None))
+    for i, name in enumerate(STATUSES):
+        code = code.when(status == name, F.lit(i))
+    return code.cast("tinyint")
+
+
+def status_from_code(code: Column) -> Column:
+    """The status name of a code from :func:`status_code`."""
+    return F.element_at(F.array(*[F.lit(s) for s in STATUSES]), code.cast("int") + 1)
+
 
 def operation_status(
     op: Column | str, a: Operand, b: Operand, check_operation: bool = True

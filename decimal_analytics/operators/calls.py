@@ -34,13 +34,16 @@ CALL_COLUMNS = ("run_id", "test_id", "op", "a_raw", "b_raw", "expected", "called
 def one_row_per_call(calls: DataFrame, columns: Sequence[str] = CALL_COLUMNS) -> DataFrame:
     """One row per ``call_id`` carrying ``columns``, taken from the call's latest delivery.
 
-    Rows equal in ``call_id`` and ``attempt`` are copies, so the delivery with
-    the highest attempt is one well-defined row; a re-delivery supersedes an
-    earlier one when they differ.  ``max_by`` is a hash aggregate that
-    combines on the map side.
+    Rows equal in ``call_id`` and ``attempt`` are copies, so each column's
+    value at the highest attempt is well defined, and a re-delivery
+    supersedes an earlier one when they differ.  Each column is reduced with
+    its own ``max_by``: when every column is fixed-width (numbers, dates,
+    status codes) Spark plans a hash aggregate that combines on the map side;
+    text columns make it sort-based, so jobs compute their per-row results
+    first and reduce those.
     """
-    latest = F.max_by(F.struct(*columns), F.col("attempt")).alias("latest")
-    return calls.groupBy("call_id").agg(latest).select("call_id", *[f"latest.{c}" for c in columns])
+    latest = [F.max_by(F.col(c), F.col("attempt")).alias(c) for c in columns]
+    return calls.groupBy("call_id").agg(*latest)
 
 
 def dedup_calls(calls: DataFrame) -> DataFrame:
@@ -87,6 +90,20 @@ def with_call_status(
     )
 
 
+def per_call_results(
+    calls: DataFrame, columns: dict[str, Column], places: int = DEFAULT_PLACES
+) -> DataFrame:
+    """Compute ``columns`` on every delivered row, then keep each call's latest delivery.
+
+    The expressions see the columns of :func:`with_call_status` (``operation``,
+    ``a``, ``b``, ``status``).  Computing first means the per-call reduction
+    carries only results; when they are fixed-width it is a hash aggregate.
+    """
+    rows = with_call_status(calls, places)
+    computed = rows.select("call_id", "attempt", *[c.alias(n) for n, c in columns.items()])
+    return one_row_per_call(computed, list(columns))
+
+
 def whole_result(status: Column | None = None) -> Column:
     """Product or quotient of ``a`` and ``b`` rounded to a whole number; null unless ok."""
     status = F.col("status") if status is None else status
@@ -114,6 +131,7 @@ __all__ = [
     "dedup_calls",
     "is_operation",
     "one_row_per_call",
+    "per_call_results",
     "product_column",
     "quotient_column",
     "whole_result",

@@ -18,15 +18,19 @@ from decimal_analytics.operators.ordering import position_and_next
 
 
 def latest_corrections(updates: DataFrame) -> DataFrame:
-    """Per corrected call: ``latest_expected`` and ``updated_at`` of the correction in effect."""
-    return (
-        updates.groupBy("call_id")
-        .agg(F.max(F.struct("updated_at", "expected")).alias("latest"))
-        .select(
-            "call_id",
-            F.col("latest.expected").alias("latest_expected"),
-            F.col("latest.updated_at").alias("updated_at"),
-        )
+    """Per corrected call: ``latest_expected`` and ``updated_at`` of the correction in effect.
+
+    Two hash aggregates, both combining on the map side: corrections made at
+    the same instant collapse to their greatest value (``max`` skips nulls,
+    so null only when all are null), then each call keeps the value of its
+    latest instant.  Instants are unique per call after the first step, so
+    ``max_by`` is exact; a call holding a third of all corrections is
+    pre-reduced on every mapper.
+    """
+    per_instant = updates.groupBy("call_id", "updated_at").agg(F.max("expected").alias("expected"))
+    return per_instant.groupBy("call_id").agg(
+        F.max_by(F.col("expected"), F.col("updated_at")).alias("latest_expected"),
+        F.max("updated_at").alias("updated_at"),
     )
 
 

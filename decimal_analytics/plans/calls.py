@@ -35,9 +35,11 @@ from decimal_analytics.functions import (
 )
 from decimal_analytics.operators.aggregates import exact_sum
 from decimal_analytics.operators.joins import lookup_join
+from decimal_analytics.functions.arithmetic import status_code, status_from_code
 from decimal_analytics.operators.calls import (
     is_operation,
     one_row_per_call,
+    per_call_results,
     product_column,
     quotient_column,
     with_call_status,
@@ -120,18 +122,28 @@ def quotient_notices(
     )
 
 
+def _division_hit(value) -> Column:
+    """A division row with a usable quotient exactly equal to ``value`` (never null)."""
+    ok_division = (F.col("operation") == DIVIDE) & (F.col("status") == OK)
+    return F.coalesce(ok_division, F.lit(False)) & quotient_equals(F.col("a"), F.col("b"), value)
+
+
+def _division_quotient() -> Column:
+    return F.when(F.col("operation") == DIVIDE, quotient_column())
+
+
 def divide_and_notify_outputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """(quotients of every division row, one notice per distinct call equal to 6)."""
     calls = _calls(spark, tables)
     rows = with_call_status(calls.filter(is_operation(DIVIDE)))
     quotients = rows.select("call_id", "run_id", "status", quotient_column().alias("quotient"))
-    per_call = one_row_per_call(calls, ("run_id", "op", "a_raw", "b_raw"))
-    judged = with_call_status(per_call.filter(is_operation(DIVIDE)))
-    hits = judged.filter((F.col("status") == OK) & quotient_equals(F.col("a"), F.col("b"), 6))
-    notices = hits.select(
+    per_call = per_call_results(
+        calls, {"run_id": F.col("run_id"), "hit": _division_hit(6), "quotient": _division_quotient()}
+    )
+    notices = per_call.filter(F.col("hit")).select(
         "call_id",
         "run_id",
-        quotient_column().alias("quotient"),
+        "quotient",
         F.lit(notice_text(6)).alias("message"),
     )
     return quotients, notices
@@ -161,8 +173,11 @@ def multi_target_notices(
     The targets are a short literal list, expanded per row with ``explode``
     (no join), and each comparison is ``a == target * b`` in exact decimals.
     """
-    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw"))
-    rows = with_call_status(per_call.filter(is_operation(DIVIDE))).filter(F.col("status") == OK)
+    ok_division = F.coalesce((F.col("operation") == DIVIDE) & (F.col("status") == OK), F.lit(False))
+    per_call = per_call_results(
+        _calls(spark, tables), {"valid": ok_division, "a": F.col("a"), "b": F.col("b")}
+    )
+    rows = per_call.filter(F.col("valid"))
     target_list = F.array(*[F.lit(Decimal(str(t))).cast(TARGET_TYPE) for t in targets])
     expanded = rows.select("call_id", "a", "b", F.explode(target_list).alias("target"))
     hits = expanded.filter(F.col("a") == F.col("target") * F.col("b"))
@@ -174,32 +189,50 @@ def multi_target_notices(
 
 def integer_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result and tie flag of every computable call."""
-    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw"))
-    rows = with_call_status(per_call.filter(is_operation(MULTIPLY, DIVIDE))).filter(
-        F.col("status") == OK
+    ok = F.coalesce(F.col("status") == OK, F.lit(False))
+    per_call = per_call_results(
+        _calls(spark, tables),
+        {
+            "ok": ok,
+            "is_divide": F.col("operation") == DIVIDE,
+            "whole": per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole),
+            "tie": per_operation(F.col("operation"), F.col("a"), F.col("b"), is_tie),
+        },
     )
-    return rows.select(
+    return per_call.filter(F.col("ok")).select(
         "call_id",
-        F.col("operation").alias("op"),
-        per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole).alias("whole"),
-        per_operation(F.col("operation"), F.col("a"), F.col("b"), is_tie).alias("tie"),
+        F.when(F.col("is_divide"), F.lit(DIVIDE)).otherwise(F.lit(MULTIPLY)).alias("op"),
+        "whole",
+        "tie",
     )
 
 
 def exact_product_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per check: valid multiplication calls and the exact sum of their products."""
-    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
-    rows = with_call_status(per_call.filter(is_operation(MULTIPLY))).filter(F.col("status") == OK)
-    return rows.groupBy("test_id").agg(
+    valid = F.coalesce((F.col("operation") == MULTIPLY) & (F.col("status") == OK), F.lit(False))
+    per_call = per_call_results(
+        _calls(spark, tables),
+        {"test_id": F.col("test_id"), "valid": valid, "product": product_column()},
+    )
+    return per_call.filter(F.col("valid")).groupBy("test_id").agg(
         F.count(F.lit(1)).alias("calls"),
-        exact_sum(product_column()).alias("total"),
+        exact_sum(F.col("product")).alias("total"),
     )
 
 
 def zero_divisor_by_test(spark: SparkSession, tables: str) -> DataFrame:
     """Per check: division calls, those whose divisor rounds to zero, and their share."""
-    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
-    rows = with_call_status(per_call.filter(is_operation(DIVIDE)))
+    per_call = per_call_results(
+        _calls(spark, tables),
+        {
+            "test_id": F.col("test_id"),
+            "is_divide": F.coalesce(F.col("operation") == DIVIDE, F.lit(False)),
+            "status_code": status_code(F.col("status")),
+        },
+    )
+    rows = per_call.filter(F.col("is_divide")).withColumn(
+        "status", status_from_code(F.col("status_code"))
+    )
     return (
         rows.groupBy("test_id")
         .agg(
@@ -218,49 +251,57 @@ def _whole_at(places, operation, a_raw, b_raw):
     return status, whole
 
 
+# Operand places a run may ask for; a run without a setting uses the default.
+RUN_PLACES = (2, 4, 6, 8)
+
+
+def _results_at_places(calls: DataFrame, places) -> DataFrame:
+    """Per call: whether it is a multiplication or division, and its status and
+    whole-number result at each number of places (fixed-width, so the per-call
+    reduction is a hash aggregate)."""
+    operation = normalized_op(F.col("op"))
+    columns = {"run_id": F.col("run_id"), "arith": F.coalesce(operation.isin(MULTIPLY, DIVIDE), F.lit(False))}
+    for p in places:
+        s_p, w_p = _whole_at(p, operation, F.col("a_raw"), F.col("b_raw"))
+        columns[f"status_{p}"] = status_code(s_p)
+        columns[f"whole_{p}"] = w_p
+    computed = calls.select("call_id", "attempt", *[c.alias(n) for n, c in columns.items()])
+    return one_row_per_call(computed, list(columns)).filter(F.col("arith"))
+
+
 def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result of every call with operands kept to its run's places.
 
-    The run table is small next to the calls; it is broadcast after a size
-    check, else joined by ``run_id`` with adaptive skew handling.  A run asks for 2, 4, 6 or 8 places
-    (6 when unset), so each row picks one of four fixed-type computations.
+    Each delivered row is computed at the four places a run may ask for (2, 4,
+    6, 8) before the per-call reduction, so only numbers are shuffled; the run
+    table is then joined per call (broadcast after a size check, else a
+    shuffle join with adaptive skew handling) and picks its column.
     """
-    per_call = one_row_per_call(_calls(spark, tables), ("run_id", "op", "a_raw", "b_raw")).filter(
-        is_operation(MULTIPLY, DIVIDE)
-    )
+    per_call = _results_at_places(_calls(spark, tables), RUN_PLACES)
     runs = read_table(spark, tables, "check_runs").select("run_id", "decimal_places")
     joined = lookup_join(per_call, runs, "run_id").withColumn(
         "places", F.coalesce(F.col("decimal_places"), F.lit(6)).cast("int")
     )
-    operation = normalized_op(F.col("op"))
-    status = F.lit(None).cast("string")
+    status = F.lit(None).cast("tinyint")
     whole = F.lit(None).cast("decimal(38,0)")
-    for p in (2, 4, 6, 8):
-        s_p, w_p = _whole_at(p, operation, F.col("a_raw"), F.col("b_raw"))
-        status = F.when(F.col("places") == p, s_p).otherwise(status)
-        whole = F.when(F.col("places") == p, w_p).otherwise(whole)
-    other = F.col("places").isin(2, 4, 6, 8)
+    for p in RUN_PLACES:
+        status = F.when(F.col("places") == p, F.col(f"status_{p}")).otherwise(status)
+        whole = F.when(F.col("places") == p, F.col(f"whole_{p}")).otherwise(whole)
     return joined.select(
         "call_id",
         "places",
-        F.when(other, status).alias("status"),
-        F.when(other, whole).alias("whole"),
+        status_from_code(status).alias("status"),
+        whole.alias("whole"),
     )
 
 
 def scale_sensitive_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Calls whose whole-number result differs between 2 and 6 operand places."""
-    per_call = one_row_per_call(_calls(spark, tables), ("op", "a_raw", "b_raw")).filter(
-        is_operation(MULTIPLY, DIVIDE)
-    )
-    operation = normalized_op(F.col("op"))
-    s2, w2 = _whole_at(2, operation, F.col("a_raw"), F.col("b_raw"))
-    s6, w6 = _whole_at(6, operation, F.col("a_raw"), F.col("b_raw"))
-    return (
-        per_call.select("call_id", s2.alias("s2"), w2.alias("whole_2"), s6.alias("s6"), w6.alias("whole_6"))
-        .filter((F.col("s2") == OK) & (F.col("s6") == OK) & (F.col("whole_2") != F.col("whole_6")))
-        .select("call_id", "whole_2", "whole_6")
-    )
+    per_call = _results_at_places(_calls(spark, tables), (2, 6))
+    ok = status_code(F.lit(OK))
+    return per_call.filter(
+        (F.col("status_2") == ok) & (F.col("status_6") == ok) & (F.col("whole_2") != F.col("whole_6"))
+    ).select("call_id", "whole_2", "whole_6")
 
 
 def ingest_status(calls: DataFrame) -> DataFrame:
@@ -404,11 +445,18 @@ def quotient_quantiles_approx(
     ``percentile_approx`` keeps a mergeable sketch per group (partial
     aggregation), with rank error about ``1 / accuracy``.
     """
-    per_call = one_row_per_call(_calls(spark, tables), ("test_id", "op", "a_raw", "b_raw"))
-    rows = with_call_status(per_call.filter(is_operation(DIVIDE))).filter(F.col("status") == OK)
-    x = divide(F.col("a"), F.col("b")).cast("double")
+    valid = F.coalesce((F.col("operation") == DIVIDE) & (F.col("status") == OK), F.lit(False))
+    per_call = per_call_results(
+        _calls(spark, tables),
+        {
+            "test_id": F.col("test_id"),
+            "valid": valid,
+            "x": F.when(valid, divide(F.col("a"), F.col("b"))).cast("double"),
+        },
+    )
+    x = F.col("x")
     return (
-        rows.groupBy("test_id")
+        per_call.filter(F.col("valid")).groupBy("test_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx(x, [0.5, 0.99], accuracy).alias("p"),

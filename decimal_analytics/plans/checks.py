@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 from decimal_analytics.functions import OK, per_operation, round_with_rule, to_whole
 from decimal_analytics.functions.arithmetic import ROUNDING_RULES
 from decimal_analytics.functions.operands import trim_space
-from decimal_analytics.operators.calls import one_row_per_call, with_call_status
+from decimal_analytics.functions.arithmetic import status_code, status_from_code
+from decimal_analytics.operators.calls import one_row_per_call, per_call_results
 from decimal_analytics.operators.expectations import with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.ordering import previous_in_order
@@ -142,27 +143,37 @@ def placeholder_expectations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rounding_rule_mismatches(spark: SparkSession, tables: str) -> DataFrame:
-    """Failed calls whose expectation equals the result under another rounding rule."""
+    """Failed calls whose expectation equals the result under another rounding rule.
+
+    Every delivered row gets its whole-number result under each candidate
+    rule before the per-call reduction, so only numbers are shuffled.
+    """
     calls = read_table(spark, tables, "check_calls")
     updates = read_table(spark, tables, "expected_updates")
-    per_call = one_row_per_call(calls, ("run_id", "test_id", "op", "a_raw", "b_raw", "expected"))
-    judged = with_call_status(with_expected_in_effect(per_call, updates))
-    judged = judged.withColumn(
-        "actual",
-        F.when(
-            F.col("status") == OK,
-            per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole),
-        ),
+    ok = F.col("status") == OK
+    columns = {
+        "test_id": F.col("test_id"),
+        "status_code": status_code(F.col("status")),
+        "actual": F.when(ok, per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole)),
+        "expected": F.col("expected"),
+    }
+    for name in ROUNDING_RULES:
+        columns[f"rule_{name}"] = F.when(
+            ok,
+            per_operation(
+                F.col("operation"), F.col("a"), F.col("b"), lambda x, n=name: round_with_rule(x, n)
+            ),
+        )
+    per_call = per_call_results(calls, columns)
+    judged = with_expected_in_effect(per_call, updates).withColumn(
+        "status", status_from_code(F.col("status_code"))
     )
     failed = reconcile(judged, status="status").filter(
         (F.col("verdict") == FAILED) & F.col("expected").isNotNull()
     )
     rule = F.lit(None).cast("string")
     for name in reversed(ROUNDING_RULES):
-        rounded = per_operation(
-            F.col("operation"), F.col("a"), F.col("b"), lambda x, n=name: round_with_rule(x, n)
-        )
-        rule = F.when(rounded == F.col("expected"), F.lit(name)).otherwise(rule)
+        rule = F.when(F.col(f"rule_{name}") == F.col("expected"), F.lit(name)).otherwise(rule)
     return failed.select("call_id", "test_id", rule.alias("rule")).filter(F.col("rule").isNotNull())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.functions import ERROR_STATUSES
+from decimal_analytics.functions.arithmetic import status_code, status_from_code
 from decimal_analytics.operators.calls import one_row_per_call, whole_result, with_call_status
 from decimal_analytics.operators.expectations import with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
@@ -49,13 +50,32 @@ def judge(rows: DataFrame) -> DataFrame:
 def verdicts_from(calls: DataFrame, updates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Verdict rows from a calls table and a corrections table.
 
-    ``extra`` names further per-call columns to carry along (for example
-    ``called_at``).
+    Each delivered row is validated and computed where it lies (no shuffle);
+    only the fixed-width results (ids, status code, whole-number result, own
+    expectation) are then reduced to the call's latest delivery, a hash
+    aggregate that combines on the map side and shuffles a few numbers per
+    row instead of the operand text.  ``extra`` names further fixed-width
+    per-call columns to carry along (for example ``called_at``).
     """
+    computed = with_call_status(calls).select(
+        "call_id",
+        "attempt",
+        "run_id",
+        "test_id",
+        status_code(F.col("status")).alias("status_code"),
+        whole_result().alias("actual"),
+        "expected",
+        *extra,
+    )
     per_call = one_row_per_call(
-        calls, ("run_id", "test_id", "op", "a_raw", "b_raw", "expected", *extra)
+        computed, ("run_id", "test_id", "status_code", "actual", "expected", *extra)
+    )
+    judged = with_expected_in_effect(per_call, updates).withColumn(
+        "status", status_from_code(F.col("status_code"))
+    )
+    return reconcile(judged, status="status", error_statuses=ERROR_STATUSES).select(
+        *VERDICT_COLUMNS, *extra
     )
-    return judge(with_expected_in_effect(per_call, updates)).select(*VERDICT_COLUMNS, *extra)
 
 
 def call_verdicts(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -106,6 +106,36 @@ def test_multi_target_notices(spark, tables):
     assert got == want
 
 
+def test_scale_sensitive_calls(spark, tables):
+    base, calls, _ = tables
+    want = {}
+    for c in latest_deliveries(calls):
+        s2, a2, b2, o = status(c["op"], c["a_raw"], c["b_raw"], places=2, check_op=False)
+        s6, a6, b6, _ = status(c["op"], c["a_raw"], c["b_raw"], places=6, check_op=False)
+        if o in ("multiply", "divide") and s2 == s6 == "ok":
+            w2, w6 = whole(result(o, a2, b2)), whole(result(o, a6, b6))
+            if w2 != w6:
+                want[c["call_id"]] = (w2, w6)
+    got = {r.call_id: (r.whole_2, r.whole_6) for r in jobs.scale_sensitive_calls(spark, base).collect()}
+    assert got == want
+
+
+def test_divide_and_notify(spark, tables, tmp_path):
+    base, calls, _ = tables
+    six = Decimal(6).quantize(Decimal("1e-20"))
+    want = set()
+    for c in latest_deliveries(calls):
+        st, va, vb, o = status(c["op"], c["a_raw"], c["b_raw"])
+        if o == "divide" and st == "ok" and va == 6 * vb:
+            want.add((c["call_id"], c["run_id"], six, "quotient equals 6"))
+    got = {tuple(r) for r in jobs.divide_and_notify(spark, base, str(tmp_path / "n")).collect()}
+    assert got == want
+    quotients = spark.read.parquet(str(tmp_path / "n" / "quotients"))
+    assert quotients.count() == sum(
+        1 for c in calls if (c["op"] or "").strip(" \t\n\r\f\x0b").lower() == "divide"
+    )
+
+
 # Made-up calls for the test, covering odd operand text and repeated deliveries.
 T = dt.datetime(2026, 4, 1)
 BUILT_CALLS = [
