@@ -13,8 +13,9 @@ whole key runs over those few summary rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of the time slices a key's rows are cut into (one hour, in microseconds).
@@ -90,3 +91,17 @@ def previous_in_order(
         prev[tie].alias(f"previous_{tie}"),
         prev[value].alias(f"previous_{value}"),
     )
+
+
+def time_then_id(ts: str, ident: str) -> Column:
+    """An exact ``decimal(38, 0)`` that orders rows like ``(ts, ident)``.
+
+    ``ts`` in microseconds times 10^20, plus the bigint ``ident`` shifted to
+    be non-negative (below 2^64, so below 10^20).  A fixed-width key lets
+    ``min_by``/``max_by`` pick "the earliest, then the smallest id" inside a
+    hash aggregate, where a struct key would force a sort-based one.
+    """
+    shift = F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    scale = F.lit(Decimal(10**20)).cast("decimal(38,0)")
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return (micros * scale + (F.col(ident).cast("decimal(38,0)") + shift)).cast("decimal(38,0)")

@@ -20,7 +20,7 @@ from decimal_analytics.functions.arithmetic import status_code, status_from_code
 from decimal_analytics.operators.calls import one_row_per_call, per_call_results
 from decimal_analytics.operators.expectations import with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
-from decimal_analytics.operators.ordering import previous_in_order
+from decimal_analytics.operators.ordering import previous_in_order, time_then_id
 from decimal_analytics.operators.verdicts import (
     ERRORED,
     FAILED,
@@ -82,16 +82,24 @@ def failure_gap_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def first_failure_per_test(spark: SparkSession, tables: str) -> DataFrame:
     """Earliest failing call of each check (ties to the smallest call id).
 
-    A minimum over ``(called_at, call_id, ...)`` per check: an aggregate that
-    combines on the map side, unlike a window that would sort a hot check's
-    rows in one task.
+    A minimum per check over one fixed-width key ordered like
+    ``(called_at, call_id)``: a hash aggregate that combines on the map side,
+    unlike a window that would sort a hot check's rows in one task.
     """
     verdicts = call_verdicts(spark, tables, extra=("called_at",)).filter(
         F.col("test_id").isNotNull() & F.col("verdict").isin(FAILED, ERRORED)
     )
-    first = F.min(F.struct("called_at", "call_id", "run_id", "verdict")).alias("f")
-    return verdicts.groupBy("test_id").agg(first).select(
-        "test_id", "f.call_id", "f.run_id", "f.called_at", "f.verdict"
+    key = time_then_id("called_at", "call_id")
+    first = verdicts.groupBy("test_id").agg(
+        *[F.min_by(F.col(c), key).alias(c) for c in ("call_id", "run_id", "called_at")],
+        F.min_by(F.col("verdict") == ERRORED, key).alias("errored"),
+    )
+    return first.select(
+        "test_id",
+        "call_id",
+        "run_id",
+        "called_at",
+        F.when(F.col("errored"), F.lit(ERRORED)).otherwise(F.lit(FAILED)).alias("verdict"),
     )
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from decimal_analytics.operators.ordering import position_and_next, previous_in_order
+from decimal_analytics.operators.ordering import position_and_next, previous_in_order, time_then_id
 
 
 def _rows(seed):
@@ -55,3 +55,19 @@ def test_previous_in_order_matches_a_plain_sort(spark):
             prev = ordered[i - 1] if i else None
             want[(key, r[1])] = (prev[1], prev[3]) if prev else (None, None)
     assert got == want
+
+
+def test_time_then_id_orders_like_the_pair(spark):
+    base = dt.datetime(2026, 3, 1)
+    pairs = [
+        (base, -(2**63)),
+        (base, -1),
+        (base, 0),
+        (base, 2**63 - 1),
+        (base + dt.timedelta(microseconds=1), -(2**63)),
+        (dt.datetime(1969, 12, 31, 23, 59, 59), 5),
+        (dt.datetime(2100, 1, 1), 7),
+    ]
+    df = spark.createDataFrame(pairs, "ts timestamp, id bigint")
+    got = [(r.ts, r.id) for r in df.orderBy(time_then_id("ts", "id")).collect()]
+    assert got == sorted(pairs)
