@@ -115,8 +115,11 @@ def test_verdict_join_reuses_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # One exchange per input (calls, corrections); the join adds none.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Calls: one exchange.  Corrections: one per (call, instant), then one per
+    # call over the already reduced rows.  The join adds none.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("SortMergeJoin") == 1
+    assert "SortAggregate" not in plan
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
