@@ -272,27 +272,35 @@ def _results_at_places(calls: DataFrame, places) -> DataFrame:
 def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result of every call with operands kept to its run's places.
 
-    Each delivered row is computed at the four places a run may ask for (2, 4,
-    6, 8) before the per-call reduction, so only numbers are shuffled; the run
-    table is then joined per call (broadcast after a size check, else a
-    shuffle join with adaptive skew handling) and picks its column.
+    The run table is joined to every delivered row first (broadcast after a
+    size check, so no shuffle; beyond the bound a shuffle join with adaptive
+    skew handling).  Each row is then computed once, at its run's places (a
+    ``CASE`` evaluates only the matching branch), and only the fixed-width
+    results are reduced to the call's latest delivery.
     """
-    per_call = _results_at_places(_calls(spark, tables), RUN_PLACES)
     runs = read_table(spark, tables, "check_runs").select("run_id", "decimal_places")
-    joined = lookup_join(per_call, runs, "run_id").withColumn(
+    rows = lookup_join(_calls(spark, tables), runs, "run_id").withColumn(
         "places", F.coalesce(F.col("decimal_places"), F.lit(6)).cast("int")
     )
-    status = F.lit(None).cast("tinyint")
-    whole = F.lit(None).cast("decimal(38,0)")
+    operation = normalized_op(F.col("op"))
+    status = F.when(F.lit(False), F.lit(None).cast("tinyint"))
+    whole = F.when(F.lit(False), F.lit(None).cast("decimal(38,0)"))
     for p in RUN_PLACES:
-        status = F.when(F.col("places") == p, F.col(f"status_{p}")).otherwise(status)
-        whole = F.when(F.col("places") == p, F.col(f"whole_{p}")).otherwise(whole)
-    return joined.select(
+        s_p, w_p = _whole_at(p, operation, F.col("a_raw"), F.col("b_raw"))
+        status = status.when(F.col("places") == p, status_code(s_p))
+        whole = whole.when(F.col("places") == p, w_p)
+    computed = rows.select(
         "call_id",
+        "attempt",
+        F.coalesce(operation.isin(MULTIPLY, DIVIDE), F.lit(False)).alias("arith"),
         "places",
-        status_from_code(status).alias("status"),
+        status.alias("status_code"),
         whole.alias("whole"),
     )
+    per_call = one_row_per_call(computed, ("arith", "places", "status_code", "whole"))
+    return per_call.filter(F.col("arith")).select(
+        "call_id", "places", status_from_code(F.col("status_code")).alias("status"), "whole"
+    )
 
 
 def scale_sensitive_calls(spark: SparkSession, tables: str) -> DataFrame:
@@ -357,6 +365,94 @@ def operand_format(text: Column) -> Column:
     )
 
 
+# Delivered calls with parsed operands in plain SQL (DuckDB dialect), the
+# common first step of the independent checks below.  DuckDB casts numeric
+# text (exponent form included) to a decimal rounding half away from zero.
+CALL_OPERANDS_SQL = r"""
+WITH texts AS (
+  SELECT *,
+         lower(trim(op, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS operation,
+         trim(a_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS a_text,
+         trim(b_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS b_text
+  FROM check_calls
+),
+wide AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(a_text AS DECIMAL(38, 6)) END AS a_wide,
+         CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(b_text AS DECIMAL(38, 6)) END AS b_wide
+  FROM texts
+),
+operands AS (
+  SELECT *,
+         CASE WHEN abs(a_wide) < 1000000000000 THEN CAST(a_wide AS DECIMAL(18, 6)) END AS a,
+         CASE WHEN abs(b_wide) < 1000000000000 THEN CAST(b_wide AS DECIMAL(19, 6)) END AS b
+  FROM wide
+),
+statuses AS (
+  SELECT *,
+         CASE WHEN operation IS NULL OR operation NOT IN ('multiply', 'divide') THEN 'bad_operation'
+              WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
+              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
+              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status
+  FROM operands
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY attempt DESC) AS delivery_rank
+    FROM statuses
+  ) WHERE delivery_rank = 1
+)
+"""
+
+# Products of every multiplication row in plain SQL (DuckDB dialect), an independent check.
+MULTIPLY_CALLS_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, status, CASE WHEN status = 'ok' THEN a * b END AS product
+FROM statuses WHERE operation = 'multiply'
+"""
+
+# Quotient-equals-6 flags of every division row in plain SQL (DuckDB dialect).
+QUOTIENT_SIX_FLAGS_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, coalesce(status = 'ok' AND a = 6 * b, false) AS match
+FROM statuses WHERE operation = 'divide'
+"""
+
+# Notices for division rows whose quotient is exactly 6, in plain SQL (DuckDB dialect).
+QUOTIENT_NOTICES_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, run_id, test_id, CAST(6 AS DECIMAL(38, 20)) AS quotient,
+       'quotient equals 6' AS message
+FROM statuses WHERE operation = 'divide' AND status = 'ok' AND a = 6 * b
+"""
+
+# Notices per distinct division call and target (0.5, 2, 6) in plain SQL (DuckDB dialect).
+MULTI_TARGET_NOTICES_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, target, 'quotient equals ' || label AS message
+FROM latest
+CROSS JOIN (VALUES (CAST(0.5 AS DECIMAL(18, 6)), '0.5'),
+                   (CAST(2 AS DECIMAL(18, 6)), '2'),
+                   (CAST(6 AS DECIMAL(18, 6)), '6')) AS targets(target, label)
+WHERE operation = 'divide' AND status = 'ok' AND a = target * b
+"""
+
+# Zero divisors per check over distinct division calls, in plain SQL (DuckDB dialect).
+ZERO_DIVISOR_BY_TEST_SQL = CALL_OPERANDS_SQL + """
+SELECT test_id, count(*) AS divisions,
+       CAST(count(*) FILTER (WHERE status = 'zero_divisor') AS BIGINT) AS zero_divisors,
+       count(*) FILTER (WHERE status = 'zero_divisor') / count(*) AS share
+FROM latest WHERE operation = 'divide'
+GROUP BY test_id
+"""
+
+# Exact product totals per check over distinct valid multiplication calls (DuckDB dialect).
+EXACT_PRODUCT_TOTALS_SQL = CALL_OPERANDS_SQL + """
+SELECT test_id, count(*) AS calls, sum(a * b) AS total
+FROM latest WHERE operation = 'multiply' AND status = 'ok'
+GROUP BY test_id
+"""
+
+
 # Operand format classes in plain SQL (DuckDB dialect), an independent check.
 OPERAND_FORMAT_PROFILE_SQL = """
 WITH operands AS (

@@ -107,3 +107,40 @@ def spool_folder_load(spark: SparkSession, folder: str) -> DataFrame:
         line_count(F.col("text")).alias("n_lines"),
         strip_trailer(F.col("text")).alias("body"),
     )
+
+
+def run_report_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run: what its spooled reports say against what its verdict table says.
+
+    Reports (non-null bodies, trailer removed) give test cases, failures and
+    errors per run; the verdicts give distinct calls, failed and errored per
+    run.  One row per run found on either side; ``consistent`` is true when
+    the three pairs agree (a side without rows counts as zeros).  Both sides
+    are hash aggregates by run, combined on the map side, so a run holding a
+    third of all calls is pre-counted on every task; the join then meets one
+    row per run from each side.
+    """
+    from decimal_analytics.operators.verdicts import ERRORED, FAILED
+    from decimal_analytics.plans.verdicts import call_verdicts
+
+    reported = report_testcase_counts(spark, tables).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.sum("testcases").alias("reported_testcases"),
+        F.sum("failures").alias("reported_failures"),
+        F.sum("errors").alias("reported_errors"),
+    )
+    recorded = call_verdicts(spark, tables).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(F.col("verdict") == FAILED).alias("failed"),
+        F.count_if(F.col("verdict") == ERRORED).alias("errored"),
+    )
+    counts = ("reports", "reported_testcases", "reported_failures", "reported_errors", "calls", "failed", "errored")
+    joined = reported.join(recorded, "run_id", "full").select(
+        "run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+    consistent = (
+        (F.col("reported_testcases") == F.col("calls"))
+        & (F.col("reported_failures") == F.col("failed"))
+        & (F.col("reported_errors") == F.col("errored"))
+    )
+    return joined.withColumn("consistent", consistent)

@@ -15,6 +15,12 @@ CASES = [
     ("check_catalog_normalized", checks.check_catalog_normalized, checks.CHECK_CATALOG_NORMALIZED_SQL),
     ("documents_strip_trailers", reports.documents_strip_trailers, reports.DOCUMENTS_STRIP_TRAILERS_SQL),
     ("report_testcase_counts", reports.report_testcase_counts, reports.REPORT_TESTCASE_COUNTS_SQL),
+    ("multiply_calls", calls.multiply_calls, calls.MULTIPLY_CALLS_SQL),
+    ("quotient_six_flags", calls.quotient_six_flags, calls.QUOTIENT_SIX_FLAGS_SQL),
+    ("quotient_notices", calls.quotient_notices, calls.QUOTIENT_NOTICES_SQL),
+    ("multi_target_notices", calls.multi_target_notices, calls.MULTI_TARGET_NOTICES_SQL),
+    ("zero_divisor_by_test", calls.zero_divisor_by_test, calls.ZERO_DIVISOR_BY_TEST_SQL),
+    ("exact_product_totals", calls.exact_product_totals, calls.EXACT_PRODUCT_TOTALS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports")
 

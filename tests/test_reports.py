@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import ROUND_CEILING, ROUND_DOWN, ROUND_FLOOR, ROUND_HALF_EVEN, Decimal
 
@@ -225,3 +226,35 @@ def test_previous_in_order_across_and_within_buckets(spark):
         (1, 12): (11, False),
         (2, 20): (None, None),
     }
+
+
+def _strip_three(text):
+    lines = re.findall(r"[^\n]*\n|[^\n]+", text)
+    return "".join(lines[: max(len(lines) - 3, 0)])
+
+
+def test_run_report_reconciliation(spark, world):
+    from decimal_analytics.plans import reports
+
+    base, _, v, _, _, _ = world
+    reported = defaultdict(lambda: [0, 0, 0, 0])
+    for r in pq.read_table(f"{base}/spool_reports.parquet").to_pylist():
+        if r["body"] is None:
+            continue
+        kept = _strip_three(r["body"])
+        counts = reported[r["run_id"]]
+        counts[0] += 1
+        counts[1] += kept.count("<testcase ")
+        counts[2] += kept.count("<failure>")
+        counts[3] += kept.count("<error>")
+    recorded = defaultdict(lambda: [0, 0, 0])
+    for run_id, _, _, _, _, verdict, _ in v.values():
+        recorded[run_id][0] += 1
+        recorded[run_id][1] += verdict == "failed"
+        recorded[run_id][2] += verdict == "errored"
+    want = {}
+    for run in set(reported) | set(recorded):
+        rep, rec = reported.get(run, [0, 0, 0, 0]), recorded.get(run, [0, 0, 0])
+        want[run] = (*rep, *rec, rep[1:] == rec)
+    got = {r.run_id: tuple(r)[1:] for r in reports.run_report_reconciliation(spark, base).collect()}
+    assert got == want
