@@ -72,15 +72,25 @@ def previous_in_order(
 ) -> DataFrame:
     """Add ``previous_<tie>`` and ``previous_<value>``: the row before, per ``key``, by (ts, tie).
 
+    ``tie`` is a bigint that makes ``(ts, tie)`` unique within a key.
+
     The first row of a slice takes the last row of the key's nearest earlier
     slice, found by a window over one summary row per (key, slice).
     """
     sliced = rows.withColumn("_slice", _slice(ts, (), width))
     inside = Window.partitionBy(key, "_slice").orderBy(ts, tie)
     with_prev = sliced.withColumn("_prev", F.lag(F.struct(tie, value)).over(inside))
-    last = sliced.groupBy(key, "_slice").agg(F.max(F.struct(ts, tie, value)).alias("_last"))
+    # The last row of each slice, by a fixed-width (ts, tie) key: a hash aggregate.
+    order_key = time_then_id(ts, tie)
+    last = sliced.groupBy(key, "_slice").agg(
+        F.max_by(F.col(tie), order_key).alias("_tie"), F.max_by(F.col(value), order_key).alias("_value")
+    )
     across = Window.partitionBy(key).orderBy("_slice")
-    carried = last.select(key, "_slice", F.lag("_last").over(across).alias("_carry"))
+    carried = last.select(
+        key,
+        "_slice",
+        F.lag(F.struct(F.col("_tie").alias(tie), F.col("_value").alias(value))).over(across).alias("_carry"),
+    )
     joined = with_prev.join(carried, [key, "_slice"], "left")
     prev = F.coalesce(
         F.col("_prev"),

@@ -15,7 +15,7 @@ from decimal_analytics.operators import calls as call_ops
 from decimal_analytics.operators import expectations
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table
-from decimal_analytics.streaming.upsert import KeyedTable
+from decimal_analytics.streaming.upsert import BatchFolders, KeyedTable
 
 
 def dedup_calls(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,21 +30,22 @@ def expected_merge_frame(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def expectation_table(path: str) -> KeyedTable:
-    """Per corrected call, the correction in effect as ``rank = (updated_at, expected)``.
+def expectation_table(path: str) -> BatchFolders:
+    """Corrections reduced per batch: per call, the latest instant and its greatest value.
 
-    Upserts keep, per call, the greatest rank over all batches, so applying a
-    batch twice, or an older correction after a newer one, changes nothing.
+    Reading applies the same reduction across batches.  The rule is a
+    maximum, so applying a batch twice, or an older correction after a newer
+    one, changes nothing.
     """
-    return KeyedTable(path, ["call_id"], order_by="rank")
+    return BatchFolders(path)
 
 
 def upsert_corrections(spark: SparkSession, corrections: DataFrame, path: str, batch_id: int) -> None:
     """Upsert one batch of corrections into the expectation table at ``path``."""
-    latest = corrections.groupBy("call_id").agg(
-        F.max(F.struct("updated_at", "expected")).alias("rank")
+    latest = expectations.latest_corrections(corrections).select(
+        "call_id", F.col("latest_expected").alias("expected"), "updated_at"
     )
-    expectation_table(path).upsert_batch(latest, batch_id)
+    expectation_table(path).write_batch(latest, batch_id)
 
 
 def expectations_in_effect(spark: SparkSession, calls: DataFrame, path: str) -> DataFrame:
@@ -54,11 +55,7 @@ def expectations_in_effect(spark: SparkSession, calls: DataFrame, path: str) ->
     ).withColumn("known", F.lit(True))
     table = expectation_table(path)
     if table.exists(spark):
-        corrected = table.read(spark).select(
-            "call_id",
-            F.col("rank.expected").alias("latest_expected"),
-            F.col("rank.updated_at").alias("updated_at"),
-        )
+        corrected = expectations.latest_corrections(table.read_all(spark))
     else:
         corrected = spark.createDataFrame(
             [], "call_id bigint, latest_expected decimal(38,0), updated_at timestamp"
@@ -94,17 +91,17 @@ def expected_history_frame(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def history_tables(path: str) -> tuple[KeyedTable, KeyedTable]:
+def history_tables(path: str) -> tuple[KeyedTable, BatchFolders]:
     """The history table's two parts: each call's own version, and its corrections.
 
     Own versions are keyed by call and taken from the highest delivery
-    attempt; corrections are keyed by (call, instant), and corrections made
-    at the same instant keep the greatest value, so upserting a batch twice,
-    or an older batch after a newer one, changes nothing.
+    attempt.  Corrections are stored one row per (call, instant) per batch
+    and combined on reading by keeping each instant's greatest value, so
+    upserting a batch twice, or an older batch after a newer one, changes
+    nothing.
     """
     own = KeyedTable(f"{path}/own", ["call_id"], order_by="attempt")
-    corrections = KeyedTable(f"{path}/corrections", ["call_id", "valid_from"], order_by="expected")
-    return own, corrections
+    return own, BatchFolders(f"{path}/corrections")
 
 
 def upsert_history(
@@ -118,14 +115,13 @@ def upsert_history(
     does.
     """
     own_table, correction_table = history_tables(path)
-    latest = F.max_by(F.struct("expected", "called_at", "attempt"), F.col("attempt")).alias("v")
-    own = calls.groupBy("call_id").agg(latest).select(
-        "call_id", "v.expected", F.col("v.called_at").alias("valid_from"), "v.attempt"
+    own = calls.groupBy("call_id").agg(
+        F.max_by(F.col("expected"), F.col("attempt")).alias("expected"),
+        F.max_by(F.col("called_at"), F.col("attempt")).alias("valid_from"),
+        F.max(F.col("attempt")).alias("attempt"),
     )
     own_table.upsert_batch(own, batch_id)
-    correction_table.upsert_batch(
-        corrections.select("call_id", F.col("updated_at").alias("valid_from"), "expected"), batch_id
-    )
+    correction_table.write_batch(expectations.correction_versions(corrections).drop("kind"), batch_id)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -135,7 +131,9 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
         "call_id", F.lit(0).alias("kind"), "valid_from", "expected"
     )
     corrections = (
-        correction_table.read(spark)
+        correction_table.read_all(spark)
+        .groupBy("call_id", "valid_from")
+        .agg(F.max("expected").alias("expected"))
         .join(own.select("call_id"), "call_id", "left_semi")
         .select("call_id", F.lit(1).alias("kind"), "valid_from", "expected")
     )
