@@ -27,9 +27,11 @@ from decimal_analytics.functions import (
     operand_from_decimal,
     quotient_equals,
 )
+from decimal_analytics.functions.arithmetic import ERROR_STATUSES, status_code, status_from_code
 from decimal_analytics.functions.text import line_count, strip_trailer
 from decimal_analytics.operators.calls import is_operation, product_column, with_call_status
 from decimal_analytics.operators.expectations import latest_corrections
+from decimal_analytics.operators.verdicts import reconcile
 from decimal_analytics.plans.calls import QUARANTINE_STATUSES
 from decimal_analytics.plans import records
 from decimal_analytics.plans.verdicts import VERDICT_COLUMNS, judge
@@ -118,10 +120,25 @@ def _streamed_verdicts(
 
 
 def _upsert_verdicts(spark: SparkSession, tables: str, out: str, max_files: int | None) -> DataFrame:
+    """Upsert arriving calls' verdicts by call, keeping the highest delivery attempt.
+
+    The table stores fixed-width columns (ids, a status code, the whole-number
+    result and the expectation), so its per-call reduction is a hash
+    aggregate; verdict and detail text are derived when it is read.
+    """
     table = KeyedTable(f"{out}/verdicts", ["call_id"], order_by="attempt")
-    verdicts = _streamed_verdicts(spark, tables, out, max_files).select(*VERDICT_COLUMNS, "attempt")
-    run_until_done(verdicts.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
-    return table.read(spark).select(*VERDICT_COLUMNS)
+    stored = _streamed_verdicts(spark, tables, out, max_files).select(
+        "call_id",
+        "run_id",
+        "test_id",
+        status_code(F.col("status")).alias("status_code"),
+        "actual",
+        "expected",
+        "attempt",
+    )
+    run_until_done(stored.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
+    current = table.read(spark).withColumn("status", status_from_code(F.col("status_code")))
+    return reconcile(current, status="status", error_statuses=ERROR_STATUSES).select(*VERDICT_COLUMNS)
 
 
 def stream_verdict_upsert(
