@@ -94,3 +94,23 @@ def test_summarize_null_key_and_empty(spark):
     assert keys[(None, None, 1)] == 1
     assert keys[(None, None, 3)] == 3
     assert summarize(df.limit(0), ["l1", "l2"]).count() == 0
+
+
+def test_lookup_join_broadcasts_only_measured_small_dimensions(spark):
+    from decimal_analytics.operators.joins import lookup_join, measure
+
+    facts = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "k bigint, f string")
+    dim = spark.createDataFrame([(1, "ab"), (2, None), (2, "é")], "k bigint, name string")
+    rows, size = measure(dim)
+    assert rows == 3 and size == 3 * (16 + 8) + 2 + 2
+    small = lookup_join(facts, dim, "k")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    big = lookup_join(facts, dim, "k", max_bytes=size - 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    from collections import Counter
+
+    assert Counter(map(tuple, small.collect())) == Counter(map(tuple, big.collect()))

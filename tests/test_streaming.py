@@ -136,3 +136,18 @@ def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     table.upsert_batch(older, 1)
     got = sorted((r.k, r.v) for r in table.read(spark).collect())
     assert got == [(1, "b"), (2, "c")]
+
+
+def test_expected_merge_stream_with_newest_corrections_first(spark, data_root, tmp_path):
+    # Corrections arrive newest first, in several files, so older ones come last.
+    source = data_root / "odd"
+    target = tmp_path / "tables"
+    target.mkdir()
+    pq.write_table(pq.read_table(source / "check_calls.parquet"), target / "check_calls.parquet")
+    updates = pq.read_table(source / "expected_updates.parquet").sort_by([("updated_at", "descending")])
+    step = (updates.num_rows + 3) // 4
+    for i in range(4):
+        pq.write_table(updates.slice(i * step, step), target / f"expected_updates-{i}.parquet")
+    got = streams.stream_expected_merge(spark, str(target), str(tmp_path / "out"), max_files=1)
+    want = expected_merge(read_table(spark, str(target), "check_calls"), read_table(spark, str(target), "expected_updates"))
+    _same(got, want)
