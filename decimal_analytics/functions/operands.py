@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -73,6 +73,11 @@ def _bounded(wide: Column, given: Column, places: int) -> Operand:
     return Operand(value=value, bad=bad, missing=~given)
 
 
+def operand_from_wide(wide: Column, given: Column, places: int = DEFAULT_PLACES) -> Operand:
+    """Bound an already parsed ``decimal(38, places)`` value; ``given`` says input was present."""
+    return _bounded(wide, given, places)
+
+
 def operand_from_text(text: Column, places: int = DEFAULT_PLACES) -> Operand:
     """Parse operand text: trim, check the number format, round to ``places``.
 
@@ -105,3 +110,44 @@ def operand_from_decimal(value: Column, places: int = DEFAULT_PLACES) -> Operand
 def normalized_op(op: Column) -> Column:
     """Operation name trimmed and lower-cased (``' DIVIDE '`` gives ``divide``)."""
     return F.lower(trim_space(op))
+
+
+def with_text_operands(
+    df: DataFrame, texts: dict[str, str], places: int = DEFAULT_PLACES
+) -> tuple[DataFrame, dict[str, Operand]]:
+    """Add one parsed operand column per entry of ``texts`` (output name to text column).
+
+    The parse is built as three projections: trimmed text; then the number
+    test and the wide decimal; then the value rounded and bounded.  Each
+    step's result is read more than once by the next, so Catalyst keeps the
+    steps apart and every row's text is trimmed, matched and cast once,
+    instead of once per place the value is used.  Returns the DataFrame
+    (helper columns dropped) and an :class:`Operand` per output column.
+    """
+    trimmed = df.select("*", *[trim_space(F.col(t)).alias(f"_{n}_text") for n, t in texts.items()])
+    wide = trimmed.select(
+        "*",
+        *[
+            F.when(F.coalesce(F.col(f"_{n}_text").rlike(NUMERIC_TEXT), F.lit(False)), F.col(f"_{n}_text"))
+            .try_cast(DecimalType(MAX_PRECISION, places))
+            .alias(f"_{n}_wide")
+            for n in texts
+        ],
+    )
+    limit = F.lit(Decimal(operand_limit(places))).cast(DecimalType(MAX_PRECISION, places))
+    bounded = wide.select(
+        "*",
+        *[
+            F.when(F.abs(F.col(f"_{n}_wide")) < limit, F.col(f"_{n}_wide").cast(operand_type(places))).alias(n)
+            for n in texts
+        ],
+    ).drop(*[f"_{n}_text" for n in texts], *[f"_{n}_wide" for n in texts])
+    operands = {
+        n: Operand(
+            value=F.col(n),
+            bad=F.col(t).isNotNull() & F.col(n).isNull(),
+            missing=F.col(t).isNull(),
+        )
+        for n, t in texts.items()
+    }
+    return bounded, operands

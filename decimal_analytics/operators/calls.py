@@ -26,7 +26,7 @@ from decimal_analytics.functions import (
     per_operation,
     to_whole,
 )
-from decimal_analytics.functions.operands import DEFAULT_PLACES, Operand
+from decimal_analytics.functions.operands import DEFAULT_PLACES, Operand, with_text_operands
 
 CALL_COLUMNS = ("run_id", "test_id", "op", "a_raw", "b_raw", "expected", "called_at")
 
@@ -77,17 +77,13 @@ def with_call_status(
     """Add ``operation`` (normalized op), operands ``a`` and ``b`` and ``status``.
 
     status, first that applies: bad_operation (when ``check_operation``),
-    bad_operand, null_input, zero_divisor (divide only), ok.
+    bad_operand, null_input, zero_divisor (divide only), ok.  Each operand
+    text is parsed once per row (see :func:`with_text_operands`).
     """
-    a, b = call_operands(places)
-    operation = normalized_op(F.col("op"))
-    return calls.select(
-        "*",
-        operation.alias("operation"),
-        a.value.alias("a"),
-        b.value.alias("b"),
-        operation_status(operation, a, b, check_operation).alias("status"),
-    )
+    named = calls.withColumn("operation", normalized_op(F.col("op")))
+    parsed, operands = with_text_operands(named, {"a": "a_raw", "b": "b_raw"}, places)
+    status = operation_status(F.col("operation"), operands["a"], operands["b"], check_operation)
+    return parsed.withColumn("status", status)
 
 
 def per_call_results(

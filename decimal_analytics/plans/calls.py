@@ -26,13 +26,13 @@ from decimal_analytics.functions import (
     is_tie,
     normalized_op,
     notice_text,
-    operand_from_text,
     operation_status,
     per_operation,
     quotient_equals,
     to_whole,
     trim_space,
 )
+from decimal_analytics.functions.operands import NUMERIC_TEXT, operand_from_wide
 from decimal_analytics.operators.aggregates import exact_sum
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
@@ -243,9 +243,32 @@ def zero_divisor_by_test(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _whole_at(places, operation, a_raw, b_raw):
-    a = operand_from_text(a_raw, places)
-    b = operand_from_text(b_raw, places)
+def _with_operand_texts(calls: DataFrame) -> DataFrame:
+    """Trimmed operand text and its number test, each computed once per row."""
+    trimmed = calls.select(
+        "*",
+        normalized_op(F.col("op")).alias("operation"),
+        trim_space(F.col("a_raw")).alias("_a_text"),
+        trim_space(F.col("b_raw")).alias("_b_text"),
+    )
+    return trimmed.select(
+        "*",
+        F.coalesce(F.col("_a_text").rlike(NUMERIC_TEXT), F.lit(False)).alias("_a_num"),
+        F.coalesce(F.col("_b_text").rlike(NUMERIC_TEXT), F.lit(False)).alias("_b_num"),
+    )
+
+
+def _whole_at(places: int):
+    """Status and whole-number result at ``places``, over :func:`_with_operand_texts` columns."""
+    operation = F.col("operation")
+    a, b = (
+        operand_from_wide(
+            F.when(F.col(f"_{n}_num"), F.col(f"_{n}_text")).try_cast(DecimalType(38, places)),
+            F.col(f"{n}_raw").isNotNull(),
+            places,
+        )
+        for n in ("a", "b")
+    )
     status = operation_status(operation, a, b, check_operation=False)
     whole = F.when(status == OK, per_operation(operation, a.value, b.value, to_whole))
     return status, whole
@@ -259,13 +282,13 @@ def _results_at_places(calls: DataFrame, places) -> DataFrame:
     """Per call: whether it is a multiplication or division, and its status and
     whole-number result at each number of places (fixed-width, so the per-call
     reduction is a hash aggregate)."""
-    operation = normalized_op(F.col("op"))
-    columns = {"run_id": F.col("run_id"), "arith": F.coalesce(operation.isin(MULTIPLY, DIVIDE), F.lit(False))}
+    texts = _with_operand_texts(calls)
+    columns = {"run_id": F.col("run_id"), "arith": F.coalesce(F.col("operation").isin(MULTIPLY, DIVIDE), F.lit(False))}
     for p in places:
-        s_p, w_p = _whole_at(p, operation, F.col("a_raw"), F.col("b_raw"))
+        s_p, w_p = _whole_at(p)
         columns[f"status_{p}"] = status_code(s_p)
         columns[f"whole_{p}"] = w_p
-    computed = calls.select("call_id", "attempt", *[c.alias(n) for n, c in columns.items()])
+    computed = texts.select("call_id", "attempt", *[c.alias(n) for n, c in columns.items()])
     return one_row_per_call(computed, list(columns)).filter(F.col("arith"))
 
 
@@ -282,17 +305,16 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     rows = lookup_join(_calls(spark, tables), runs, "run_id").withColumn(
         "places", F.coalesce(F.col("decimal_places"), F.lit(6)).cast("int")
     )
-    operation = normalized_op(F.col("op"))
     status = F.when(F.lit(False), F.lit(None).cast("tinyint"))
     whole = F.when(F.lit(False), F.lit(None).cast("decimal(38,0)"))
     for p in RUN_PLACES:
-        s_p, w_p = _whole_at(p, operation, F.col("a_raw"), F.col("b_raw"))
+        s_p, w_p = _whole_at(p)
         status = status.when(F.col("places") == p, status_code(s_p))
         whole = whole.when(F.col("places") == p, w_p)
-    computed = rows.select(
+    computed = _with_operand_texts(rows).select(
         "call_id",
         "attempt",
-        F.coalesce(operation.isin(MULTIPLY, DIVIDE), F.lit(False)).alias("arith"),
+        F.coalesce(F.col("operation").isin(MULTIPLY, DIVIDE), F.lit(False)).alias("arith"),
         "places",
         status.alias("status_code"),
         whole.alias("whole"),
