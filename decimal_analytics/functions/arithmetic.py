@@ -100,11 +100,12 @@ def to_whole(x: Column) -> Column:
 def is_tie(x: Column) -> Column:
     """True when decimal ``x`` lies exactly halfway between two whole numbers.
 
-    Tested on the exact decimal text (fraction ``5`` followed only by zeros):
-    subtracting ``floor(x)`` would widen a ``decimal(38, 20)`` past 38 digits
-    and make Spark drop fraction digits first.
+    Tested on the fractional part ``x % 1``, whose type keeps every fraction
+    digit of ``x`` (``decimal(38, 20) % 1`` is ``decimal(21, 20)``); the
+    remainder takes the sign of ``x``.  Subtracting ``floor(x)`` instead would
+    widen past 38 digits and make Spark drop fraction digits first.
     """
-    return x.cast("string").rlike(r"\.50*\z")
+    return F.abs(x % F.lit(1)) == F.lit(Decimal("0.5"))
 
 
 # Rounding rules a failed expectation may have used instead of half away from
