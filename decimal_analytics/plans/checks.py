@@ -17,8 +17,8 @@ from decimal_analytics.functions import OK, per_operation, round_with_rule, to_w
 from decimal_analytics.functions.arithmetic import ROUNDING_RULES
 from decimal_analytics.functions.operands import trim_space
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
-from decimal_analytics.operators.calls import one_row_per_call, per_call_results
-from decimal_analytics.operators.expectations import with_expected_in_effect
+from decimal_analytics.operators.calls import one_row_per_call, per_call_results, whole_result
+from decimal_analytics.operators.expectations import latest_corrections, with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.ordering import previous_in_order, time_then_id
 from decimal_analytics.operators.verdicts import (
@@ -185,6 +185,46 @@ def rounding_rule_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     return failed.select("call_id", "test_id", rule.alias("rule")).filter(F.col("rule").isNotNull())
 
 
+def correction_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Corrected calls whose verdict changes because of their corrections.
+
+    Each corrected call is judged twice: against its own expectation as
+    delivered and against the correction in effect.  One row per call where
+    the two verdicts differ, with both expectations, the result and the time
+    of the correction in effect.  Errored calls stay errored either way.  The
+    per-call results are reduced by hash aggregate before the join with the
+    corrections, which are reduced per call as well, so the join meets one
+    row per call on each side.
+    """
+    per_call = per_call_results(
+        read_table(spark, tables, "check_calls"),
+        {
+            "test_id": F.col("test_id"),
+            "status_code": status_code(F.col("status")),
+            "actual": whole_result(),
+            "own_expected": F.col("expected"),
+        },
+    )
+    latest = latest_corrections(read_table(spark, tables, "expected_updates"))
+    joined = per_call.join(latest, "call_id").withColumn(
+        "status", status_from_code(F.col("status_code"))
+    )
+    before = reconcile(joined, expected="own_expected", status="status").select(
+        *joined.columns, F.col("verdict").alias("verdict_before")
+    )
+    after = reconcile(before, expected="latest_expected", status="status")
+    return after.filter(F.col("verdict_before") != F.col("verdict")).select(
+        "call_id",
+        "test_id",
+        "actual",
+        "own_expected",
+        F.col("latest_expected").alias("expected"),
+        "updated_at",
+        "verdict_before",
+        F.col("verdict").alias("verdict_after"),
+    )
+
+
 def run_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: finished, duration, and its distinct calls by verdict (runs without calls too)."""
     runs = read_table(spark, tables, "check_runs").select("run_id", "started_at", "ended_at")

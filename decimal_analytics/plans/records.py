@@ -1,9 +1,12 @@
 """Call records: de-duplicated calls and the expectation in effect, current and historical.
 
 The corrections table is merged as an upsert (latest correction wins) and as
-a history of validity intervals; both are also written in place by the
-``*_table`` variants, which fold new corrections into the previously written
-table.
+a history of validity intervals.  Both are kept as tables written in place:
+each run writes one batch folder (``upsert_corrections``, ``upsert_history``)
+and readers combine the batches (``expectations_in_effect``,
+``read_history``), so folding new corrections in rewrites nothing already
+stored.  ``merge_corrections_into`` folds corrections into a merged
+DataFrame directly.
 """
 
 from __future__ import annotations

@@ -258,3 +258,30 @@ def test_run_report_reconciliation(spark, world):
         want[run] = (*rep, *rec, rep[1:] == rec)
     got = {r.run_id: tuple(r)[1:] for r in reports.run_report_reconciliation(spark, base).collect()}
     assert got == want
+
+
+def test_correction_impact(spark, world):
+    from reference_checks import latest_corrections
+
+    base, _, v, _, _, latest = world
+    updates = [
+        (u["call_id"], u["expected"], u["updated_at"].astimezone(dt.timezone.utc).replace(tzinfo=None))
+        for u in pq.read_table(f"{base}/expected_updates.parquet").to_pylist()
+    ]
+    in_effect = latest_corrections(updates)
+    when = {}
+    for call_id, _, updated_at in updates:
+        when[call_id] = max(when.get(call_id, updated_at), updated_at)
+    want = {}
+    for call_id, (_, test_id, st, act, exp, verdict, _) in v.items():
+        if call_id not in in_effect:
+            continue
+        own = latest[call_id]["expected"]
+        if st in ("bad_operation", "bad_operand", "zero_divisor"):
+            before = "errored"
+        else:
+            before = "passed" if act == own else "failed"
+        if before != verdict:
+            want[call_id] = (test_id, act, own, exp, when[call_id], before, verdict)
+    got = {r.call_id: tuple(r)[1:] for r in checks.correction_impact(spark, base).collect()}
+    assert got == want
