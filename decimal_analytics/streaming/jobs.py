@@ -97,7 +97,10 @@ def corrections_snapshot(spark: SparkSession, tables: str, out: str) -> DataFram
     A stream-static join evaluates its static side again for every
     micro-batch; aggregating the whole corrections table each time would cost
     a full scan and shuffle per batch.  The aggregate is instead written once,
-    to a new folder for this start, and every micro-batch reads that.
+    to a new folder for this start, and every micro-batch reads that.  So a
+    run sees the corrections made before it started: scheduled runs
+    (``availableNow``) pick up new corrections at each start, and a
+    long-running query picks them up when it is restarted.
     """
     path = f"{out}/corrections_in_effect-{uuid.uuid4().hex}"
     latest_corrections(read_table(spark, tables, "expected_updates")).write.parquet(path)
