@@ -21,12 +21,11 @@ from decimal_analytics.functions import (
     divide,
     multiply,
     normalized_op,
-    operand_from_text,
     operation_status,
     per_operation,
     to_whole,
 )
-from decimal_analytics.functions.operands import DEFAULT_PLACES, Operand, with_text_operands
+from decimal_analytics.functions.operands import DEFAULT_PLACES, with_text_operands
 
 CALL_COLUMNS = ("run_id", "test_id", "op", "a_raw", "b_raw", "expected", "called_at")
 
@@ -66,11 +65,6 @@ def dedup_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def call_operands(places: int | Column = DEFAULT_PLACES) -> tuple[Operand, Operand]:
-    """Parsed ``a_raw`` and ``b_raw`` at a fixed number of places."""
-    return operand_from_text(F.col("a_raw"), places), operand_from_text(F.col("b_raw"), places)
-
-
 def with_call_status(
     calls: DataFrame, places: int = DEFAULT_PLACES, check_operation: bool = True
 ) -> DataFrame:
@@ -123,7 +117,6 @@ __all__ = [
     "CALL_COLUMNS",
     "DIVIDE",
     "MULTIPLY",
-    "call_operands",
     "dedup_calls",
     "is_operation",
     "one_row_per_call",
