@@ -188,3 +188,44 @@ def test_strict_division_fails_then_succeeds(spark, sf0001):
 def test_parse_reference_sanity():
     assert parse(" 1.2500E+01\n") == ("ok", Decimal("12.500000"))
     assert parse("999999999999.9999995")[0] == "bad"
+
+
+def _naive(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def test_dedup_calls(spark, tables):
+    from collections import defaultdict
+
+    from decimal_analytics.plans.records import dedup_calls
+
+    base, calls, _ = tables
+    groups = defaultdict(list)
+    for c in calls:
+        groups[c["call_id"]].append(c)
+    want = {}
+    for call_id, rows in groups.items():
+        top = max(rows, key=lambda c: c["attempt"])
+        want[call_id] = (
+            top["run_id"], top["test_id"], top["op"], top["a_raw"], top["b_raw"], top["expected"],
+            _naive(top["called_at"]), _naive(min(c["arrived_at"] for c in rows)),
+            max(c["attempt"] for c in rows), len(rows),
+        )
+    got = {r.call_id: tuple(r)[1:] for r in dedup_calls(spark, base).collect()}
+    assert got == want
+
+
+def test_ingest_calls_splits_every_row(spark, tables, tmp_path):
+    from collections import Counter
+
+    base, calls, _ = tables
+    out = tmp_path / "ingest"
+    got = jobs.ingest_calls(spark, base, str(out))
+    want = Counter((c["call_id"], c["attempt"], status(c["op"], c["a_raw"], c["b_raw"])[0]) for c in calls)
+    assert Counter((r.call_id, r.attempt, r.status) for r in got.collect()) == want
+    sides = {p.name for p in out.iterdir() if p.name.startswith("sink=")}
+    assert sides <= {"sink=accepted", "sink=quarantine"}
+    quarantined = spark.read.parquet(str(out / "sink=quarantine"))
+    assert quarantined.filter("status not in ('bad_operation', 'bad_operand', 'zero_divisor')").count() == 0
