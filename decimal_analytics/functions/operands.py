@@ -18,7 +18,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
 # White space trimmed from both ends of operand and operation text:
 # space, tab, line feed, carriage return, form feed, vertical tab.
@@ -112,42 +112,78 @@ def normalized_op(op: Column) -> Column:
     return F.lower(trim_space(op))
 
 
-def with_text_operands(
-    df: DataFrame, texts: dict[str, str], places: int = DEFAULT_PLACES
+def _wide_parse(df: DataFrame, source: str, places: int) -> tuple[Column, bool]:
+    """The wide-decimal parse of ``source`` by its type, and whether it is text."""
+    dtype = df.schema[source].dataType
+    column = F.col(source)
+    wide_type = DecimalType(MAX_PRECISION, places)
+    if isinstance(dtype, StringType):
+        return column, True
+    if isinstance(dtype, (DoubleType, FloatType)):
+        finite = ~(F.isnan(column) | (F.abs(column) == float("inf")))
+        return F.when(finite, column).try_cast(wide_type), False
+    if isinstance(dtype, (DecimalType, IntegralType)):
+        return column.try_cast(wide_type), False
+    raise TypeError(f"column {source!r} of type {dtype.simpleString()} is not an operand")
+
+
+def with_operands(
+    df: DataFrame, sources: dict[str, str], places: int = DEFAULT_PLACES
 ) -> tuple[DataFrame, dict[str, Operand]]:
-    """Add one parsed operand column per entry of ``texts`` (output name to text column).
-
-    The parse is built as three projections: trimmed text; then the number
-    test and the wide decimal; then the value rounded and bounded.  Each
-    step's result is read more than once by the next, so Catalyst keeps the
-    steps apart and every row's text is trimmed, matched and cast once,
-    instead of once per place the value is used.  Returns the DataFrame
-    (helper columns dropped) and an :class:`Operand` per output column.
+    """Add one parsed operand column per entry of ``sources`` (output name to source column).
+
+    Text, floating-point, integer and decimal sources are accepted.  The
+    parse is built as separate projections (text: trimmed, then the number
+    test and wide decimal; numbers: the wide decimal), and then the value
+    rounded and bounded.  Each step's result is read more than once by the
+    next, so Catalyst keeps the steps apart and every row's input is parsed
+    once, instead of once per place the value is used.  Returns the
+    DataFrame (helper columns dropped) and an :class:`Operand` per output.
     """
-    trimmed = df.select("*", *[trim_space(F.col(t)).alias(f"_{n}_text") for n, t in texts.items()])
-    wide = trimmed.select(
-        "*",
-        *[
-            F.when(F.coalesce(F.col(f"_{n}_text").rlike(NUMERIC_TEXT), F.lit(False)), F.col(f"_{n}_text"))
-            .try_cast(DecimalType(MAX_PRECISION, places))
-            .alias(f"_{n}_wide")
-            for n in texts
-        ],
-    )
+    helpers = []
+    first = []
+    text_outs = []
+    for out, source in sources.items():
+        wide, is_text = _wide_parse(df, source, places)
+        if is_text:
+            first.append(trim_space(wide).alias(f"_{out}_text"))
+            helpers.append(f"_{out}_text")
+            text_outs.append(out)
+        else:
+            first.append(wide.alias(f"_{out}_wide"))
+        helpers.append(f"_{out}_wide")
+    staged = df.select("*", *first)
+    if text_outs:
+        staged = staged.select(
+            "*",
+            *[
+                F.when(F.coalesce(F.col(f"_{n}_text").rlike(NUMERIC_TEXT), F.lit(False)), F.col(f"_{n}_text"))
+                .try_cast(DecimalType(MAX_PRECISION, places))
+                .alias(f"_{n}_wide")
+                for n in text_outs
+            ],
+        )
     limit = F.lit(Decimal(operand_limit(places))).cast(DecimalType(MAX_PRECISION, places))
-    bounded = wide.select(
+    bounded = staged.select(
         "*",
         *[
             F.when(F.abs(F.col(f"_{n}_wide")) < limit, F.col(f"_{n}_wide").cast(operand_type(places))).alias(n)
-            for n in texts
+            for n in sources
         ],
-    ).drop(*[f"_{n}_text" for n in texts], *[f"_{n}_wide" for n in texts])
+    ).drop(*helpers)
     operands = {
         n: Operand(
             value=F.col(n),
-            bad=F.col(t).isNotNull() & F.col(n).isNull(),
-            missing=F.col(t).isNull(),
+            bad=F.col(s).isNotNull() & F.col(n).isNull(),
+            missing=F.col(s).isNull(),
         )
-        for n, t in texts.items()
+        for n, s in sources.items()
     }
     return bounded, operands
+
+
+def with_text_operands(
+    df: DataFrame, texts: dict[str, str], places: int = DEFAULT_PLACES
+) -> tuple[DataFrame, dict[str, Operand]]:
+    """:func:`with_operands` for text columns (kept for callers that only parse text)."""
+    return with_operands(df, texts, places)

@@ -45,6 +45,7 @@ from decimal_analytics.functions.operands import (
     operand_from_decimal,
     operand_from_double,
     operand_from_text,
+    with_operands,
 )
 
 # Statuses that stop a strict computation or send a row to quarantine.
@@ -90,6 +91,29 @@ def result_column(df: DataFrame, a: str, b: str, op: str, places: int = DEFAULT_
     return F.when(status == OK, value)
 
 
+# Names of the parsed operand columns the DataFrame operators add while they work.
+_A, _B = "_operand_a", "_operand_b"
+
+
+def with_status(
+    df: DataFrame, a: str, b: str, op: str, places: int = DEFAULT_PLACES, name: str = "status"
+) -> DataFrame:
+    """Add the row status as column ``name``, with each operand parsed once per row.
+
+    Also adds the parsed operands as ``_operand_a`` and ``_operand_b``, which
+    the other operators here read and then drop.
+    """
+    parsed, operands = with_operands(df, {_A: a, _B: b}, places)
+    status = operation_status(_check_op(op), operands[_A], operands[_B], check_operation=False)
+    return parsed.withColumn(name, status)
+
+
+def _parsed_result(op: str) -> Column:
+    a, b = F.col(_A), F.col(_B)
+    value = multiply(a, b) if op == MULTIPLY else divide(a, b)
+    return F.when(F.col("_status") == OK, value)
+
+
 def with_result(
     df: DataFrame,
     a: str,
@@ -109,12 +133,12 @@ def with_result(
     if on_error not in ("raise", "null"):
         raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
     name = name or ("product" if _check_op(op) == MULTIPLY else "quotient")
-    status = operand_status(df, a, b, op, places)
+    staged = with_status(df, a, b, op, places, name="_status")
     if on_error == "raise":
-        failing = status.isin(*REJECTED_STATUSES)
-        message = F.concat(F.lit(f"{op} stopped: "), status)
-        df = df.filter(F.when(failing, F.raise_error(message)).otherwise(F.lit(True)))
-    return df.withColumn(name, result_column(df, a, b, op, places))
+        failing = F.col("_status").isin(*REJECTED_STATUSES)
+        message = F.concat(F.lit(f"{op} stopped: "), F.col("_status"))
+        staged = staged.filter(F.when(failing, F.raise_error(message)).otherwise(F.lit(True)))
+    return staged.withColumn(name, _parsed_result(op)).drop(_A, _B, "_status")
 
 
 def quarantine(
@@ -131,10 +155,13 @@ def quarantine(
     accepted with a null result, as in the lenient mode.
     """
     name = name or ("product" if _check_op(op) == MULTIPLY else "quotient")
-    with_status = df.withColumn("status", operand_status(df, a, b, op, places))
-    rejected = F.col("status").isin(*REJECTED_STATUSES)
-    accepted = with_status.filter(~rejected).withColumn(name, result_column(df, a, b, op, places))
-    return accepted, with_status.filter(rejected)
+    staged = with_status(df, a, b, op, places, name="_status")
+    rejected = F.col("_status").isin(*REJECTED_STATUSES)
+    accepted = staged.filter(~rejected).withColumn(name, _parsed_result(op))
+    return (
+        accepted.withColumnRenamed("_status", "status").drop(_A, _B),
+        staged.filter(rejected).withColumnRenamed("_status", "status").drop(_A, _B),
+    )
 
 
 def quotient_matches(
@@ -161,14 +188,25 @@ def quotient_notices(
     (``'quotient equals <value>'`` by default).  Repeated rows give repeated
     notices; the result is unchanged.
     """
-    hits = df.filter(quotient_matches(df, a, b, value, places))
+    staged = with_status(df, a, b, DIVIDE, places, name="_status")
+    hits = staged.filter((F.col("_status") == OK) & quotient_equals(F.col(_A), F.col(_B), value))
     return hits.select(
         *keys,
-        result_column(df, a, b, DIVIDE, places).alias("quotient"),
+        _parsed_result(DIVIDE).alias("quotient"),
         F.lit(message if message is not None else notice_text(value)).alias("message"),
     )
 
 
+def with_quotient_match(
+    df: DataFrame, a: str, b: str, value: Decimal | int | str = 6, places: int = DEFAULT_PLACES,
+    name: str = "match",
+) -> DataFrame:
+    """Add ``name``: whether the exact quotient ``a / b`` equals ``value`` (never null)."""
+    staged = with_status(df, a, b, DIVIDE, places, name="_status")
+    match = (F.col("_status") == OK) & quotient_equals(F.col(_A), F.col(_B), value)
+    return staged.withColumn(name, match).drop(_A, _B, "_status")
+
+
 def to_integer(x: Column) -> Column:
     """Round to a whole ``decimal(38, 0)``, ties away from zero (0.5 gives 1, -2.5 gives -3)."""
     return to_whole(x)

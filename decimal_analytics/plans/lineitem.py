@@ -15,34 +15,39 @@ from pyspark.sql import functions as F
 from decimal_analytics.functions import (
     DIVIDE,
     ERROR_STATUSES,
+    MULTIPLY,
     ZERO_DIVISOR,
     divide,
     is_tie,
     multiply,
-    operand_from_decimal,
-    operand_from_double,
     quotient_equals,
     to_whole,
 )
+from decimal_analytics.functions.operands import with_operands
 from decimal_analytics.functions.sql import register_sql
 from decimal_analytics.operators.aggregates import exact_sum
-from decimal_analytics.operators.audit import quarantine, quotient_matches, quotient_notices
+from decimal_analytics.operators.audit import quarantine, quotient_notices, with_quotient_match, with_result
 from decimal_analytics.operators.verdicts import reconcile, summarize
 from decimal_analytics.sources import read_table
 
+
 def _lineitem(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "lineitem")
 
 
 def discount_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Per return flag: lines, exact discount total, zero-discount lines, ratio-6 lines."""
-    price = operand_from_double(F.col("l_extendedprice"))
-    discount = operand_from_double(F.col("l_discount"))
-    quantity = operand_from_double(F.col("l_quantity"))
-    line = operand_from_decimal(F.col("l_linenumber"))
+    """Per return flag: lines, exact discount total, zero-discount lines, ratio-6 lines.
+
+    Each measure is parsed once per row (staged projections), then one hash
+    aggregate by flag combines on the map side.
+    """
+    parsed, ops = with_operands(
+        _lineitem(spark, tables),
+        {"_price": "l_extendedprice", "_discount": "l_discount", "_quantity": "l_quantity", "_line": "l_linenumber"},
+    )
+    price, discount, quantity, line = (ops[n] for n in ("_price", "_discount", "_quantity", "_line"))
     return (
-        _lineitem(spark, tables)
-        .groupBy("l_returnflag")
+        parsed.groupBy("l_returnflag")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             exact_sum(multiply(price.value, discount.value)).alias("discount_total"),
@@ -54,24 +59,22 @@ def discount_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def discount_amounts(spark: SparkSession, tables: str) -> DataFrame:
     """Exact price times discount for every line item."""
-    price = operand_from_double(F.col("l_extendedprice"))
-    discount = operand_from_double(F.col("l_discount"))
-    return _lineitem(spark, tables).select(
-        "l_orderkey", "l_linenumber", multiply(price.value, discount.value).alias("amount")
+    rows = with_result(
+        _lineitem(spark, tables), "l_extendedprice", "l_discount", MULTIPLY, "amount", on_error="null"
     )
+    return rows.select("l_orderkey", "l_linenumber", "amount")
 
 
 def unit_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Extended price divided by quantity, rounded half away from zero at 20 places."""
-    price = operand_from_double(F.col("l_extendedprice"))
-    quantity = operand_from_double(F.col("l_quantity"))
-    return _lineitem(spark, tables).select(
-        "l_orderkey", "l_linenumber", divide(price.value, quantity.value).alias("unit_price")
+    rows = with_result(
+        _lineitem(spark, tables), "l_extendedprice", "l_quantity", DIVIDE, "unit_price", on_error="null"
     )
+    return rows.select("l_orderkey", "l_linenumber", "unit_price")
 
 
 def _ratio_six(df: DataFrame) -> DataFrame:
-    return df.filter(quotient_matches(df, "l_quantity", "l_linenumber", 6))
+    return with_quotient_match(df, "l_quantity", "l_linenumber", 6, name="_match").filter("_match")
 
 
 # The same rows in plain SQL (DuckDB dialect), used as an independent check.
@@ -100,12 +103,9 @@ def ratio_notices(spark: SparkSession, tables: str) -> DataFrame:
 
 def ratio_integers(spark: SparkSession, tables: str) -> DataFrame:
     """Quantity per line number, rounded to whole units with ties away from zero."""
-    quantity = operand_from_double(F.col("l_quantity"))
-    line = operand_from_decimal(F.col("l_linenumber"))
-    q = divide(quantity.value, line.value)
-    return _lineitem(spark, tables).select(
-        "l_orderkey", "l_linenumber", to_whole(q).alias("whole"), is_tie(q).alias("tie")
-    )
+    rows = with_result(_lineitem(spark, tables), "l_quantity", "l_linenumber", DIVIDE, "_q", on_error="null")
+    q = F.col("_q")
+    return rows.select("l_orderkey", "l_linenumber", to_whole(q).alias("whole"), is_tie(q).alias("tie"))
 
 
 def discount_quarantine_split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -160,10 +160,11 @@ def sql_functions(spark: SparkSession, tables: str) -> DataFrame:
 
 def rounding_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Rounded against floored quantity per earlier line number, with verdicts."""
-    quantity = operand_from_double(F.col("l_quantity"))
-    divisor = operand_from_decimal(F.col("l_linenumber") - 1)
-    q = divide(quantity.value, divisor.value)
-    rows = _lineitem(spark, tables).select(
+    lines = _lineitem(spark, tables).withColumn("_divisor", F.col("l_linenumber") - 1)
+    parsed, ops = with_operands(lines, {"_quantity": "l_quantity", "_d": "_divisor"})
+    divisor = ops["_d"]
+    q = F.col("_q")
+    rows = parsed.withColumn("_q", divide(F.col("_quantity"), divisor.value)).select(
         "l_orderkey",
         "l_linenumber",
         "l_returnflag",
