@@ -57,6 +57,22 @@ def discount_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Discount amounts in plain SQL (DuckDB dialect), an independent check.  DuckDB
+# casts a double to a decimal rounding half away from zero.
+LINEITEM_DISCOUNT_AMOUNTS_SQL = """
+WITH measures AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN isfinite(l_extendedprice) THEN TRY_CAST(l_extendedprice AS DECIMAL(38, 6)) END AS price,
+         CASE WHEN isfinite(l_discount) THEN TRY_CAST(l_discount AS DECIMAL(38, 6)) END AS discount
+  FROM lineitem
+)
+SELECT l_orderkey, l_linenumber,
+       CASE WHEN abs(price) < 1000000000000 AND abs(discount) < 1000000000000
+            THEN CAST(price AS DECIMAL(18, 6)) * CAST(discount AS DECIMAL(19, 6)) END AS amount
+FROM measures
+"""
+
+
 def discount_amounts(spark: SparkSession, tables: str) -> DataFrame:
     """Exact price times discount for every line item."""
     rows = with_result(
@@ -108,6 +124,29 @@ def ratio_integers(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("l_orderkey", "l_linenumber", to_whole(q).alias("whole"), is_tie(q).alias("tie"))
 
 
+# Rejected rows of price / discount in plain SQL (DuckDB dialect), an independent check.
+LINEITEM_DISCOUNT_QUARANTINE_SQL = """
+WITH measures AS (
+  SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount,
+         CASE WHEN isfinite(l_extendedprice) THEN TRY_CAST(l_extendedprice AS DECIMAL(38, 6)) END AS price,
+         CASE WHEN isfinite(l_discount) THEN TRY_CAST(l_discount AS DECIMAL(38, 6)) END AS discount
+  FROM lineitem
+),
+statuses AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN (l_extendedprice IS NOT NULL AND NOT coalesce(abs(price) < 1000000000000, false))
+                OR (l_discount IS NOT NULL AND NOT coalesce(abs(discount) < 1000000000000, false))
+              THEN 'bad_operand'
+              WHEN l_extendedprice IS NULL OR l_discount IS NULL THEN 'null_input'
+              WHEN discount = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status
+  FROM measures
+)
+SELECT l_orderkey, l_linenumber, status FROM statuses
+WHERE status IN ('bad_operand', 'zero_divisor')
+"""
+
+
 def discount_quarantine_split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Split price / discount into (accepted with quotient, rejected with status).
 

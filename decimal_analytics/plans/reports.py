@@ -73,6 +73,25 @@ def spool_cleanup(spark: SparkSession, tables: str, out_dir: str | None = None)
     return spark.read.parquet(out)
 
 
+# Trailer audit in plain SQL (DuckDB dialect), an independent check.
+SPOOL_TRAILER_AUDIT_SQL = """
+WITH split AS (
+  SELECT report_id, body, regexp_extract_all(body, '[^\\n]*\\n|[^\\n]+') AS parts
+  FROM spool_reports WHERE body IS NOT NULL
+),
+kept AS (
+  SELECT report_id, body, parts,
+         array_to_string(list_slice(parts, 1, greatest(len(parts) - 3, 0)), '') AS kept
+  FROM split
+)
+SELECT report_id,
+       CAST(len(parts) AS BIGINT) AS n_lines,
+       substr(body, length(kept) + 1) AS removed,
+       ends_with(regexp_replace(kept, '[\\r\\n]+$', ''), '</testsuites>') AS closed
+FROM kept
+"""
+
+
 def spool_trailer_audit(spark: SparkSession, tables: str) -> DataFrame:
     """What trailer removal takes from each report, and whether the rest still closes it."""
     reports = read_table(spark, tables, "spool_reports").filter(F.col("body").isNotNull())

@@ -21,6 +21,9 @@ CASES = [
     ("multi_target_notices", calls.multi_target_notices, calls.MULTI_TARGET_NOTICES_SQL),
     ("zero_divisor_by_test", calls.zero_divisor_by_test, calls.ZERO_DIVISOR_BY_TEST_SQL),
     ("exact_product_totals", calls.exact_product_totals, calls.EXACT_PRODUCT_TOTALS_SQL),
+    ("lineitem_discount_amounts", lineitem.discount_amounts, lineitem.LINEITEM_DISCOUNT_AMOUNTS_SQL),
+    ("lineitem_discount_quarantine", lineitem.discount_quarantine, lineitem.LINEITEM_DISCOUNT_QUARANTINE_SQL),
+    ("spool_trailer_audit", reports.spool_trailer_audit, reports.SPOOL_TRAILER_AUDIT_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports")
 
