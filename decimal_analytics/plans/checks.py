@@ -136,6 +136,39 @@ def top_failing_tests(spark: SparkSession, tables: str, k: int = 20) -> DataFram
     )
 
 
+# Placeholder expectations in plain SQL (DuckDB dialect), an independent check.
+PLACEHOLDER_EXPECTATIONS_SQL = """
+WITH deliveries AS (
+  SELECT call_id, test_id, expected,
+         row_number() OVER (PARTITION BY call_id ORDER BY attempt DESC) AS delivery_rank
+  FROM check_calls
+),
+instants AS (
+  SELECT call_id, updated_at, max(expected) AS expected
+  FROM expected_updates GROUP BY call_id, updated_at
+),
+latest AS (
+  SELECT call_id, expected,
+         row_number() OVER (PARTITION BY call_id ORDER BY updated_at DESC) AS instant_rank
+  FROM instants
+),
+in_effect AS (
+  SELECT d.call_id, d.test_id,
+         CASE WHEN l.call_id IS NOT NULL THEN l.expected ELSE d.expected END AS expected
+  FROM deliveries d LEFT JOIN latest l ON d.call_id = l.call_id AND l.instant_rank = 1
+  WHERE d.delivery_rank = 1
+)
+SELECT test_id, count(*) AS calls,
+       CAST(count(*) FILTER (WHERE expected = 1) AS BIGINT) AS placeholder,
+       CAST(count(*) FILTER (WHERE expected IS NULL) AS BIGINT) AS missing,
+       count(*) FILTER (WHERE expected = 1) + count(*) FILTER (WHERE expected IS NULL) = count(*)
+         AND count(*) FILTER (WHERE expected = 1) >= 1 AS unfilled
+FROM in_effect
+WHERE test_id IS NOT NULL
+GROUP BY test_id
+"""
+
+
 def placeholder_expectations(spark: SparkSession, tables: str) -> DataFrame:
     """Per check: calls, calls expecting the placeholder 1, calls expecting nothing."""
     verdicts = call_verdicts(spark, tables).filter(F.col("test_id").isNotNull())

@@ -35,6 +35,45 @@ def _lineitem(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "lineitem")
 
 
+# The per-flag summary in plain SQL (DuckDB dialect), an independent check.
+LINEITEM_DISCOUNT_SUMMARY_SQL = """
+WITH measures AS (
+  SELECT l_returnflag, l_linenumber,
+         CASE WHEN isfinite(l_extendedprice) THEN TRY_CAST(l_extendedprice AS DECIMAL(38, 6)) END AS price,
+         CASE WHEN isfinite(l_discount) THEN TRY_CAST(l_discount AS DECIMAL(38, 6)) END AS discount,
+         CASE WHEN isfinite(l_quantity) THEN TRY_CAST(l_quantity AS DECIMAL(38, 6)) END AS quantity
+  FROM lineitem
+),
+bounded AS (
+  SELECT l_returnflag, l_linenumber,
+         CASE WHEN abs(price) < 1000000000000 THEN CAST(price AS DECIMAL(18, 6)) END AS price,
+         CASE WHEN abs(discount) < 1000000000000 THEN CAST(discount AS DECIMAL(19, 6)) END AS discount,
+         CASE WHEN abs(quantity) < 1000000000000 THEN CAST(quantity AS DECIMAL(18, 6)) END AS quantity
+  FROM measures
+)
+SELECT l_returnflag,
+       count(*) AS lines,
+       sum(price * discount) AS discount_total,
+       CAST(count(*) FILTER (WHERE discount = 0) AS BIGINT) AS zero_divisors,
+       CAST(count(*) FILTER (WHERE l_linenumber <> 0
+                               AND quantity = 6 * CAST(l_linenumber AS DECIMAL(19, 6))) AS BIGINT) AS matches
+FROM bounded
+GROUP BY l_returnflag
+"""
+
+# Ratio-6 notices in plain SQL (DuckDB dialect), an independent check.
+LINEITEM_RATIO_NOTICES_SQL = """
+SELECT l_orderkey, l_linenumber, CAST(6 AS DECIMAL(38, 20)) AS quotient,
+       'quotient equals 6' AS message
+FROM lineitem
+WHERE l_linenumber IS NOT NULL
+  AND l_linenumber <> 0
+  AND isfinite(l_quantity)
+  AND abs(l_quantity) < 1e12
+  AND CAST(l_quantity AS DECIMAL(18, 6)) = 6 * CAST(l_linenumber AS DECIMAL(18, 6))
+"""
+
+
 def discount_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per return flag: lines, exact discount total, zero-discount lines, ratio-6 lines.
 

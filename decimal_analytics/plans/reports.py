@@ -50,6 +50,20 @@ FROM kept
 """
 
 
+# Cleaned reports in plain SQL (DuckDB dialect), an independent check.
+SPOOL_CLEANUP_SQL = """
+WITH split AS (
+  SELECT report_id, run_id, file_name, body,
+         regexp_extract_all(body, '[^\\n]*\\n|[^\\n]+') AS parts
+  FROM spool_reports
+)
+SELECT report_id, run_id, file_name,
+       CASE WHEN body IS NULL THEN NULL
+            ELSE array_to_string(list_slice(parts, 1, greatest(len(parts) - 3, 0)), '') END AS body
+FROM split
+"""
+
+
 def documents_strip_trailers(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text without its last three lines."""
     docs = read_table(spark, tables, "documents")

@@ -24,8 +24,12 @@ CASES = [
     ("lineitem_discount_amounts", lineitem.discount_amounts, lineitem.LINEITEM_DISCOUNT_AMOUNTS_SQL),
     ("lineitem_discount_quarantine", lineitem.discount_quarantine, lineitem.LINEITEM_DISCOUNT_QUARANTINE_SQL),
     ("spool_trailer_audit", reports.spool_trailer_audit, reports.SPOOL_TRAILER_AUDIT_SQL),
+    ("spool_cleanup", reports.spool_cleanup, reports.SPOOL_CLEANUP_SQL),
+    ("lineitem_discount_summary", lineitem.discount_summary, lineitem.LINEITEM_DISCOUNT_SUMMARY_SQL),
+    ("lineitem_ratio_notices", lineitem.ratio_notices, lineitem.LINEITEM_RATIO_NOTICES_SQL),
+    ("placeholder_expectations", checks.placeholder_expectations, checks.PLACEHOLDER_EXPECTATIONS_SQL),
 ]
-TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports")
+TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports", "expected_updates")
 
 
 def _duckdb(base, sql):
