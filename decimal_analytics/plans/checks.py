@@ -29,11 +29,61 @@ from decimal_analytics.operators.verdicts import (
     summarize,
     verdict_counts,
 )
-from decimal_analytics.plans.verdicts import call_verdicts, with_hierarchy
+from decimal_analytics.plans.verdicts import CALL_VERDICTS_SQL, call_verdicts, with_hierarchy
 from decimal_analytics.functions.text import utc_day
 from decimal_analytics.sources import read_table
 
 
+# Verdict counts with subtotals in plain SQL (DuckDB dialect), an independent check.
+VERDICT_ROLLUP_SQL = CALL_VERDICTS_SQL + """
+SELECT t.suite_path, t.suite, t.context,
+       CAST(GROUPING(t.suite_path, t.suite, t.context) AS BIGINT) AS level_id,
+       count(*) AS checks,
+       CAST(count(*) FILTER (WHERE v.verdict = 'passed') AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE v.verdict = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE v.verdict = 'errored') AS BIGINT) AS errored
+FROM verdicts v LEFT JOIN check_tests t ON v.test_id = t.test_id
+GROUP BY ROLLUP (t.suite_path, t.suite, t.context)
+"""
+
+# Exact gaps of failed calls in plain SQL (DuckDB dialect), an independent check.
+FAILURE_GAP_HISTOGRAM_SQL = CALL_VERDICTS_SQL + """
+SELECT CAST(actual - expected AS DECIMAL(38, 0)) AS gap, count(*) AS calls
+FROM verdicts
+WHERE verdict = 'failed' AND actual IS NOT NULL AND expected IS NOT NULL
+GROUP BY 1
+"""
+
+# Flaky checks in plain SQL (DuckDB dialect), an independent check.
+FLAKY_TESTS_SQL = CALL_VERDICTS_SQL + """,
+counts AS (
+  SELECT test_id,
+         CAST(count(*) FILTER (WHERE verdict = 'passed') AS BIGINT) AS passed,
+         CAST(count(*) FILTER (WHERE verdict = 'failed') AS BIGINT) AS failed,
+         CAST(count(*) FILTER (WHERE verdict = 'errored') AS BIGINT) AS errored
+  FROM verdicts WHERE test_id IS NOT NULL GROUP BY test_id
+)
+SELECT c.test_id, t.test_name, c.passed, c.failed, c.errored
+FROM counts c LEFT JOIN check_tests t ON c.test_id = t.test_id
+WHERE c.passed > 0 AND c.failed > 0
+"""
+
+# The 20 checks with the most failed calls in plain SQL (DuckDB dialect).
+TOP_FAILING_TESTS_SQL = CALL_VERDICTS_SQL + """,
+counts AS (
+  SELECT test_id, CAST(count(*) FILTER (WHERE verdict = 'failed') AS BIGINT) AS failed
+  FROM verdicts WHERE test_id IS NOT NULL GROUP BY test_id
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY failed DESC, test_id ASC) AS INTEGER) AS rank, test_id, failed
+  FROM counts WHERE failed > 0
+)
+SELECT r.rank, r.test_id, t.test_name, r.failed
+FROM ranked r LEFT JOIN check_tests t ON r.test_id = t.test_id
+WHERE r.rank <= 20
+"""
+
+
 def verdict_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Verdict counts per suite path, suite and context, with subtotals and a grand total."""
     placed = with_hierarchy(spark, tables, call_verdicts(spark, tables))

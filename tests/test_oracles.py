@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from decimal_analytics.plans import calls, checks, lineitem, reports
+from decimal_analytics.plans import calls, checks, lineitem, reports, verdicts
 
 CASES = [
     ("lineitem_ratio_six", lineitem.ratio_six, lineitem.LINEITEM_RATIO_SIX_SQL),
@@ -28,6 +28,11 @@ CASES = [
     ("lineitem_discount_summary", lineitem.discount_summary, lineitem.LINEITEM_DISCOUNT_SUMMARY_SQL),
     ("lineitem_ratio_notices", lineitem.ratio_notices, lineitem.LINEITEM_RATIO_NOTICES_SQL),
     ("placeholder_expectations", checks.placeholder_expectations, checks.PLACEHOLDER_EXPECTATIONS_SQL),
+    ("check_run_verdicts", verdicts.run_checks, verdicts.CHECK_RUN_VERDICTS_SQL),
+    ("verdict_rollup", checks.verdict_rollup, checks.VERDICT_ROLLUP_SQL),
+    ("failure_gap_histogram", checks.failure_gap_histogram, checks.FAILURE_GAP_HISTOGRAM_SQL),
+    ("flaky_tests", checks.flaky_tests, checks.FLAKY_TESTS_SQL),
+    ("top_failing_tests", checks.top_failing_tests, checks.TOP_FAILING_TESTS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports", "expected_updates")
 
