@@ -84,6 +84,35 @@ WHERE r.rank <= 20
 """
 
 
+# Daily pass rates per suite in plain SQL (DuckDB dialect), an independent check.
+DAILY_SUITE_PASS_RATE_SQL = CALL_VERDICTS_SQL + """
+SELECT CAST(timezone('UTC', l.called_at) AS DATE) AS day, t.suite,
+       count(*) AS checks,
+       CAST(count(*) FILTER (WHERE v.verdict = 'passed') AS BIGINT) AS passed,
+       count(*) FILTER (WHERE v.verdict = 'passed') / count(*) AS pass_rate
+FROM verdicts v
+JOIN latest l ON v.call_id = l.call_id
+LEFT JOIN check_tests t ON v.test_id = t.test_id
+GROUP BY 1, 2
+"""
+
+# Regressions (bad run right after a good one) in plain SQL (DuckDB dialect).
+VERDICT_REGRESSIONS_SQL = CALL_VERDICTS_SQL + """,
+outcomes AS (
+  SELECT test_id, run_id, bool_or(verdict IN ('failed', 'errored')) AS bad
+  FROM verdicts WHERE test_id IS NOT NULL GROUP BY test_id, run_id
+),
+ordered AS (
+  SELECT o.test_id, o.run_id, o.bad,
+         lag(o.run_id) OVER w AS previous_run_id,
+         lag(o.bad) OVER w AS previous_bad
+  FROM outcomes o JOIN check_runs r ON o.run_id = r.run_id
+  WINDOW w AS (PARTITION BY o.test_id ORDER BY r.started_at, o.run_id)
+)
+SELECT test_id, run_id, previous_run_id FROM ordered WHERE bad AND NOT previous_bad
+"""
+
+
 def verdict_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Verdict counts per suite path, suite and context, with subtotals and a grand total."""
     placed = with_hierarchy(spark, tables, call_verdicts(spark, tables))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.functions import count_occurrences, line_count, strip_trailer, trailer
+from decimal_analytics.operators.verdicts import ERRORED, FAILED
+from decimal_analytics.plans.verdicts import CALL_VERDICTS_SQL, call_verdicts
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table
 from decimal_analytics.sources.spool_files import read_report_folder
@@ -142,6 +144,45 @@ def spool_folder_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Spooled reports against verdicts per run in plain SQL (DuckDB dialect), an independent check.
+RUN_REPORT_RECONCILIATION_SQL = CALL_VERDICTS_SQL + """,
+split AS (
+  SELECT report_id, run_id, regexp_extract_all(body, '[^\\n]*\\n|[^\\n]+') AS parts
+  FROM spool_reports WHERE body IS NOT NULL
+),
+kept AS (
+  SELECT run_id, array_to_string(list_slice(parts, 1, greatest(len(parts) - 3, 0)), '') AS body
+  FROM split
+),
+reported AS (
+  SELECT run_id, count(*) AS reports,
+         sum((length(body) - length(replace(body, '<testcase ', ''))) // 10) AS testcases,
+         sum((length(body) - length(replace(body, '<failure>', ''))) // 9) AS failures,
+         sum((length(body) - length(replace(body, '<error>', ''))) // 7) AS errors
+  FROM kept GROUP BY run_id
+),
+recorded AS (
+  SELECT run_id, count(*) AS calls,
+         count(*) FILTER (WHERE verdict = 'failed') AS failed,
+         count(*) FILTER (WHERE verdict = 'errored') AS errored
+  FROM verdicts GROUP BY run_id
+),
+joined AS (
+  SELECT coalesce(p.run_id, c.run_id) AS run_id,
+         CAST(coalesce(p.reports, 0) AS BIGINT) AS reports,
+         CAST(coalesce(p.testcases, 0) AS BIGINT) AS reported_testcases,
+         CAST(coalesce(p.failures, 0) AS BIGINT) AS reported_failures,
+         CAST(coalesce(p.errors, 0) AS BIGINT) AS reported_errors,
+         CAST(coalesce(c.calls, 0) AS BIGINT) AS calls,
+         CAST(coalesce(c.failed, 0) AS BIGINT) AS failed,
+         CAST(coalesce(c.errored, 0) AS BIGINT) AS errored
+  FROM reported p FULL JOIN recorded c ON p.run_id = c.run_id
+)
+SELECT *, reported_testcases = calls AND reported_failures = failed AND reported_errors = errored AS consistent
+FROM joined
+"""
+
+
 def run_report_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: what its spooled reports say against what its verdict table says.
 
@@ -153,9 +194,6 @@ def run_report_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     third of all calls is pre-counted on every task; the join then meets one
     row per run from each side.
     """
-    from decimal_analytics.operators.verdicts import ERRORED, FAILED
-    from decimal_analytics.plans.verdicts import call_verdicts
-
     reported = report_testcase_counts(spark, tables).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.sum("testcases").alias("reported_testcases"),

@@ -33,8 +33,11 @@ CASES = [
     ("failure_gap_histogram", checks.failure_gap_histogram, checks.FAILURE_GAP_HISTOGRAM_SQL),
     ("flaky_tests", checks.flaky_tests, checks.FLAKY_TESTS_SQL),
     ("top_failing_tests", checks.top_failing_tests, checks.TOP_FAILING_TESTS_SQL),
+    ("daily_suite_pass_rate", checks.daily_suite_pass_rate, checks.DAILY_SUITE_PASS_RATE_SQL),
+    ("verdict_regressions", checks.verdict_regressions, checks.VERDICT_REGRESSIONS_SQL),
+    ("run_report_reconciliation", reports.run_report_reconciliation, reports.RUN_REPORT_RECONCILIATION_SQL),
 ]
-TABLES = ("lineitem", "check_calls", "check_tests", "documents", "spool_reports", "expected_updates")
+TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates")
 
 
 def _duckdb(base, sql):
