@@ -33,6 +33,7 @@ from decimal_analytics.functions import (
     trim_space,
 )
 from decimal_analytics.functions.operands import NUMERIC_TEXT, operand_from_wide
+from decimal_analytics.plans.call_sql import CALL_OPERANDS_SQL, CALL_VERDICTS_SQL
 from decimal_analytics.operators.aggregates import exact_sum
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
@@ -187,6 +188,19 @@ def multi_target_notices(
     return hits.select("call_id", "target", F.concat(F.lit("quotient equals "), plain).alias("message"))
 
 
+# Whole-number results and ties in plain SQL (DuckDB dialect), an independent
+# check built on the integer-arithmetic quotients of the verdict statement.
+INTEGER_RESULTS_SQL = CALL_VERDICTS_SQL + """
+SELECT s.call_id, s.operation AS op, r.actual AS whole,
+       CASE WHEN s.operation = 'multiply' THEN abs(s.a * s.b) % 1 = 0.5
+            ELSE q.q20 % s.e20 = s.e20 // 2 END AS tie
+FROM scaled s
+JOIN results r ON s.call_id = r.call_id
+LEFT JOIN quotients q ON s.call_id = q.call_id
+WHERE s.status = 'ok'
+"""
+
+
 def integer_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result and tie flag of every computable call."""
     ok = F.coalesce(F.col("status") == OK, F.lit(False))
@@ -387,48 +401,6 @@ def operand_format(text: Column) -> Column:
     )
 
 
-# Delivered calls with parsed operands in plain SQL (DuckDB dialect), the
-# common first step of the independent checks below.  DuckDB casts numeric
-# text (exponent form included) to a decimal rounding half away from zero.
-CALL_OPERANDS_SQL = r"""
-WITH texts AS (
-  SELECT *,
-         lower(trim(op, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS operation,
-         trim(a_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS a_text,
-         trim(b_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS b_text
-  FROM check_calls
-),
-wide AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(a_text AS DECIMAL(38, 6)) END AS a_wide,
-         CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(b_text AS DECIMAL(38, 6)) END AS b_wide
-  FROM texts
-),
-operands AS (
-  SELECT *,
-         CASE WHEN abs(a_wide) < 1000000000000 THEN CAST(a_wide AS DECIMAL(18, 6)) END AS a,
-         CASE WHEN abs(b_wide) < 1000000000000 THEN CAST(b_wide AS DECIMAL(19, 6)) END AS b
-  FROM wide
-),
-statuses AS (
-  SELECT *,
-         CASE WHEN operation IS NULL OR operation NOT IN ('multiply', 'divide') THEN 'bad_operation'
-              WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
-              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
-              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
-              ELSE 'ok' END AS status
-  FROM operands
-),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY attempt DESC) AS delivery_rank
-    FROM statuses
-  ) WHERE delivery_rank = 1
-)
-"""
-
 # Products of every multiplication row in plain SQL (DuckDB dialect), an independent check.
 MULTIPLY_CALLS_SQL = CALL_OPERANDS_SQL + """
 SELECT call_id, status, CASE WHEN status = 'ok' THEN a * b END AS product

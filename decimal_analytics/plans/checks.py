@@ -29,7 +29,8 @@ from decimal_analytics.operators.verdicts import (
     summarize,
     verdict_counts,
 )
-from decimal_analytics.plans.verdicts import CALL_VERDICTS_SQL, call_verdicts, with_hierarchy
+from decimal_analytics.plans.call_sql import CALL_VERDICTS_SQL
+from decimal_analytics.plans.verdicts import call_verdicts, with_hierarchy
 from decimal_analytics.functions.text import utc_day
 from decimal_analytics.sources import read_table
 
@@ -262,6 +263,45 @@ def placeholder_expectations(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Rounding-rule mismatches in plain SQL (DuckDB dialect), an independent check.
+# A quotient's rules work on its integer parts: whole part w and remainder r
+# of |q| * 10^20, with the sign applied last.
+ROUNDING_RULE_MISMATCHES_SQL = CALL_VERDICTS_SQL + """,
+parts AS (
+  SELECT s.call_id, s.operation, s.a * s.b AS product,
+         sign(s.a_units) * sign(s.b_units) AS sgn,
+         q.q20 // s.e20 AS w, q.q20 % s.e20 AS r, s.e20
+  FROM scaled s LEFT JOIN quotients q ON s.call_id = q.call_id
+  WHERE s.status = 'ok'
+),
+rules AS (
+  SELECT call_id,
+         CASE WHEN operation = 'multiply' THEN CAST(round_even(product, 0) AS DECIMAL(38, 0))
+              ELSE CAST(sgn * (w + CASE WHEN 2 * r > e20 OR (2 * r = e20 AND w % 2 = 1) THEN 1 ELSE 0 END)
+                        AS DECIMAL(38, 0)) END AS half_even,
+         CASE WHEN operation = 'multiply' THEN CAST(trunc(product) AS DECIMAL(38, 0))
+              ELSE CAST(sgn * w AS DECIMAL(38, 0)) END AS toward_zero,
+         CASE WHEN operation = 'multiply' THEN CAST(floor(product) AS DECIMAL(38, 0))
+              WHEN sgn >= 0 THEN CAST(w AS DECIMAL(38, 0))
+              ELSE CAST(-(w + CASE WHEN r > 0 THEN 1 ELSE 0 END) AS DECIMAL(38, 0)) END AS floor_rule,
+         CASE WHEN operation = 'multiply' THEN CAST(ceil(product) AS DECIMAL(38, 0))
+              WHEN sgn >= 0 THEN CAST(w + CASE WHEN r > 0 THEN 1 ELSE 0 END AS DECIMAL(38, 0))
+              ELSE CAST(-w AS DECIMAL(38, 0)) END AS ceiling_rule
+  FROM parts
+),
+matched AS (
+  SELECT v.call_id, v.test_id,
+         CASE WHEN u.half_even = v.expected THEN 'half_even'
+              WHEN u.toward_zero = v.expected THEN 'toward_zero'
+              WHEN u.floor_rule = v.expected THEN 'floor'
+              WHEN u.ceiling_rule = v.expected THEN 'ceiling' END AS rule
+  FROM verdicts v JOIN rules u ON v.call_id = u.call_id
+  WHERE v.verdict = 'failed' AND v.expected IS NOT NULL
+)
+SELECT call_id, test_id, rule FROM matched WHERE rule IS NOT NULL
+"""
+
+
 def rounding_rule_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     """Failed calls whose expectation equals the result under another rounding rule.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from decimal_analytics.functions import count_occurrences, line_count, strip_trailer, trailer
 from decimal_analytics.operators.verdicts import ERRORED, FAILED
-from decimal_analytics.plans.verdicts import CALL_VERDICTS_SQL, call_verdicts
+from decimal_analytics.plans.call_sql import CALL_VERDICTS_SQL
+from decimal_analytics.plans.verdicts import call_verdicts
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table
 from decimal_analytics.sources.spool_files import read_report_folder

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from decimal_analytics.functions import ERROR_STATUSES
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
 from decimal_analytics.operators.calls import one_row_per_call, whole_result, with_call_status
-from decimal_analytics.plans.calls import CALL_OPERANDS_SQL
+from decimal_analytics.plans.call_sql import CALL_VERDICTS_SQL
 from decimal_analytics.operators.expectations import with_expected_in_effect
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.verdicts import reconcile, summarize
@@ -39,59 +39,6 @@ VERDICT_COLUMNS = (
 )
 
 
-# Verdicts of every distinct call in plain SQL (DuckDB dialect), an independent
-# check.  A quotient is rounded at 20 places and then to a whole number with
-# integer arithmetic on the operands scaled by 10^6, so no double takes part.
-CALL_VERDICTS_SQL = CALL_OPERANDS_SQL + """,
-scaled AS (
-  SELECT *,
-         CAST(CAST(a AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS a_units,
-         CAST(CAST(b AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS b_units,
-         CAST('100000000000000000000' AS HUGEINT) AS e20
-  FROM latest
-),
-quotients AS (
-  SELECT *,
-         (abs(a_units) * e20) // abs(b_units)
-           + CASE WHEN 2 * ((abs(a_units) * e20) % abs(b_units)) >= abs(b_units) THEN 1 ELSE 0 END AS q20
-  FROM scaled WHERE status = 'ok' AND operation = 'divide'
-),
-results AS (
-  SELECT s.call_id,
-         CASE WHEN s.status <> 'ok' THEN NULL
-              WHEN s.operation = 'multiply' THEN CAST(round(s.a * s.b, 0) AS DECIMAL(38, 0))
-              ELSE CAST(sign(s.a_units) * sign(s.b_units)
-                        * (q.q20 // s.e20 + CASE WHEN 2 * (q.q20 % s.e20) >= s.e20 THEN 1 ELSE 0 END)
-                        AS DECIMAL(38, 0)) END AS actual
-  FROM scaled s LEFT JOIN quotients q ON s.call_id = q.call_id
-),
-instants AS (
-  SELECT call_id, updated_at, max(expected) AS expected
-  FROM expected_updates GROUP BY call_id, updated_at
-),
-corrections AS (
-  SELECT call_id, expected FROM (
-    SELECT call_id, expected,
-           row_number() OVER (PARTITION BY call_id ORDER BY updated_at DESC) AS instant_rank
-    FROM instants
-  ) WHERE instant_rank = 1
-),
-judged AS (
-  SELECT l.call_id, l.run_id, l.test_id, l.status, r.actual,
-         CASE WHEN c.call_id IS NOT NULL THEN c.expected ELSE l.expected END AS expected
-  FROM latest l
-  JOIN results r ON l.call_id = r.call_id
-  LEFT JOIN corrections c ON l.call_id = c.call_id
-),
-verdicts AS (
-  SELECT call_id, run_id, test_id, status, actual, expected,
-         CASE WHEN status IN ('bad_operation', 'bad_operand', 'zero_divisor') THEN 'errored'
-              WHEN actual IS NOT DISTINCT FROM expected THEN 'passed'
-              ELSE 'failed' END AS verdict
-  FROM judged
-)
-"""
-
 # The verdict table in plain SQL (DuckDB dialect).
 CHECK_RUN_VERDICTS_SQL = CALL_VERDICTS_SQL + """
 SELECT call_id, run_id, test_id, status, actual, expected, verdict,

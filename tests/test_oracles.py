@@ -36,6 +36,8 @@ CASES = [
     ("daily_suite_pass_rate", checks.daily_suite_pass_rate, checks.DAILY_SUITE_PASS_RATE_SQL),
     ("verdict_regressions", checks.verdict_regressions, checks.VERDICT_REGRESSIONS_SQL),
     ("run_report_reconciliation", reports.run_report_reconciliation, reports.RUN_REPORT_RECONCILIATION_SQL),
+    ("integer_results", calls.integer_results, calls.INTEGER_RESULTS_SQL),
+    ("rounding_rule_mismatches", checks.rounding_rule_mismatches, checks.ROUNDING_RULE_MISMATCHES_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates")
 
