@@ -150,6 +150,21 @@ def divide_and_notify_outputs(spark: SparkSession, tables: str) -> tuple[DataFra
     return quotients, notices
 
 
+# Notices of distinct division calls whose quotient is exactly 6, and the
+# status of every row as ingestion judges it, in plain SQL (DuckDB dialect).
+DIVIDE_AND_NOTIFY_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, run_id, CAST(6 AS DECIMAL(38, 20)) AS quotient, 'quotient equals 6' AS message
+FROM latest WHERE operation = 'divide' AND status = 'ok' AND a = 6 * b
+"""
+
+CALL_QUARANTINE_SQL = CALL_OPERANDS_SQL + """
+SELECT call_id, status,
+       CASE WHEN status IN ('bad_operation', 'bad_operand', 'zero_divisor') THEN 'quarantine'
+            ELSE 'accepted' END AS sink
+FROM statuses
+"""
+
+
 def divide_and_notify(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write the quotient table, append notices to the notice table; return the notices."""
     from decimal_analytics.session import fresh_dir

@@ -273,6 +273,20 @@ def stream_run_progress(
     )
 
 
+# Event notices in plain SQL (DuckDB dialect), an independent check: the
+# floored value is exactly 6 times user_id % 5 (remainder with the sign of
+# user_id), for usable values and non-zero divisors.
+EVENTS_STREAM_NOTICES_SQL = """
+SELECT event_id, user_id, CAST(6 AS DECIMAL(38, 20)) AS quotient, 'quotient equals 6' AS message
+FROM events
+WHERE user_id IS NOT NULL
+  AND isfinite(value)
+  AND abs(floor(value)) < 1000000000000
+  AND user_id % 5 <> 0
+  AND floor(value) = 6 * (user_id % 5)
+"""
+
+
 def events_stream_notices(
     spark: SparkSession, tables: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:

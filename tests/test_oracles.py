@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from decimal_analytics.plans import calls, checks, lineitem, reports, verdicts
+from decimal_analytics.streaming import jobs as streams
 
 CASES = [
     ("lineitem_ratio_six", lineitem.ratio_six, lineitem.LINEITEM_RATIO_SIX_SQL),
@@ -38,8 +39,13 @@ CASES = [
     ("run_report_reconciliation", reports.run_report_reconciliation, reports.RUN_REPORT_RECONCILIATION_SQL),
     ("integer_results", calls.integer_results, calls.INTEGER_RESULTS_SQL),
     ("rounding_rule_mismatches", checks.rounding_rule_mismatches, checks.ROUNDING_RULE_MISMATCHES_SQL),
+    ("divide_and_notify", calls.divide_and_notify, calls.DIVIDE_AND_NOTIFY_SQL),
+    ("stream_multiply_calls", streams.stream_multiply_calls, calls.MULTIPLY_CALLS_SQL),
+    ("stream_quarantine", streams.stream_quarantine, calls.CALL_QUARANTINE_SQL),
+    ("stream_verdict_upsert", streams.stream_verdict_upsert, verdicts.CHECK_RUN_VERDICTS_SQL),
+    ("events_stream_notices", streams.events_stream_notices, streams.EVENTS_STREAM_NOTICES_SQL),
 ]
-TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates")
+TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
 
 def _duckdb(base, sql):
