@@ -236,6 +236,84 @@ def sql_functions(spark: SparkSession, tables: str) -> DataFrame:
     return spark.sql(SQL_FUNCTIONS_QUERY)
 
 
+# Quantity per line number (and per earlier line number) rounded at 20 places
+# with integer arithmetic on values scaled by 10^6, in plain SQL (DuckDB
+# dialect): the shared first step of the independent checks below.
+LINE_RATIOS_SQL = """
+WITH measures AS (
+  SELECT l_orderkey, l_linenumber, l_returnflag, l_linestatus,
+         CASE WHEN isfinite(l_quantity) THEN TRY_CAST(l_quantity AS DECIMAL(38, 6)) END AS quantity
+  FROM lineitem
+),
+scaled AS (
+  SELECT *,
+         CASE WHEN abs(quantity) < 1000000000000 THEN CAST(quantity * 1000000 AS HUGEINT) END AS a_units,
+         CAST(l_linenumber AS HUGEINT) * 1000000 AS line_units,
+         (CAST(l_linenumber AS HUGEINT) - 1) * 1000000 AS earlier_units,
+         CAST('100000000000000000000' AS HUGEINT) AS e20
+  FROM measures
+),
+quotients AS (
+  SELECT *,
+         CASE WHEN line_units <> 0 THEN
+           (abs(a_units) * e20) // abs(line_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(line_units)) >= abs(line_units) THEN 1 ELSE 0 END
+         END AS q20,
+         sign(a_units) * sign(line_units) AS q_sign,
+         CASE WHEN earlier_units <> 0 THEN
+           (abs(a_units) * e20) // abs(earlier_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(earlier_units)) >= abs(earlier_units) THEN 1 ELSE 0 END
+         END AS r20,
+         sign(a_units) * sign(earlier_units) AS r_sign
+  FROM scaled
+),
+reconciled AS (
+  SELECT l_orderkey, l_linenumber, l_returnflag, l_linestatus, earlier_units,
+         CAST(r_sign * (r20 // e20 + CASE WHEN 2 * (r20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0)) AS actual,
+         CAST(CASE WHEN r_sign >= 0 THEN r20 // e20
+                   ELSE -(r20 // e20 + CASE WHEN r20 % e20 > 0 THEN 1 ELSE 0 END) END AS DECIMAL(38, 0)) AS expected
+  FROM quotients
+),
+verdicts AS (
+  SELECT *,
+         CASE WHEN earlier_units = 0 THEN 'errored'
+              WHEN actual IS NOT DISTINCT FROM expected THEN 'passed'
+              ELSE 'failed' END AS verdict
+  FROM reconciled
+)
+"""
+
+# Whole quantity per line number and ties, in plain SQL (DuckDB dialect).
+LINEITEM_RATIO_INTEGERS_SQL = LINE_RATIOS_SQL + """
+SELECT l_orderkey, l_linenumber,
+       CAST(q_sign * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0)) AS whole,
+       CASE WHEN q20 IS NOT NULL THEN q20 % e20 = e20 // 2 END AS tie
+FROM quotients
+"""
+
+# The rounding reconciliation in plain SQL (DuckDB dialect).
+LINEITEM_ROUNDING_RECONCILE_SQL = LINE_RATIOS_SQL + """
+SELECT l_orderkey, l_linenumber, l_returnflag, l_linestatus, actual, expected, verdict,
+       CASE WHEN verdict = 'errored' THEN 'zero_divisor'
+            WHEN verdict = 'failed'
+              THEN coalesce(CAST(actual AS VARCHAR), 'NULL') || ' <> ' || coalesce(CAST(expected AS VARCHAR), 'NULL')
+       END AS detail
+FROM verdicts
+"""
+
+# Its verdict counts with subtotals in plain SQL (DuckDB dialect).
+LINEITEM_ROUNDING_ROLLUP_SQL = LINE_RATIOS_SQL + """
+SELECT l_returnflag, l_linestatus,
+       CAST(GROUPING(l_returnflag, l_linestatus) AS BIGINT) AS level_id,
+       count(*) AS checks,
+       CAST(count(*) FILTER (WHERE verdict = 'passed') AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE verdict = 'failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE verdict = 'errored') AS BIGINT) AS errored
+FROM verdicts
+GROUP BY ROLLUP (l_returnflag, l_linestatus)
+"""
+
+
 def rounding_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Rounded against floored quantity per earlier line number, with verdicts."""
     lines = _lineitem(spark, tables).withColumn("_divisor", F.col("l_linenumber") - 1)

@@ -44,6 +44,9 @@ CASES = [
     ("stream_quarantine", streams.stream_quarantine, calls.CALL_QUARANTINE_SQL),
     ("stream_verdict_upsert", streams.stream_verdict_upsert, verdicts.CHECK_RUN_VERDICTS_SQL),
     ("events_stream_notices", streams.events_stream_notices, streams.EVENTS_STREAM_NOTICES_SQL),
+    ("lineitem_ratio_integers", lineitem.ratio_integers, lineitem.LINEITEM_RATIO_INTEGERS_SQL),
+    ("lineitem_rounding_reconcile", lineitem.rounding_reconcile, lineitem.LINEITEM_ROUNDING_RECONCILE_SQL),
+    ("lineitem_rounding_rollup", lineitem.rounding_rollup, lineitem.LINEITEM_ROUNDING_ROLLUP_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
