@@ -61,6 +61,33 @@ def multiply_calls(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("call_id", "status", product_column().alias("product"))
 
 
+# Quotients of every division row in plain SQL (DuckDB dialect), an independent
+# check: rounded at 20 places with integer arithmetic on operands scaled by
+# 10^6, then written out as a decimal(38, 20).
+DIVIDE_CALLS_SQL = CALL_OPERANDS_SQL + """,
+scaled AS (
+  SELECT *,
+         CAST(CAST(a AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS a_units,
+         CAST(CAST(b AS DECIMAL(38, 6)) * 1000000 AS HUGEINT) AS b_units,
+         CAST('100000000000000000000' AS HUGEINT) AS e20
+  FROM statuses WHERE operation = 'divide'
+),
+quotients AS (
+  SELECT *,
+         CASE WHEN status = 'ok' THEN
+           (abs(a_units) * e20) // abs(b_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(b_units)) >= abs(b_units) THEN 1 ELSE 0 END
+         END AS q20
+  FROM scaled
+)
+SELECT call_id, status,
+       CAST(CASE WHEN sign(a_units) * sign(b_units) < 0 AND q20 > 0 THEN '-' ELSE '' END
+            || CAST(q20 // e20 AS VARCHAR) || '.' || lpad(CAST(q20 % e20 AS VARCHAR), 20, '0')
+            AS DECIMAL(38, 20)) AS quotient
+FROM quotients
+"""
+
+
 def divide_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Quotient at 20 places of every division row; bad rows give null with a status."""
     rows = with_call_status(_calls(spark, tables).filter(is_operation(DIVIDE)))

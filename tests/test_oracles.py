@@ -47,6 +47,7 @@ CASES = [
     ("lineitem_ratio_integers", lineitem.ratio_integers, lineitem.LINEITEM_RATIO_INTEGERS_SQL),
     ("lineitem_rounding_reconcile", lineitem.rounding_reconcile, lineitem.LINEITEM_ROUNDING_RECONCILE_SQL),
     ("lineitem_rounding_rollup", lineitem.rounding_rollup, lineitem.LINEITEM_ROUNDING_ROLLUP_SQL),
+    ("divide_calls", calls.divide_calls, calls.DIVIDE_CALLS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
