@@ -120,6 +120,39 @@ def discount_amounts(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("l_orderkey", "l_linenumber", "amount")
 
 
+# Unit prices in plain SQL (DuckDB dialect), an independent check: the
+# quotient is rounded at 20 places with integer arithmetic on the measures
+# scaled by 10^6, then written out as a decimal(38, 20).
+LINEITEM_UNIT_PRICES_SQL = """
+WITH measures AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN isfinite(l_extendedprice) THEN TRY_CAST(l_extendedprice AS DECIMAL(38, 6)) END AS price,
+         CASE WHEN isfinite(l_quantity) THEN TRY_CAST(l_quantity AS DECIMAL(38, 6)) END AS quantity
+  FROM lineitem
+),
+scaled AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN abs(price) < 1000000000000 THEN CAST(price * 1000000 AS HUGEINT) END AS a_units,
+         CASE WHEN abs(quantity) < 1000000000000 THEN CAST(quantity * 1000000 AS HUGEINT) END AS b_units,
+         CAST('100000000000000000000' AS HUGEINT) AS e20
+  FROM measures
+),
+quotients AS (
+  SELECT *,
+         CASE WHEN b_units <> 0 THEN
+           (abs(a_units) * e20) // abs(b_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(b_units)) >= abs(b_units) THEN 1 ELSE 0 END
+         END AS q20
+  FROM scaled
+)
+SELECT l_orderkey, l_linenumber,
+       CAST(CASE WHEN sign(a_units) * sign(b_units) < 0 AND q20 > 0 THEN '-' ELSE '' END
+            || CAST(q20 // e20 AS VARCHAR) || '.' || lpad(CAST(q20 % e20 AS VARCHAR), 20, '0')
+            AS DECIMAL(38, 20)) AS unit_price
+FROM quotients
+"""
+
+
 def unit_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Extended price divided by quantity, rounded half away from zero at 20 places."""
     rows = with_result(

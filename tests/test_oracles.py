@@ -48,6 +48,7 @@ CASES = [
     ("lineitem_rounding_reconcile", lineitem.rounding_reconcile, lineitem.LINEITEM_ROUNDING_RECONCILE_SQL),
     ("lineitem_rounding_rollup", lineitem.rounding_rollup, lineitem.LINEITEM_ROUNDING_ROLLUP_SQL),
     ("divide_calls", calls.divide_calls, calls.DIVIDE_CALLS_SQL),
+    ("lineitem_unit_prices", lineitem.unit_prices, lineitem.LINEITEM_UNIT_PRICES_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
