@@ -262,6 +262,41 @@ FROM (
 """
 
 
+# Both published functions over every line item in plain SQL (DuckDB dialect),
+# an independent check; the quotient as in the unit-price statement.
+LINEITEM_SQL_FUNCTIONS_SQL = """
+WITH measures AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN isfinite(l_extendedprice) THEN TRY_CAST(l_extendedprice AS DECIMAL(38, 6)) END AS price,
+         CASE WHEN isfinite(l_discount) THEN TRY_CAST(l_discount AS DECIMAL(38, 6)) END AS discount,
+         CASE WHEN isfinite(l_quantity) THEN TRY_CAST(l_quantity AS DECIMAL(38, 6)) END AS quantity
+  FROM lineitem
+),
+scaled AS (
+  SELECT l_orderkey, l_linenumber,
+         CASE WHEN abs(price) < 1000000000000 AND abs(discount) < 1000000000000
+              THEN CAST(price AS DECIMAL(18, 6)) * CAST(discount AS DECIMAL(19, 6)) END AS amount,
+         CASE WHEN abs(price) < 1000000000000 THEN CAST(price * 1000000 AS HUGEINT) END AS a_units,
+         CASE WHEN abs(quantity) < 1000000000000 THEN CAST(quantity * 1000000 AS HUGEINT) END AS b_units,
+         CAST('100000000000000000000' AS HUGEINT) AS e20
+  FROM measures
+),
+quotients AS (
+  SELECT *,
+         CASE WHEN b_units <> 0 THEN
+           (abs(a_units) * e20) // abs(b_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(b_units)) >= abs(b_units) THEN 1 ELSE 0 END
+         END AS q20
+  FROM scaled
+)
+SELECT l_orderkey, l_linenumber, amount,
+       CAST(CASE WHEN sign(a_units) * sign(b_units) < 0 AND q20 > 0 THEN '-' ELSE '' END
+            || CAST(q20 // e20 AS VARCHAR) || '.' || lpad(CAST(q20 % e20 AS VARCHAR), 20, '0')
+            AS DECIMAL(38, 20)) AS unit_price
+FROM quotients
+"""
+
+
 def sql_functions(spark: SparkSession, tables: str) -> DataFrame:
     """Publish ``dec_multiply`` / ``dec_divide`` and call them from SQL over lineitem."""
     register_sql(spark)

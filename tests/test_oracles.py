@@ -49,6 +49,7 @@ CASES = [
     ("lineitem_rounding_rollup", lineitem.rounding_rollup, lineitem.LINEITEM_ROUNDING_ROLLUP_SQL),
     ("divide_calls", calls.divide_calls, calls.DIVIDE_CALLS_SQL),
     ("lineitem_unit_prices", lineitem.unit_prices, lineitem.LINEITEM_UNIT_PRICES_SQL),
+    ("lineitem_sql_functions", lineitem.sql_functions, lineitem.LINEITEM_SQL_FUNCTIONS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
