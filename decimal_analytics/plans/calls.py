@@ -626,6 +626,54 @@ FROM checked
 """
 
 
+# The routines' results over every call in plain SQL (DuckDB dialect), an
+# independent check: plain-decimal operands below 10^12, quotients rounded at
+# 20 places with integer arithmetic.
+SQL_ROUTINES_DEPLOY_SQL = """
+WITH texts AS (
+  SELECT call_id,
+         trim(a_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS a_text,
+         trim(b_raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS b_text
+  FROM check_calls
+),
+parsed AS (
+  SELECT call_id,
+         CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(a_text AS DECIMAL(38, 6)) END AS a,
+         CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN TRY_CAST(b_text AS DECIMAL(38, 6)) END AS b
+  FROM texts
+),
+usable AS (
+  SELECT call_id,
+         CASE WHEN abs(a) < 1000000000000 AND abs(b) < 1000000000000 THEN a END AS a,
+         CASE WHEN abs(a) < 1000000000000 AND abs(b) < 1000000000000 THEN b END AS b
+  FROM parsed
+),
+scaled AS (
+  SELECT call_id, a, b,
+         CAST(a * 1000000 AS HUGEINT) AS a_units,
+         CAST(b * 1000000 AS HUGEINT) AS b_units,
+         CAST('100000000000000000000' AS HUGEINT) AS e20
+  FROM usable
+),
+quotients AS (
+  SELECT *,
+         CASE WHEN b_units <> 0 THEN
+           (abs(a_units) * e20) // abs(b_units)
+             + CASE WHEN 2 * ((abs(a_units) * e20) % abs(b_units)) >= abs(b_units) THEN 1 ELSE 0 END
+         END AS q20
+  FROM scaled
+)
+SELECT call_id,
+       CAST(a AS DECIMAL(18, 6)) * CAST(b AS DECIMAL(19, 6)) AS product,
+       CAST(CASE WHEN sign(a_units) * sign(b_units) < 0 AND q20 > 0 THEN '-' ELSE '' END
+            || CAST(q20 // e20 AS VARCHAR) || '.' || lpad(CAST(q20 % e20 AS VARCHAR), 20, '0')
+            AS DECIMAL(38, 20)) AS quotient
+FROM quotients
+"""
+
+
 def sql_routines_deploy(spark: SparkSession, tables: str) -> DataFrame:
     """Publish (or republish) dec_multiply and dec_divide and call them over every call."""
     from decimal_analytics.functions.sql import register_sql

@@ -50,6 +50,7 @@ CASES = [
     ("divide_calls", calls.divide_calls, calls.DIVIDE_CALLS_SQL),
     ("lineitem_unit_prices", lineitem.unit_prices, lineitem.LINEITEM_UNIT_PRICES_SQL),
     ("lineitem_sql_functions", lineitem.sql_functions, lineitem.LINEITEM_SQL_FUNCTIONS_SQL),
+    ("sql_routines_deploy", calls.sql_routines_deploy, calls.SQL_ROUTINES_DEPLOY_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
