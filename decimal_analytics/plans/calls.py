@@ -552,6 +552,17 @@ def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# The checks the job reports, with their exact shares, in plain SQL (DuckDB dialect).
+HEAVY_TESTS_APPROX_SQL = """
+WITH total AS (SELECT greatest(count(*), 1) AS n FROM check_calls)
+SELECT c.test_id, count(*) / max(total.n) AS share
+FROM check_calls c CROSS JOIN total
+WHERE c.test_id IS NOT NULL
+GROUP BY c.test_id
+HAVING count(*) / max(total.n) >= 0.0075
+"""
+
+
 def heavy_tests_approx(spark: SparkSession, tables: str, threshold: float = 0.0075) -> DataFrame:
     """Checks whose share of all delivered rows is about ``threshold`` or more.
 

@@ -51,6 +51,7 @@ CASES = [
     ("lineitem_unit_prices", lineitem.unit_prices, lineitem.LINEITEM_UNIT_PRICES_SQL),
     ("lineitem_sql_functions", lineitem.sql_functions, lineitem.LINEITEM_SQL_FUNCTIONS_SQL),
     ("sql_routines_deploy", calls.sql_routines_deploy, calls.SQL_ROUTINES_DEPLOY_SQL),
+    ("heavy_tests_approx", calls.heavy_tests_approx, calls.HEAVY_TESTS_APPROX_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
