@@ -381,6 +381,79 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Calls whose whole-number result changes between 2 and 6 operand places, in
+# plain SQL (DuckDB dialect), an independent check with integer-arithmetic
+# quotients at each scale.
+SCALE_SENSITIVE_CALLS_SQL = CALL_OPERANDS_SQL + """,
+whole_2 AS (
+  SELECT call_id, operation,
+         CASE WHEN abs(a_wide) < 10000000000000000 AND abs(b_wide) < 10000000000000000 THEN CAST(a_wide AS DECIMAL(18, 2)) END AS a,
+         CASE WHEN abs(a_wide) < 10000000000000000 AND abs(b_wide) < 10000000000000000 THEN CAST(b_wide AS DECIMAL(18, 2)) END AS b
+  FROM (SELECT call_id, operation,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 2)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 2)) END AS b_wide
+        FROM latest)
+),
+result_2 AS (
+  SELECT call_id,
+         CASE WHEN a IS NULL OR b IS NULL THEN NULL
+              WHEN operation = 'multiply'
+                THEN CAST(round(CAST(a AS DECIMAL(38, 2)) * CAST(b AS DECIMAL(38, 2)), 0) AS DECIMAL(38, 0))
+              WHEN b = 0 THEN NULL
+              ELSE CAST(sign(a) * sign(b) * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END)
+                        AS DECIMAL(38, 0)) END AS whole
+  FROM (SELECT *,
+               CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN b <> 0 THEN
+                 (abs(CAST(CAST(a AS DECIMAL(38, 2)) * 100 AS HUGEINT)) * CAST('100000000000000000000' AS HUGEINT))
+                   // abs(CAST(CAST(b AS DECIMAL(38, 2)) * 100 AS HUGEINT))
+                 + CASE WHEN 2 * ((abs(CAST(CAST(a AS DECIMAL(38, 2)) * 100 AS HUGEINT)) * CAST('100000000000000000000' AS HUGEINT))
+                                  % abs(CAST(CAST(b AS DECIMAL(38, 2)) * 100 AS HUGEINT)))
+                             >= abs(CAST(CAST(b AS DECIMAL(38, 2)) * 100 AS HUGEINT)) THEN 1 ELSE 0 END
+               END AS q20
+        FROM whole_2)
+),
+whole_6 AS (
+  SELECT call_id, operation,
+         CASE WHEN abs(a_wide) < 1000000000000 AND abs(b_wide) < 1000000000000 THEN CAST(a_wide AS DECIMAL(18, 6)) END AS a,
+         CASE WHEN abs(a_wide) < 1000000000000 AND abs(b_wide) < 1000000000000 THEN CAST(b_wide AS DECIMAL(18, 6)) END AS b
+  FROM (SELECT call_id, operation,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 6)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 6)) END AS b_wide
+        FROM latest)
+),
+result_6 AS (
+  SELECT call_id,
+         CASE WHEN a IS NULL OR b IS NULL THEN NULL
+              WHEN operation = 'multiply'
+                THEN CAST(round(CAST(a AS DECIMAL(38, 6)) * CAST(b AS DECIMAL(38, 6)), 0) AS DECIMAL(38, 0))
+              WHEN b = 0 THEN NULL
+              ELSE CAST(sign(a) * sign(b) * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END)
+                        AS DECIMAL(38, 0)) END AS whole
+  FROM (SELECT *,
+               CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN b <> 0 THEN
+                 (abs(CAST(CAST(a AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)) * CAST('100000000000000000000' AS HUGEINT))
+                   // abs(CAST(CAST(b AS DECIMAL(38, 6)) * 1000000 AS HUGEINT))
+                 + CASE WHEN 2 * ((abs(CAST(CAST(a AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)) * CAST('100000000000000000000' AS HUGEINT))
+                                  % abs(CAST(CAST(b AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)))
+                             >= abs(CAST(CAST(b AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)) THEN 1 ELSE 0 END
+               END AS q20
+        FROM whole_6)
+)
+SELECT l.call_id, r2.whole AS whole_2, r6.whole AS whole_6
+FROM latest l
+JOIN result_2 r2 ON l.call_id = r2.call_id
+JOIN result_6 r6 ON l.call_id = r6.call_id
+WHERE l.operation IN ('multiply', 'divide')
+  AND r2.whole IS NOT NULL AND r6.whole IS NOT NULL AND r2.whole <> r6.whole
+"""
+
+
 def scale_sensitive_calls(spark: SparkSession, tables: str) -> DataFrame:
     """Calls whose whole-number result differs between 2 and 6 operand places."""
     per_call = _results_at_places(_calls(spark, tables), (2, 6))

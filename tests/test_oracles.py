@@ -52,6 +52,7 @@ CASES = [
     ("lineitem_sql_functions", lineitem.sql_functions, lineitem.LINEITEM_SQL_FUNCTIONS_SQL),
     ("sql_routines_deploy", calls.sql_routines_deploy, calls.SQL_ROUTINES_DEPLOY_SQL),
     ("heavy_tests_approx", calls.heavy_tests_approx, calls.HEAVY_TESTS_APPROX_SQL),
+    ("scale_sensitive_calls", calls.scale_sensitive_calls, calls.SCALE_SENSITIVE_CALLS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
