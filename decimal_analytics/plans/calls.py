@@ -348,6 +348,174 @@ def _results_at_places(calls: DataFrame, places) -> DataFrame:
     return one_row_per_call(computed, list(columns)).filter(F.col("arith"))
 
 
+# Whole-number results at each run's operand places in plain SQL (DuckDB
+# dialect), an independent check with integer-arithmetic quotients.
+PER_RUN_SCALE_RESULTS_SQL = CALL_OPERANDS_SQL + """,
+placed AS (
+  SELECT l.call_id, l.operation, l.a_raw, l.b_raw, l.a_text, l.b_text,
+         CAST(coalesce(r.decimal_places, 6) AS INTEGER) AS places
+  FROM latest l LEFT JOIN check_runs r ON l.run_id = r.run_id
+  WHERE l.operation IN ('multiply', 'divide')
+),
+at_2 AS (
+  SELECT call_id, operation, a_raw, b_raw,
+         CASE WHEN abs(a_wide) < 10000000000000000 THEN CAST(a_wide AS DECIMAL(38, 2)) END AS a,
+         CASE WHEN abs(b_wide) < 10000000000000000 THEN CAST(b_wide AS DECIMAL(38, 2)) END AS b
+  FROM (SELECT call_id, operation, a_raw, b_raw,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 2)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 2)) END AS b_wide
+        FROM placed)
+),
+judged_2 AS (
+  SELECT call_id,
+         CASE WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
+              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
+              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status,
+         a, b, operation,
+         CAST(a * 100 AS HUGEINT) AS a_units,
+         CAST(b * 100 AS HUGEINT) AS b_units
+  FROM at_2
+),
+whole_2 AS (
+  SELECT call_id, status,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN operation = 'multiply' THEN CAST(round(a * b, 0) AS DECIMAL(38, 0))
+              ELSE CAST(sign(a_units) * sign(b_units)
+                        * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0))
+         END AS whole
+  FROM (SELECT *, CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN status = 'ok' AND operation = 'divide' THEN
+                 (abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) // abs(b_units)
+                   + CASE WHEN 2 * ((abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) % abs(b_units))
+                               >= abs(b_units) THEN 1 ELSE 0 END
+               END AS q20
+        FROM judged_2)
+),
+at_4 AS (
+  SELECT call_id, operation, a_raw, b_raw,
+         CASE WHEN abs(a_wide) < 100000000000000 THEN CAST(a_wide AS DECIMAL(38, 4)) END AS a,
+         CASE WHEN abs(b_wide) < 100000000000000 THEN CAST(b_wide AS DECIMAL(38, 4)) END AS b
+  FROM (SELECT call_id, operation, a_raw, b_raw,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 4)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 4)) END AS b_wide
+        FROM placed)
+),
+judged_4 AS (
+  SELECT call_id,
+         CASE WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
+              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
+              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status,
+         a, b, operation,
+         CAST(a * 10000 AS HUGEINT) AS a_units,
+         CAST(b * 10000 AS HUGEINT) AS b_units
+  FROM at_4
+),
+whole_4 AS (
+  SELECT call_id, status,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN operation = 'multiply' THEN CAST(round(a * b, 0) AS DECIMAL(38, 0))
+              ELSE CAST(sign(a_units) * sign(b_units)
+                        * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0))
+         END AS whole
+  FROM (SELECT *, CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN status = 'ok' AND operation = 'divide' THEN
+                 (abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) // abs(b_units)
+                   + CASE WHEN 2 * ((abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) % abs(b_units))
+                               >= abs(b_units) THEN 1 ELSE 0 END
+               END AS q20
+        FROM judged_4)
+),
+at_6 AS (
+  SELECT call_id, operation, a_raw, b_raw,
+         CASE WHEN abs(a_wide) < 1000000000000 THEN CAST(a_wide AS DECIMAL(38, 6)) END AS a,
+         CASE WHEN abs(b_wide) < 1000000000000 THEN CAST(b_wide AS DECIMAL(38, 6)) END AS b
+  FROM (SELECT call_id, operation, a_raw, b_raw,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 6)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 6)) END AS b_wide
+        FROM placed)
+),
+judged_6 AS (
+  SELECT call_id,
+         CASE WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
+              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
+              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status,
+         a, b, operation,
+         CAST(a * 1000000 AS HUGEINT) AS a_units,
+         CAST(b * 1000000 AS HUGEINT) AS b_units
+  FROM at_6
+),
+whole_6 AS (
+  SELECT call_id, status,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN operation = 'multiply' THEN CAST(round(a * b, 0) AS DECIMAL(38, 0))
+              ELSE CAST(sign(a_units) * sign(b_units)
+                        * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0))
+         END AS whole
+  FROM (SELECT *, CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN status = 'ok' AND operation = 'divide' THEN
+                 (abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) // abs(b_units)
+                   + CASE WHEN 2 * ((abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) % abs(b_units))
+                               >= abs(b_units) THEN 1 ELSE 0 END
+               END AS q20
+        FROM judged_6)
+),
+at_8 AS (
+  SELECT call_id, operation, a_raw, b_raw,
+         CASE WHEN abs(a_wide) < 10000000000 THEN CAST(a_wide AS DECIMAL(38, 8)) END AS a,
+         CASE WHEN abs(b_wide) < 10000000000 THEN CAST(b_wide AS DECIMAL(38, 8)) END AS b
+  FROM (SELECT call_id, operation, a_raw, b_raw,
+               CASE WHEN regexp_full_match(a_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(a_text AS DECIMAL(38, 8)) END AS a_wide,
+               CASE WHEN regexp_full_match(b_text, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?')
+                    THEN TRY_CAST(b_text AS DECIMAL(38, 8)) END AS b_wide
+        FROM placed)
+),
+judged_8 AS (
+  SELECT call_id,
+         CASE WHEN (a_raw IS NOT NULL AND a IS NULL) OR (b_raw IS NOT NULL AND b IS NULL) THEN 'bad_operand'
+              WHEN a_raw IS NULL OR b_raw IS NULL THEN 'null_input'
+              WHEN operation = 'divide' AND b = 0 THEN 'zero_divisor'
+              ELSE 'ok' END AS status,
+         a, b, operation,
+         CAST(a * 100000000 AS HUGEINT) AS a_units,
+         CAST(b * 100000000 AS HUGEINT) AS b_units
+  FROM at_8
+),
+whole_8 AS (
+  SELECT call_id, status,
+         CASE WHEN status <> 'ok' THEN NULL
+              WHEN operation = 'multiply' THEN CAST(round(a * b, 0) AS DECIMAL(38, 0))
+              ELSE CAST(sign(a_units) * sign(b_units)
+                        * (q20 // e20 + CASE WHEN 2 * (q20 % e20) >= e20 THEN 1 ELSE 0 END) AS DECIMAL(38, 0))
+         END AS whole
+  FROM (SELECT *, CAST('100000000000000000000' AS HUGEINT) AS e20,
+               CASE WHEN status = 'ok' AND operation = 'divide' THEN
+                 (abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) // abs(b_units)
+                   + CASE WHEN 2 * ((abs(a_units) * CAST('100000000000000000000' AS HUGEINT)) % abs(b_units))
+                               >= abs(b_units) THEN 1 ELSE 0 END
+               END AS q20
+        FROM judged_8)
+)
+SELECT p.call_id, p.places,
+       CASE p.places WHEN 2 THEN w2.status WHEN 4 THEN w4.status WHEN 6 THEN w6.status WHEN 8 THEN w8.status END AS status,
+       CASE p.places WHEN 2 THEN w2.whole WHEN 4 THEN w4.whole WHEN 6 THEN w6.whole WHEN 8 THEN w8.whole END AS whole
+FROM placed p
+JOIN whole_2 w2 ON p.call_id = w2.call_id
+JOIN whole_4 w4 ON p.call_id = w4.call_id
+JOIN whole_6 w6 ON p.call_id = w6.call_id
+JOIN whole_8 w8 ON p.call_id = w8.call_id
+"""
+
+
 def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     """Whole-number result of every call with operands kept to its run's places.
 

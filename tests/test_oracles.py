@@ -53,6 +53,7 @@ CASES = [
     ("sql_routines_deploy", calls.sql_routines_deploy, calls.SQL_ROUTINES_DEPLOY_SQL),
     ("heavy_tests_approx", calls.heavy_tests_approx, calls.HEAVY_TESTS_APPROX_SQL),
     ("scale_sensitive_calls", calls.scale_sensitive_calls, calls.SCALE_SENSITIVE_CALLS_SQL),
+    ("per_run_scale_results", calls.per_run_scale_results, calls.PER_RUN_SCALE_RESULTS_SQL),
 ]
 TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
