@@ -31,29 +31,27 @@ FIELD = "<*>"
 
 def line_tokens(line: Column) -> Column:
     """Lower-case tokens between white space, those with a digit replaced by a field mark."""
-    masked = F.regexp_replace(F.lower(F.trim(line)), r"\S*[0-9]\S*", FIELD)
-    return F.filter(F.split(masked, r"\s+"), lambda t: t != "")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
+    return F.filter(F.split(F.lower(masked), r"\s+"), lambda t: t != "")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """One row per line with enough tokens: key, line (number from 0), leaf, around, tokens."""
     lines = F.split("text", "\n")
-    longest = F.slice(
-        F.reverse(F.array_sort(F.transform(lines, lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("h"), F.xxhash64(x))))),
-        1,
-        2,
-    )
+    marks = F.transform(lines, lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("h"), F.xxhash64(x)))
+    # Tokens are made inside the generator, whose output later steps read without repeating the work.
+    parsed = F.transform(lines, lambda x: F.named_struct(F.lit("h"), F.xxhash64(x), F.lit("tokens"), line_tokens(x)))
     keyed = docs.filter(F.col("text").isNotNull()).select(
-        row_key(F.col("doc_id"), F.col("text")).alias("key"), longest.alias("top"), F.posexplode(lines).alias("line", "body")
+        row_key(F.col("doc_id"), F.col("text")).alias("key"),
+        F.slice(F.sort_array(marks, asc=False), 1, 2).alias("top"),
+        F.posexplode(parsed).alias("line", "own"),
     )
-    own = F.xxhash64("body")
     first, second = F.get("top", F.lit(0))["h"], F.get("top", F.lit(1))["h"]
+    around = F.when(F.col("own.h") == first, second).otherwise(first)
     return (
-        keyed.select(
-            "key", "line", F.when(own == first, second).otherwise(first).alias("around"), line_tokens(F.col("body")).alias("tokens")
-        )
-        .filter(F.size("tokens") >= MIN_TOKENS)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)))
+        keyed.filter(F.size("own.tokens") >= MIN_TOKENS)
+        .select("key", "line", around.alias("around"), F.col("own.tokens").alias("tokens"))
+        .withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)]))
     )
 
 
@@ -69,16 +67,16 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     leaves = _recurring(lines.drop("tokens"), min_documents)
     likely = materialize(lines.join(leaves, "leaf", "left_semi"), "template-lines")
     size = likely.groupBy("leaf").agg(F.count("*").alias("n"))
+    counted = likely.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token")
+    commonest = counted.agg(F.count("*").alias("k")).groupBy("leaf", "at").agg(F.max(F.struct("k", "token")).alias("top"))
+    constant = F.when(F.col("top.k") > CONSTANT_SHARE * F.col("n"), F.col("top.token"))
     template = (
-        likely.select("leaf", F.posexplode("tokens").alias("at", "token"))
-        .groupBy("leaf", "at", "token")
-        .agg(F.count("*").alias("k"))
-        .join(size, "leaf")
-        .filter(F.col("k") > CONSTANT_SHARE * F.col("n"))
+        commonest.join(size, "leaf")
         .groupBy("leaf")
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("template"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("places"))
+        .select("leaf", F.col("places.token").alias("template"))
     )
-    same = F.size(F.filter("tokens", lambda t, i: F.col("template")[i] == t))
+    same = F.size(F.filter("tokens", lambda t, i: F.get("template", i) == t))
     fitting = likely.join(template, "leaf").filter(same >= FITTING_SHARE * F.size("tokens"))
     fitting = fitting.select("leaf", "around", "key", "line")
     return fitting.join(_recurring(fitting, min_documents), "leaf", "left_semi").select("key", "line")
