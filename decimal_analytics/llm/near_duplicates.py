@@ -35,7 +35,7 @@ RECALL = 0.999
 # Hash functions at most; more allow longer bands, which bring fewer strangers together.
 HASHES = 144
 WORD = re.compile(r"[^\W_]+")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 # Nodes, and shingles, of a group that are compared in one block.
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 4_000_000

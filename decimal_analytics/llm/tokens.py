@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from decimal_analytics.llm.common import read_table
 
 # Words remembered per process; beyond them the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 # Separators that str.split() honours and Unicode white space does not.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # Text on which a tokenizer shows whether it works word by word.

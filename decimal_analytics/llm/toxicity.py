@@ -10,10 +10,11 @@ features that are clearly more or less frequent in toxic documents get a weight.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ STEPS = 150
 PENALTY = 2e-4
 # Expected grade from which a document is rejected.
 REJECTED = 0.6
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -49,19 +50,24 @@ def distinct_words(text: str | None) -> set[str]:
     return set(WORD.findall(text.lower())) if text else set()
 
 
-def severity_grades(texts: Sequence[str | None], toxic: Sequence[int]) -> np.ndarray:
+def text_features(text: str | None) -> np.ndarray:
+    """Features of the distinct words of a text; one repeats for each word that has it."""
+    return np.array([f for w in distinct_words(text) for f in word_features(w)], np.int32)
+
+
+def severity_grades(rows: Sequence[np.ndarray], toxic: Sequence[int]) -> np.ndarray:
     """Grades 0 (clean), 1 (mild) and 2 (severe) from labels that only say toxic or not.
 
-    Toxic texts with more distinct marker words than their median are severe.
+    Marker features are far more frequent in toxic texts than in clean ones.
+    Toxic texts with more of them than their median are severe.
     """
-    words, toxic = [distinct_words(t) for t in texts], np.asarray(toxic)
-    counts: dict[str, list[int]] = {}
-    for own, label in zip(words, toxic.tolist(), strict=True):
-        for word in own:
-            counts.setdefault(word, [0, 0])[label] += 1
+    toxic = np.asarray(toxic)
+    counts = np.zeros((2, FEATURES))
+    for own, label in zip(rows, toxic.tolist(), strict=True):
+        counts[label, np.unique(own)] += 1
     n = np.maximum(np.bincount(toxic, minlength=2), 1)
-    markers = {w for w, (c, t) in counts.items() if t >= 5 and t / n[1] >= MARKER_RATIO * (c + 0.5) / n[0]}
-    marked = np.array([len(own & markers) for own in words])
+    markers = (counts[1] >= 5) & (counts[1] / n[1] >= MARKER_RATIO * (counts[0] + 0.5) / n[0])
+    marked = np.array([markers[own].sum() for own in rows])
     typical = np.median(marked[toxic == 1]) if toxic.any() else 0
     return toxic + ((toxic == 1) & (marked > typical))
 
@@ -72,21 +78,20 @@ class OrdinalModel:
 
     weights: np.ndarray
     thresholds: np.ndarray
-    known: dict[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, texts: Sequence[str | None], grades: Sequence[int]) -> OrdinalModel:
-        """Maximum likelihood with a quadratic penalty, by Adam steps over all rows."""
+    def fit(cls, rows: Sequence[np.ndarray], grades: Sequence[int]) -> OrdinalModel:
+        """From the features and grade of each text: maximum likelihood with a quadratic
+        penalty, by Adam steps over all rows."""
         grades = np.asarray(grades)
         top = int(grades.max()) if len(grades) else 0
-        rows = [{f for w in distinct_words(t) for f in word_features(w)} for t in texts]
-        lengths = np.array([len(r) for r in rows], np.int64)
-        every = np.array([f for r in rows for f in r], np.int64)
+        owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        every = np.concatenate([*rows, np.empty(0, np.int32)])
         used, columns = np.unique(every, return_inverse=True)
-        owner = np.repeat(np.arange(len(rows)), lengths)
         n = np.maximum(np.bincount(grades > 0, minlength=2), 1)
-        toxic = np.bincount(columns, grades[owner] > 0, len(used))
-        clean = np.bincount(columns, minlength=len(used)) - toxic
+        held = np.unique(owner * len(used) + columns)  # each feature once per text
+        toxic = np.bincount(held % len(used), grades[held // len(used)] > 0, len(used)) if len(used) else np.empty(0)
+        clean = np.bincount(held % len(used), minlength=len(used)) - toxic if len(used) else np.empty(0)
         rate = (toxic + clean + 1) / (n.sum() + 2)
         telling = np.abs(toxic / n[1] - clean / n[0]) >= DISTINCT * np.sqrt(rate * (1 - rate) * (1 / n).sum())
         used, number = used[telling], np.cumsum(telling) - 1
@@ -122,20 +127,26 @@ class OrdinalModel:
         first, gaps = values[len(used)] if top else np.inf, np.exp(values[len(used) + 1 :])
         return cls(weights, np.concatenate(([first], first + np.cumsum(gaps))))
 
-    def _weight(self, word: str) -> float:
-        weight = self.known.get(word)
-        if weight is None:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            weight = self.known[word] = float(sum(self.weights[f] for f in word_features(word)))
-        return weight
+    def grader(self) -> Callable[[str | None], float]:
+        """A function that gives a text's expected grade, and 0 to one without words.
+
+        It remembers the weights of words it has met, up to a bound.
+        """
+        known: dict[str, float] = {}
+
+        def weight(word: str) -> float:
+            value = known.get(word)
+            if value is None:
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                value = known[word] = float(sum(self.weights[f] for f in word_features(word)))
+            return value
+
+        def grade(text: str | None) -> float:
+            words = distinct_words(text)
+            return float(_sigmoid(math.fsum(map(weight, words)) - self.thresholds).sum()) if words else 0.0
 
-    def expected(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Expected grade of each text; 0 for texts without words."""
-        words = [distinct_words(t) for t in texts]
-        score = np.array([sum(map(self._weight, sorted(own))) for own in words])
-        grade = _sigmoid(score[:, None] - self.thresholds[None, :]).sum(1)
-        return np.where([bool(own) for own in words], grade, 0.0)
+        return grade
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -150,9 +161,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOC
         own = own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen = own if chosen is None else chosen.unionByName(own)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * per_label rows
-    rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for r in sample.toLocalIterator())
-    texts, toxic = [r[1] for r in rows], np.array([r[2] for r in rows], np.int64)
-    return OrdinalModel.fit(texts, severity_grades(texts, toxic))
+    rows, toxic = [], []
+    for row in sample.toLocalIterator():
+        rows.append(text_features(row["text"]))
+        toxic.append(row["toxic"])
+    return OrdinalModel.fit(rows, severity_grades(rows, np.array(toxic, np.int64)))
 
 
 def with_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -164,8 +177,10 @@ def with_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one megabyte whatever the input
 
     @F.arrow_udf("double")
-    def severity(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.expected(texts.to_pylist()))
+    def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        grade = shared.value.grader()
+        for texts in batches:
+            yield pa.array([grade(text.as_py()) for text in texts], pa.float64())
 
     return docs.withColumn("expected_severity", severity("text"))
 
