@@ -74,9 +74,19 @@ def multiply(a: Column, b: Column) -> Column:
     return a * b
 
 
-def divide(a: Column, b: Column) -> Column:
-    """Quotient rounded half away from zero at 20 places; null for a zero divisor."""
-    return F.when(b != 0, a / b).cast(QUOTIENT)
+def divide(a: Column, b: Column, on_error: str = "null") -> Column:
+    """Quotient rounded half away from zero at 20 places.
+
+    A zero divisor gives null, or stops the job with ``on_error="raise"``.
+    Null operands give null either way.
+    """
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error is 'null' or 'raise', not {on_error!r}")
+    quotient = F.when(b != 0, a / b)
+    if on_error == "raise":
+        stopped = F.raise_error(F.lit(f"divide stopped: {ZERO_DIVISOR}")).cast(QUOTIENT)
+        quotient = quotient.when(a.isNotNull() & (b == 0), stopped)
+    return quotient.cast(QUOTIENT)
 
 
 def per_operation(op: Column | str, a: Column, b: Column, narrow) -> Column:

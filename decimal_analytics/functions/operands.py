@@ -63,6 +63,19 @@ def is_numeric_text(text: Column) -> Column:
     return trim_space(text).rlike(NUMERIC_TEXT)
 
 
+def settled(text: Column) -> Column:
+    """Numeric text that rounds to zero by its exponent alone becomes ``0``.
+
+    Casting spends time in proportion to a negative exponent.  A number with
+    fewer digits than the exponent takes away is below any operand's last place.
+    """
+    exponent = F.regexp_extract(text, r"[eE]-0*([0-9]+)\z", 1).try_cast(DecimalType(MAX_PRECISION, 0))
+    tiny = text.rlike(r"[eE]-0*[0-9]{3,}\z") & (
+        exponent.isNull() | (exponent > F.length(text) + MAX_PRECISION)
+    )
+    return F.when(tiny, F.lit("0")).otherwise(text)
+
+
 def _bounded(wide: Column, given: Column, places: int) -> Operand:
     # The limit takes the wide value's own type: comparing decimal(38, p) with
     # decimal(38, 0) would make Spark round both to scale 0 first.
@@ -86,7 +99,7 @@ def operand_from_text(text: Column, places: int = DEFAULT_PLACES) -> Operand:
     """
     trimmed = trim_space(text)
     numeric = F.coalesce(trimmed.rlike(NUMERIC_TEXT), F.lit(False))
-    wide = F.when(numeric, trimmed).try_cast(DecimalType(MAX_PRECISION, places))
+    wide = F.when(numeric, settled(trimmed)).try_cast(DecimalType(MAX_PRECISION, places))
     return _bounded(wide, text.isNotNull(), places)
 
 
@@ -157,7 +170,7 @@ def with_operands(
         staged = staged.select(
             "*",
             *[
-                F.when(F.coalesce(F.col(f"_{n}_text").rlike(NUMERIC_TEXT), F.lit(False)), F.col(f"_{n}_text"))
+                F.when(F.coalesce(F.col(f"_{n}_text").rlike(NUMERIC_TEXT), F.lit(False)), settled(F.col(f"_{n}_text")))
                 .try_cast(DecimalType(MAX_PRECISION, places))
                 .alias(f"_{n}_wide")
                 for n in text_outs

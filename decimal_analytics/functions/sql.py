@@ -19,13 +19,13 @@ MULTIPLY_FUNCTION = "dec_multiply"
 DIVIDE_FUNCTION = "dec_divide"
 
 CREATE_MULTIPLY = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {MULTIPLY_FUNCTION}(a DECIMAL(18, 6), b DECIMAL(18, 6))
+CREATE OR REPLACE {{kind}} {MULTIPLY_FUNCTION}(a DECIMAL(18, 6), b DECIMAL(18, 6))
 RETURNS DECIMAL(37, 12)
 RETURN a * b
 """
 
 CREATE_DIVIDE = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {DIVIDE_FUNCTION}(a DECIMAL(18, 6), b DECIMAL(18, 6))
+CREATE OR REPLACE {{kind}} {DIVIDE_FUNCTION}(a DECIMAL(18, 6), b DECIMAL(18, 6))
 RETURNS DECIMAL(38, 20)
 RETURN CASE
   WHEN b = 0 THEN raise_error('zero_divisor: {DIVIDE_FUNCTION} divisor rounds to 0')
@@ -34,8 +34,13 @@ END
 """
 
 
-def register_sql(spark: SparkSession) -> list[str]:
-    """Create or replace ``dec_multiply`` and ``dec_divide``; returns their names."""
-    spark.sql(CREATE_MULTIPLY)
-    spark.sql(CREATE_DIVIDE)
+def register_sql(spark: SparkSession, permanent: bool = False) -> list[str]:
+    """Create or replace ``dec_multiply`` and ``dec_divide``; returns their names.
+
+    They belong to this session, or with ``permanent`` to the current database
+    of the catalog, where every session can call them.
+    """
+    kind = "FUNCTION" if permanent else "TEMPORARY FUNCTION"
+    spark.sql(CREATE_MULTIPLY.format(kind=kind))
+    spark.sql(CREATE_DIVIDE.format(kind=kind))
     return [MULTIPLY_FUNCTION, DIVIDE_FUNCTION]

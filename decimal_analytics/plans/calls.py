@@ -32,7 +32,7 @@ from decimal_analytics.functions import (
     to_whole,
     trim_space,
 )
-from decimal_analytics.functions.operands import NUMERIC_TEXT, operand_from_wide
+from decimal_analytics.functions.operands import NUMERIC_TEXT, operand_from_wide, settled
 from decimal_analytics.plans.call_sql import CALL_OPERANDS_SQL, CALL_VERDICTS_SQL
 from decimal_analytics.operators.aggregates import exact_sum
 from decimal_analytics.operators.joins import lookup_join
@@ -193,14 +193,22 @@ FROM statuses
 
 
 def divide_and_notify(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Write the quotient table, append notices to the notice table; return the notices."""
+    """Write the quotient table, append new notices to the notice table; return all notices.
+
+    A call that has its notice already gets no second one, so the job can be
+    run again on the same folder.
+    """
     from decimal_analytics.session import fresh_dir
+    from decimal_analytics.streaming.upsert import BatchFolders
 
     out = out_dir or fresh_dir(spark, "divide_and_notify")
     quotients, notices = divide_and_notify_outputs(spark, tables)
     quotients.write.mode("overwrite").parquet(f"{out}/quotients")
-    notices.write.mode("append").parquet(f"{out}/notices")
-    return spark.read.parquet(f"{out}/notices")
+    table = BatchFolders(f"{out}/notices")
+    if table.exists(spark):
+        notices = notices.join(table.read_all(spark).select("call_id"), "call_id", "left_anti")
+    notices.write.mode("append").parquet(table.path)
+    return table.read_all(spark)
 
 
 # Targets of the multi-value notice job, and their type.
@@ -314,16 +322,24 @@ def _with_operand_texts(calls: DataFrame) -> DataFrame:
     )
 
 
+def _with_wide_operands(texts: DataFrame, places, wanted=None) -> DataFrame:
+    """Each operand read once per number of places (or only at those ``wanted``), before anything uses it."""
+
+    def applies(p, text):
+        return text if wanted is None else F.when(wanted == p, text)
+
+    plain = texts.select("*", *[F.when(F.col(f"_{n}_num"), settled(F.col(f"_{n}_text"))).alias(f"_{n}_plain") for n in "ab"])
+    wide = [
+        applies(p, F.col(f"_{n}_plain")).try_cast(DecimalType(38, p)).alias(f"_{n}_wide_{p}") for n in "ab" for p in places
+    ]
+    return plain.select("*", *wide)
+
+
 def _whole_at(places: int):
-    """Status and whole-number result at ``places``, over :func:`_with_operand_texts` columns."""
+    """Status and whole-number result at ``places``, over :func:`_with_wide_operands` columns."""
     operation = F.col("operation")
     a, b = (
-        operand_from_wide(
-            F.when(F.col(f"_{n}_num"), F.col(f"_{n}_text")).try_cast(DecimalType(38, places)),
-            F.col(f"{n}_raw").isNotNull(),
-            places,
-        )
-        for n in ("a", "b")
+        operand_from_wide(F.col(f"_{n}_wide_{places}"), F.col(f"{n}_raw").isNotNull(), places) for n in "ab"
     )
     status = operation_status(operation, a, b, check_operation=False)
     whole = F.when(status == OK, per_operation(operation, a.value, b.value, to_whole))
@@ -338,7 +354,7 @@ def _results_at_places(calls: DataFrame, places) -> DataFrame:
     """Per call: whether it is a multiplication or division, and its status and
     whole-number result at each number of places (fixed-width, so the per-call
     reduction is a hash aggregate)."""
-    texts = _with_operand_texts(calls)
+    texts = _with_wide_operands(_with_operand_texts(calls), places)
     columns = {"run_id": F.col("run_id"), "arith": F.coalesce(F.col("operation").isin(MULTIPLY, DIVIDE), F.lit(False))}
     for p in places:
         s_p, w_p = _whole_at(p)
@@ -523,7 +539,8 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
     size check, so no shuffle; beyond the bound a shuffle join with adaptive
     skew handling).  Each row is then computed once, at its run's places (a
     ``CASE`` evaluates only the matching branch), and only the fixed-width
-    results are reduced to the call's latest delivery.
+    results are reduced to the call's latest delivery.  A run that asks for
+    other places than 2, 4, 6 or 8 stops the job.
     """
     runs = read_table(spark, tables, "check_runs").select("run_id", "decimal_places")
     rows = lookup_join(_calls(spark, tables), runs, "run_id").withColumn(
@@ -535,7 +552,9 @@ def per_run_scale_results(spark: SparkSession, tables: str) -> DataFrame:
         s_p, w_p = _whole_at(p)
         status = status.when(F.col("places") == p, status_code(s_p))
         whole = whole.when(F.col("places") == p, w_p)
-    computed = _with_operand_texts(rows).select(
+    unknown = F.concat(F.lit("no operand type for decimal places: "), F.col("places").cast("string"))
+    status = status.otherwise(F.raise_error(unknown).cast("tinyint"))
+    computed = _with_wide_operands(_with_operand_texts(rows), RUN_PLACES, F.col("places")).select(
         "call_id",
         "attempt",
         F.coalesce(F.col("operation").isin(MULTIPLY, DIVIDE), F.lit(False)).alias("arith"),
@@ -857,8 +876,8 @@ def quotient_quantiles_approx(
 SQL_ROUTINES_QUERY = r"""
 WITH operands AS (
   SELECT call_id,
-         trim(BOTH ' \t\n\r\f\u000B' FROM a_raw) AS a_text,
-         trim(BOTH ' \t\n\r\f\u000B' FROM b_raw) AS b_text
+         regexp_extract(trim(BOTH ' \t\n\r\u000C\u000B' FROM a_raw), '^[+-]?[0-9]+(\\.[0-9]+)?$', 0) AS a_text,
+         regexp_extract(trim(BOTH ' \t\n\r\u000C\u000B' FROM b_raw), '^[+-]?[0-9]+(\\.[0-9]+)?$', 0) AS b_text
   FROM delivered_calls
 ),
 checked AS (

@@ -16,7 +16,7 @@ from decimal_analytics.functions import count_occurrences, line_count, strip_tra
 from decimal_analytics.operators.verdicts import ERRORED, FAILED
 from decimal_analytics.plans.call_sql import CALL_VERDICTS_SQL
 from decimal_analytics.plans.verdicts import call_verdicts
-from decimal_analytics.session import fresh_dir
+from decimal_analytics.session import shared_dir
 from decimal_analytics.sources import read_table
 from decimal_analytics.sources.spool_files import read_report_folder
 
@@ -80,12 +80,14 @@ def cleaned_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spool_cleanup(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Publish cleaned reports to ``out_dir``, replacing what earlier runs wrote there.
+    """Publish cleaned reports, replacing what earlier runs of this job wrote there.
+
+    They go to ``out_dir``, or else to the job's own folder under the shared one.
 
     Spark's overwrite mode clears the output folder before the new files are
     committed.  Returns the published table.
     """
-    out = out_dir or fresh_dir(spark, "spool_cleanup")
+    out = out_dir or f"{shared_dir(spark)}/decimal_analytics/spool_cleanup"
     cleaned_reports(spark, tables).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -3,13 +3,14 @@
 Jobs that write intermediate or output tables place them under the shared
 folder the cluster names in ``spark.checkpoint.dir``.  When that setting is
 missing they fall back to the SQL warehouse folder (``spark.sql.warehouse.dir``),
-which is where a cluster keeps its managed tables and so is shared by every
-executor too.  A job never invents a machine-local folder.
+which is where a cluster keeps its managed tables.  A warehouse on a local disk
+(its default) serves only while Spark itself runs on one machine.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,12 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
+        on_disk = warehouse and urlsplit(warehouse).scheme in ("", "file")
+        if warehouse and (not on_disk or spark.sparkContext.master.startswith("local")):
             path = f"{warehouse.rstrip('/')}/{WAREHOUSE_SUBDIR}"
     if not path:
         raise RuntimeError(
-            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; give "
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir names a shared folder; give "
             "the job an explicit output folder or name a folder every executor shares"
         )
     return path.rstrip("/")

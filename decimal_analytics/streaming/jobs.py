@@ -11,8 +11,6 @@ passes a processing-time trigger instead.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -38,7 +36,7 @@ from decimal_analytics.plans.verdicts import VERDICT_COLUMNS, judge
 from decimal_analytics.session import fresh_dir
 from decimal_analytics.sources import read_table, stream_table
 from decimal_analytics.sources.spool_files import empty_report_files, stream_report_folder
-from decimal_analytics.streaming.upsert import KeyedTable
+from decimal_analytics.streaming.upsert import BatchFolders, KeyedTable
 
 NOTICE = notice_text(6)
 
@@ -91,57 +89,42 @@ def stream_quarantine(
     return spark.read.parquet(f"{out}/calls").select("call_id", "status", "sink")
 
 
-def corrections_snapshot(spark: SparkSession, tables: str, out: str) -> DataFrame:
-    """The correction in effect per call, written once before a stream starts.
-
-    A stream-static join evaluates its static side again for every
-    micro-batch; aggregating the whole corrections table each time would cost
-    a full scan and shuffle per batch.  The aggregate is instead written once,
-    to a new folder for this start, and every micro-batch reads that.  So a
-    run sees the corrections made before it started: scheduled runs
-    (``availableNow``) pick up new corrections at each start, and a
-    long-running query picks them up when it is restarted.
-    """
-    path = f"{out}/corrections_in_effect-{uuid.uuid4().hex}"
-    latest_corrections(read_table(spark, tables, "expected_updates")).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _streamed_verdicts(
-    spark: SparkSession, tables: str, out: str, max_files: int | None
-) -> DataFrame:
-    """Verdict rows for arriving calls, joined to the corrections in effect (read whole)."""
-    calls = stream_table(spark, tables, "check_calls", max_files)
-    latest = corrections_snapshot(spark, tables, out)
-    joined = calls.join(latest, "call_id", "left").withColumn(
+def _stored_results(calls: DataFrame) -> DataFrame:
+    """Fixed-width results of arriving calls, with the expectation each was delivered with."""
+    return judge(calls).select(
+        "call_id",
+        "run_id",
+        "test_id",
+        status_code(F.col("status")).alias("status_code"),
+        "actual",
         "expected",
-        F.when(F.col("updated_at").isNotNull(), F.col("latest_expected")).otherwise(
-            F.col("expected")
-        ),
+        "attempt",
+        "arrived_at",
     )
-    return judge(joined)
+
+
+def _current_verdicts(spark: SparkSession, tables: str, table: KeyedTable) -> DataFrame:
+    """Verdicts of the stored calls against the corrections in effect when this is read."""
+    stored = table.read(spark).withColumn("status", status_from_code(F.col("status_code")))
+    latest = latest_corrections(read_table(spark, tables, "expected_updates"))
+    corrected = F.when(F.col("updated_at").isNotNull(), F.col("latest_expected")).otherwise(F.col("expected"))
+    current = stored.join(latest, "call_id", "left").withColumn("expected", corrected)
+    return reconcile(current, status="status", error_statuses=ERROR_STATUSES).select(*VERDICT_COLUMNS)
 
 
 def _upsert_verdicts(spark: SparkSession, tables: str, out: str, max_files: int | None) -> DataFrame:
-    """Upsert arriving calls' verdicts by call, keeping the highest delivery attempt.
+    """Upsert arriving calls' results by call, keeping the highest delivery attempt.
 
     The table stores fixed-width columns (ids, a status code, the whole-number
     result and the expectation), so its per-call reduction is a hash
-    aggregate; verdict and detail text are derived when it is read.
+    aggregate.  Corrections are joined, and verdict and detail text derived,
+    when it is read.
     """
     table = KeyedTable(f"{out}/verdicts", ["call_id"], order_by="attempt")
-    stored = _streamed_verdicts(spark, tables, out, max_files).select(
-        "call_id",
-        "run_id",
-        "test_id",
-        status_code(F.col("status")).alias("status_code"),
-        "actual",
-        "expected",
-        "attempt",
-    )
+    stored = _stored_results(stream_table(spark, tables, "check_calls", max_files)).drop("arrived_at")
     run_until_done(stored.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
-    current = table.read(spark).withColumn("status", status_from_code(F.col("status_code")))
-    return reconcile(current, status="status", error_statuses=ERROR_STATUSES).select(*VERDICT_COLUMNS)
+    table.fold(spark)
+    return _current_verdicts(spark, tables, table)
 
 
 def stream_verdict_upsert(
@@ -192,61 +175,49 @@ def stream_expected_merge(
 
 
 def stream_notice_counts_hourly(
-    spark: SparkSession,
-    tables: str,
-    out_dir: str | None = None,
-    max_files: int | None = None,
-    lateness: str = "4 days",
+    spark: SparkSession, tables: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Hourly counts of quotient-equals-6 calls by call time, late rows included.
+    """Hourly counts of quotient-equals-6 calls by call time, however late they arrive.
 
-    Deliveries are de-duplicated per call with a watermark on ``called_at``
-    (state for a call is dropped once it is older than ``lateness``), then
-    counted per one-hour window; windows are upserted as late rows update them.
+    Each matching call is upserted once by ``call_id``; hours are counted when
+    the table is read, so neither late files nor repeats change the result and
+    the stream keeps no state.
     """
     out = _out(spark, out_dir, "stream_notice_counts")
-    table = KeyedTable(f"{out}/hourly", ["window_start"])
+    table = KeyedTable(f"{out}/notices", ["call_id"], order_by="attempt")
     calls = stream_table(spark, tables, "check_calls", max_files)
     rows = with_call_status(calls.filter(is_operation(DIVIDE)))
     notices = rows.filter((F.col("status") == OK) & quotient_equals(F.col("a"), F.col("b"), 6))
-    counts = (
-        notices.select("call_id", "called_at")
-        .withWatermark("called_at", lateness)
-        .dropDuplicatesWithinWatermark(["call_id"])
-        .groupBy(F.window("called_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("notices"))
-        .select(F.col("w.start").alias("window_start"), "notices")
-    )
-    run_until_done(
-        counts.writeStream.outputMode("update").foreachBatch(table.upsert_batch), f"{out}/_checkpoint"
-    )
-    return table.read(spark)
+    stored = notices.select("call_id", "called_at", "attempt")
+    run_until_done(stored.writeStream.foreachBatch(table.upsert_batch), f"{out}/_checkpoint")
+    table.fold(spark)
+    hour = F.window("called_at", "1 hour")["start"]
+    return table.read(spark).groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("notices"))
 
 
 def stream_run_progress(
-    spark: SparkSession,
-    tables: str,
-    out_dir: str | None = None,
-    max_files: int | None = None,
-    lateness: str = "31 days",
+    spark: SparkSession, tables: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Per-run totals of distinct calls and verdicts, kept current as calls arrive.
 
-    Two streaming aggregates share the source: verdict counts over calls
-    de-duplicated by ``call_id``, and the latest arrival over every delivered
-    row.  Each upserts its per-run rows; the result joins them by run.  The
-    de-duplication keeps a call's id only while its ``called_at`` is within
-    ``lateness`` of the newest call time seen (deliveries arrive within a
-    month), so its state is bounded by a month of calls, not by all calls.
+    One fixed-width row per call is upserted (the highest attempt wins) and
+    each micro-batch notes the latest arrival per run; both are totalled by
+    run when read.  The stream keeps no state, so files may come in any order.
     """
     out = _out(spark, out_dir, "stream_run_progress")
-    totals = KeyedTable(f"{out}/totals", ["run_id"])
-    arrivals = KeyedTable(f"{out}/arrivals", ["run_id"])
-    verdicts = _streamed_verdicts(spark, tables, out, max_files)
-    counted = (
-        verdicts.select("call_id", "run_id", "verdict", "called_at")
-        .withWatermark("called_at", lateness)
-        .dropDuplicatesWithinWatermark(["call_id"])
+    table = KeyedTable(f"{out}/calls", ["call_id"], order_by="attempt")
+    arrivals = BatchFolders(f"{out}/arrivals")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert_batch(batch.drop("arrived_at"), batch_id)
+        latest = batch.groupBy("run_id").agg(F.max("arrived_at").alias("last_arrived_at"))
+        arrivals.write_batch(latest, batch_id)
+
+    stored = _stored_results(stream_table(spark, tables, "check_calls", max_files))
+    run_until_done(stored.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    table.fold(spark)
+    totals = (
+        _current_verdicts(spark, tables, table)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("calls"),
@@ -255,22 +226,8 @@ def stream_run_progress(
             F.count_if(F.col("verdict") == "errored").alias("errored"),
         )
     )
-    latest = (
-        stream_table(spark, tables, "check_calls", max_files)
-        .groupBy("run_id")
-        .agg(F.max("arrived_at").alias("last_arrived_at"))
-    )
-    run_until_done(
-        counted.writeStream.outputMode("update").foreachBatch(totals.upsert_batch),
-        f"{out}/_checkpoint_totals",
-    )
-    run_until_done(
-        latest.writeStream.outputMode("update").foreachBatch(arrivals.upsert_batch),
-        f"{out}/_checkpoint_arrivals",
-    )
-    return totals.read(spark).join(arrivals.read(spark), "run_id", "left").select(
-        "run_id", "calls", "passed", "failed", "errored", "last_arrived_at"
-    )
+    last = arrivals.read_all(spark).groupBy("run_id").agg(F.max("last_arrived_at").alias("last_arrived_at"))
+    return totals.join(last, "run_id", "left")
 
 
 # Event notices in plain SQL (DuckDB dialect), an independent check: the
@@ -338,11 +295,12 @@ def stream_spool_cleanup(
 
     The file source records every file it has processed in the checkpoint, so
     a restart does not process a file twice.  Zero-length files, which file
-    sources skip, are swept in with each micro-batch and once more when the
-    run ends; their rows are constant, so sweeping again changes nothing.
+    sources skip, are looked for once per start; those already in the table are
+    left alone.
     """
     out = _out(spark, out_dir, "stream_spool_cleanup")
     table = KeyedTable(f"{out}/cleaned", ["report_id"])
+    empty = KeyedTable(f"{out}/empty", ["report_id"])
     files = stream_report_folder(spark, folder, max_files)
 
     def cleaned(reports: DataFrame) -> DataFrame:
@@ -353,18 +311,22 @@ def stream_spool_cleanup(
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        swept = empty_report_files(spark, folder)
-        table.upsert_batch(cleaned(batch.unionByName(swept)), batch_id)
+        table.upsert_batch(cleaned(batch), batch_id)
 
     run_until_done(files.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
-    KeyedTable(f"{out}/empty", ["report_id"]).upsert_batch(
-        cleaned(empty_report_files(spark, folder)), 0
-    )
-    written = table.read(spark) if table.exists(spark) else None
-    empty = KeyedTable(f"{out}/empty", ["report_id"]).read(spark)
-    if written is None:
-        return empty
-    return written.unionByName(empty.join(written, "report_id", "left_anti"))
+    found = cleaned(empty_report_files(spark, folder))
+    start = 0
+    if empty.exists(spark):
+        known = empty.read_all(spark)
+        start = known.agg(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()[0]
+        found = found.join(known.select("report_id"), "report_id", "left_anti")
+    if start == 0 or not found.isEmpty():
+        empty.upsert_batch(found, start)
+    swept = empty.read(spark)
+    if not table.exists(spark):
+        return swept
+    written = table.read(spark)
+    return written.unionByName(swept.join(written, "report_id", "left_anti"))
 
 
 __all__ = [

@@ -36,6 +36,8 @@ from pyspark.sql.types import (
 )
 
 BATCH_COLUMN = "batch_id"
+# Batches that a keyed table may gather before they are folded into one.
+FOLD_AFTER = 16
 
 _FIXED_WIDTH = (
     BooleanType,
@@ -114,6 +116,31 @@ class KeyedTable(BatchFolders):
             batch = self._latest(batch, [self.order_by])
         self.write_batch(batch, batch_id)
 
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """Rows of the batches since the last fold, and of its base table."""
+        rows = super().read_all(spark)
+        base = BatchFolders(f"{self.path}-base")
+        if not base.exists(spark):
+            return rows
+        folded = base.read_all(spark)
+        last = folded.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None:  # only empty tables have been folded
+            return rows
+        return rows.filter(F.col(BATCH_COLUMN) > last).unionByName(folded.filter(F.col(BATCH_COLUMN) == last))
+
+    def fold(self, spark: SparkSession, after: int = FOLD_AFTER) -> None:
+        """Merge finished batches into one base table once there are more than ``after``.
+
+        Call it while no stream writes to the table.  Reads then start from the
+        newest base, so their cost follows the number of keys and not of batches.
+        """
+        if not self.exists(spark):
+            return
+        rows = self.read_all(spark)
+        seen = rows.agg(F.count_distinct(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
+        if seen[0] > after:
+            BatchFolders(f"{self.path}-base").write_batch(self.read(spark), seen[1])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows: per key, the one of the highest order (then latest batch)."""
         rows = self.read_all(spark)

@@ -29,8 +29,8 @@ def split_tables(tmp_path_factory, data_root):
     source = data_root / "sf0.001"
     for name in ("expected_updates", "check_runs", "check_tests", "events"):
         pq.write_table(pq.read_table(source / f"{name}.parquet"), target / f"{name}.parquet")
-    # Files arrive in arrival order, as a feed would deliver them.
-    calls = pq.read_table(source / "check_calls.parquet").sort_by("arrived_at")
+    # The newest calls come first, so every later file is late.
+    calls = pq.read_table(source / "check_calls.parquet").sort_by([("called_at", "descending")])
     step = (calls.num_rows + 7) // 8
     for i in range(8):
         pq.write_table(calls.slice(i * step, step), target / f"check_calls-{i}.parquet")
@@ -66,7 +66,7 @@ def test_expected_merge_stream_equals_batch(spark, split_tables, tmp_path):
 
 
 def test_run_progress_matches_batch_totals(spark, split_tables, tmp_path):
-    got = streams.stream_run_progress(spark, split_tables, str(tmp_path), max_files=2)
+    got = streams.stream_run_progress(spark, split_tables, str(tmp_path), max_files=1)
     totals = run_totals(spark, split_tables).filter("calls > 0").select("run_id", "calls", "passed", "failed", "errored")
     _same(got.drop("last_arrived_at"), totals.join(got.select("run_id"), "run_id", "left_semi"))
     last = read_table(spark, split_tables, "check_calls").groupBy("run_id").agg({"arrived_at": "max"})
@@ -76,21 +76,12 @@ def test_run_progress_matches_batch_totals(spark, split_tables, tmp_path):
 def test_hourly_notices_count_each_call_once(spark, split_tables, tmp_path):
     from pyspark.sql import functions as F
 
-    got = {r.window_start: r.notices for r in streams.stream_notice_counts_hourly(spark, split_tables, str(tmp_path), max_files=2).collect()}
-    flags = call_jobs.quotient_notices(spark, split_tables).select("call_id").distinct()
-    calls = read_table(spark, split_tables, "check_calls").groupBy("call_id").agg(
-        F.min("called_at").alias("called_at"), F.min("arrived_at").alias("arrived_at")
-    )
-    # Calls first delivered within four days of running are always counted.
-    on_time = calls.filter(F.col("arrived_at") <= F.col("called_at") + F.expr("INTERVAL 4 DAYS"))
-    want = {
-        r.w: r.n
-        for r in flags.join(on_time, "call_id")
-        .groupBy(F.date_trunc("hour", "called_at").alias("w"))
-        .agg(F.count("*").alias("n"))
-        .collect()
-    }
-    assert got == want
+    got = streams.stream_notice_counts_hourly(spark, split_tables, str(tmp_path), max_files=1)
+    calls = read_table(spark, split_tables, "check_calls").select("call_id", "called_at").dropDuplicates(["call_id"])
+    matching = call_jobs.quotient_notices(spark, split_tables).select("call_id").distinct()
+    hours = matching.join(calls, "call_id").groupBy(F.date_trunc("hour", "called_at").alias("window_start"))
+    _same(got, hours.agg(F.count("*").alias("notices")))
+
 
 
 def test_events_notices(spark, sf001, tmp_path):
@@ -151,3 +142,15 @@ def test_expected_merge_stream_with_newest_corrections_first(spark, data_root, t
     got = streams.stream_expected_merge(spark, str(target), str(tmp_path / "out"), max_files=1)
     want = expected_merge(read_table(spark, str(target), "check_calls"), read_table(spark, str(target), "expected_updates"))
     _same(got, want)
+
+
+def test_keyed_table_folds_many_batches(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ["k"], order_by="n")
+    for i in range(5):
+        table.upsert_batch(spark.createDataFrame([(1, i, i), (10 + i, 0, i)], "k int, n int, v int"), i)
+    before = {tuple(r) for r in table.read(spark).collect()}
+    table.fold(spark, after=3)
+    assert table.read_all(spark).select("batch_id").distinct().count() == 1
+    assert {tuple(r) for r in table.read(spark).collect()} == before
+    table.upsert_batch(spark.createDataFrame([(1, 9, 9)], "k int, n int, v int"), 5)
+    assert (1, 9, 9) in {tuple(r) for r in table.read(spark).collect()}
