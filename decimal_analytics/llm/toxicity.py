@@ -28,15 +28,15 @@ FEATURES = 1 << 18
 # Lengths of the word beginnings that count as features.
 PREFIXES = (4, 5, 6)
 # Standard errors by which a feature's frequencies must differ between toxic and clean documents.
-DISTINCT = 4.0
+DISTINCT = 2.5
 # Labelled documents of each label that the model is fitted on, chosen by a hash of their id.
 SAMPLE_DOCUMENTS = 2000
 # A marker word is this many times as frequent in toxic documents as in clean ones.
 MARKER_RATIO = 20
 STEPS = 150
-PENALTY = 2e-4
+PENALTY = 1e-3
 # Expected grade from which a document is rejected.
-REJECTED = 0.6
+REJECTED = 0.5
 REMEMBERED_WORDS = 200_000
 
 
@@ -85,6 +85,8 @@ class OrdinalModel:
         penalty, by Adam steps over all rows."""
         grades = np.asarray(grades)
         top = int(grades.max()) if len(grades) else 0
+        if not top:  # nothing toxic to learn from: everything is clean
+            return cls(np.zeros(FEATURES, np.float32), np.array([np.inf]))
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         every = np.concatenate([*rows, np.empty(0, np.int32)])
         used, columns = np.unique(every, return_inverse=True)
@@ -103,7 +105,7 @@ class OrdinalModel:
         slope, square = np.zeros_like(values), np.zeros_like(values)
         balance = 1 / np.maximum(np.bincount(grades > 0, minlength=2), 1)
         importance = balance[(grades > 0).astype(int)] / 2
-        for step in range(1, STEPS + 1) if top else ():
+        for step in range(1, STEPS + 1):
             weights, first, gaps = values[: len(used)], values[len(used)], np.exp(values[len(used) + 1 :])
             limits = np.concatenate(([-np.inf, first], first + np.cumsum(gaps), [np.inf]))
             score = np.bincount(owner, weights[columns], len(rows))
@@ -124,7 +126,7 @@ class OrdinalModel:
             values -= 0.05 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights = np.zeros(FEATURES, np.float32)
         weights[used] = values[: len(used)]
-        first, gaps = values[len(used)] if top else np.inf, np.exp(values[len(used) + 1 :])
+        first, gaps = values[len(used)], np.exp(values[len(used) + 1 :])
         return cls(weights, np.concatenate(([first], first + np.cumsum(gaps))))
 
     def grader(self) -> Callable[[str | None], float]:
