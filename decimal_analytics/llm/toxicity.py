@@ -36,7 +36,7 @@ MARKER_RATIO = 20
 STEPS = 150
 PENALTY = 1e-3
 # Expected grade from which a document is rejected.
-REJECTED = 0.5
+REJECTED = 0.4
 REMEMBERED_WORDS = 200_000
 
 
