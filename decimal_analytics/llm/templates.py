@@ -41,11 +41,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
     marks = F.transform(lines, lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("h"), F.xxhash64(x)))
     # Tokens are made inside the generator, whose output later steps read without repeating the work.
     parsed = F.transform(lines, lambda x: F.named_struct(F.lit("h"), F.xxhash64(x), F.lit("tokens"), line_tokens(x)))
-    keyed = docs.filter(F.col("text").isNotNull()).select(
+    # What holds for the whole document is worked out before its lines become rows, not once for each.
+    whole = docs.filter(F.col("text").isNotNull()).select(
         row_key(F.col("doc_id"), F.col("text")).alias("key"),
         F.slice(F.sort_array(marks, asc=False), 1, 2).alias("top"),
-        F.posexplode(parsed).alias("line", "own"),
+        "text",
     )
+    keyed = whole.select("key", "top", F.posexplode(parsed).alias("line", "own"))
     first, second = F.get("top", F.lit(0))["h"], F.get("top", F.lit(1))["h"]
     around = F.when(F.col("own.h") == first, second).otherwise(first)
     return (
