@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm.common import materialize, read_table, row_key
+from decimal_analytics.operators.joins import lookup_join
 
 LEADING_TOKENS = 4
 MIN_TOKENS = 4
@@ -64,10 +65,17 @@ def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Lines that fit a template recurring across documents: key, line."""
+    """Lines that fit a template recurring across documents: key, line.
+
+    Each join on leaves reads and writes tables, so that one leaf with many
+    lines can be split over tasks where its lines have to be shuffled.
+    """
     lines = document_lines(docs)
-    leaves = _recurring(lines.drop("tokens"), min_documents)
-    likely = materialize(lines.join(leaves, "leaf", "left_semi"), "template-lines")
+    leaves = materialize(_recurring(lines.drop("tokens"), min_documents), "leaves")
+    # Joined tokens take a fraction of an array's room in a shuffle; none holds a space.
+    lines = lines.withColumn("tokens", F.array_join("tokens", " "))
+    likely = materialize(lookup_join(lines, leaves, "leaf", "left_semi"), "template-lines")
+    likely = likely.withColumn("tokens", F.split("tokens", " "))
     size = likely.groupBy("leaf").agg(F.count("*").alias("n"))
     counted = likely.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token")
     commonest = counted.agg(F.count("*").alias("k")).groupBy("leaf", "at").agg(F.max(F.struct("k", "token")).alias("top"))
@@ -79,9 +87,11 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         .select("leaf", F.col("places.token").alias("template"))
     )
     same = F.size(F.filter("tokens", lambda t, i: F.get("template", i) == t))
-    fitting = likely.join(template, "leaf").filter(same >= FITTING_SHARE * F.size("tokens"))
-    fitting = fitting.select("leaf", "around", "key", "line")
-    return fitting.join(_recurring(fitting, min_documents), "leaf", "left_semi").select("key", "line")
+    fitting = lookup_join(likely, materialize(template, "templates"), "leaf", "inner")
+    fitting = fitting.filter(same >= FITTING_SHARE * F.size("tokens")).select("leaf", "around", "key", "line")
+    fitting = materialize(fitting, "fitting-lines")
+    recurring = materialize(_recurring(fitting, min_documents), "recurring-leaves")
+    return lookup_join(fitting, recurring, "leaf", "left_semi").select("key", "line")
 
 
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
