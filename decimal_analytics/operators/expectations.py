@@ -78,23 +78,31 @@ def expected_merge(calls: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def versions_to_history(versions: DataFrame) -> DataFrame:
-    """History rows from one row per version ``(call_id, kind, valid_from, expected)``.
-
-    ``kind`` 0 is the call's own value and 1 a correction; versions are
-    numbered by ``(kind, valid_from)`` and each is valid until the next one
-    starts.  Numbering cuts each call's versions into time slices (see
-    :mod:`decimal_analytics.operators.ordering`), so a call with a third of all
-    corrections is not sorted in one task.
+def versions_to_history(own: DataFrame, corrections: DataFrame) -> DataFrame:
+    """History rows from each call's own version and its corrections, one per instant.
+
+    Both have ``(call_id, valid_from, expected)``.  A call's own value is version
+    0 and ends with its first correction; each correction is valid until the
+    next one starts.  Only corrections are put in order, in time slices (see
+    :mod:`decimal_analytics.operators.ordering`), so a call with a third of
+    them is not sorted in one task and calls without any take no part.
+    Corrections of calls missing from ``own`` are left out.
     """
-    placed = position_and_next(versions, "call_id", "valid_from", group=("kind",))
-    return placed.select(
+    # A correction without an instant comes first, and leaves the end of version 0 open.
+    dated = F.count("valid_from") == F.count(F.lit(1))
+    first = corrections.groupBy("call_id").agg(F.when(dated, F.min("valid_from")).alias("valid_to"))
+    originals = own.join(first, "call_id", "left").select(
+        "call_id", F.lit(0).alias("version"), "expected", "valid_from", "valid_to"
+    )
+    known = corrections.join(own.select("call_id"), "call_id", "left_semi")
+    later = position_and_next(known, "call_id", "valid_from").select(
         "call_id",
-        (F.col("position") - 1).cast("int").alias("version"),
+        F.col("position").cast("int").alias("version"),
         "expected",
         "valid_from",
         F.col("next_valid_from").alias("valid_to"),
     )
+    return originals.unionByName(later)
 
 
 def own_versions(calls: DataFrame) -> DataFrame:
@@ -102,7 +110,6 @@ def own_versions(calls: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("expected", "called_at"), F.col("attempt")).alias("latest")
     return calls.groupBy("call_id").agg(latest).select(
         "call_id",
-        F.lit(0).alias("kind"),
         F.col("latest.called_at").alias("valid_from"),
         F.col("latest.expected").alias("expected"),
     )
@@ -111,7 +118,7 @@ def own_versions(calls: DataFrame) -> DataFrame:
 def correction_versions(updates: DataFrame) -> DataFrame:
     """One version per (call, correction instant), holding the greatest value of that instant."""
     return updates.groupBy("call_id", "updated_at").agg(F.max("expected").alias("expected")).select(
-        "call_id", F.lit(1).alias("kind"), F.col("updated_at").alias("valid_from"), "expected"
+        "call_id", F.col("updated_at").alias("valid_from"), "expected"
     )
 
 
@@ -123,6 +130,4 @@ def expected_history(calls: DataFrame, updates: DataFrame) -> DataFrame:
     value).  ``valid_to`` is the next version's ``valid_from``.  Corrections of
     unknown calls are left out.
     """
-    own = own_versions(calls)
-    corrections = correction_versions(updates).join(own.select("call_id"), "call_id", "left_semi")
-    return versions_to_history(own.unionByName(corrections))
+    return versions_to_history(own_versions(calls), correction_versions(updates))

@@ -124,23 +124,19 @@ def upsert_history(
         F.max(F.col("attempt")).alias("attempt"),
     )
     own_table.upsert_batch(own, batch_id)
-    correction_table.write_batch(expectations.correction_versions(corrections).drop("kind"), batch_id)
+    correction_table.write_batch(expectations.correction_versions(corrections), batch_id)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """History rows (call_id, version, expected, valid_from, valid_to) from the table."""
     own_table, correction_table = history_tables(path)
-    own = own_table.read(spark).select(
-        "call_id", F.lit(0).alias("kind"), "valid_from", "expected"
-    )
+    own = own_table.read(spark).select("call_id", "valid_from", "expected")
     corrections = (
         correction_table.read_all(spark)
         .groupBy("call_id", "valid_from")
         .agg(F.max("expected").alias("expected"))
-        .join(own.select("call_id"), "call_id", "left_semi")
-        .select("call_id", F.lit(1).alias("kind"), "valid_from", "expected")
     )
-    return expectations.versions_to_history(own.unionByName(corrections))
+    return expectations.versions_to_history(own, corrections)
 
 
 def expected_history(
