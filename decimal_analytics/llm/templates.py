@@ -7,9 +7,11 @@ form the template and the others become variable fields.  A line that fits its
 leaf's template is boilerplate if the template recurs across documents.
 
 A copied document repeats all its lines in the same surroundings.  So that this
-does not count as recurrence, a template is counted once for each distinct
-longest other line of the documents that hold it; whole copies are left to the
-near-duplicate join.
+does not count as recurrence, a template is counted once for each family of
+documents that hold it.  Documents with text of their own, of which neither the
+beginnings nor the ends of lines stand elsewhere, are families of one; the others
+are copies or near copies and belong together if they share their rarest lines.
+Whole copies are left to the near-duplicate join.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm.common import materialize, read_table, row_key
+from decimal_analytics.llm.components import components
 from decimal_analytics.operators.joins import lookup_join
 
 LEADING_TOKENS = 4
@@ -27,6 +30,12 @@ MIN_DOCUMENTS = 10
 CONSTANT_SHARE = 0.5
 # Share of a line's tokens that must equal the template's.
 FITTING_SHARE = 0.7
+# Tokens at either end of a line by which a changed copy of it is still known.
+END_TOKENS = 6
+# Share of a document's tokens in lines of its own from which it is no near copy.
+OWN_SHARE = 0.1
+# Rarest line ends by which near copies find each other.
+RAREST = 4
 FIELD = "<*>"
 
 
@@ -37,31 +46,54 @@ def line_tokens(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with enough tokens: key, line (number from 0), leaf, around, tokens."""
-    lines = F.split("text", "\n")
-    marks = F.transform(lines, lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("h"), F.xxhash64(x)))
+    """One row per line with tokens: key, whole (hash of the text), line (number from 0), size, leaf, ends, tokens (joined)."""
     # Tokens are made inside the generator, whose output later steps read without repeating the work.
-    parsed = F.transform(lines, lambda x: F.named_struct(F.lit("h"), F.xxhash64(x), F.lit("tokens"), line_tokens(x)))
-    # What holds for the whole document is worked out before its lines become rows, not once for each.
+    parsed = F.transform(F.split("text", "\n"), line_tokens)
     whole = docs.filter(F.col("text").isNotNull()).select(
-        row_key(F.col("doc_id"), F.col("text")).alias("key"),
-        F.slice(F.sort_array(marks, asc=False), 1, 2).alias("top"),
-        "text",
+        row_key(F.col("doc_id"), F.col("text")).alias("key"), F.xxhash64("text").alias("whole"), "text"
     )
-    keyed = whole.select("key", "top", F.posexplode(parsed).alias("line", "own"))
-    first, second = F.get("top", F.lit(0))["h"], F.get("top", F.lit(1))["h"]
-    around = F.when(F.col("own.h") == first, second).otherwise(first)
-    return (
-        keyed.filter(F.size("own.tokens") >= MIN_TOKENS)
-        .select("key", "line", around.alias("around"), F.col("own.tokens").alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)]))
+    lines = whole.select("key", "whole", F.posexplode(parsed).alias("line", "tokens")).filter(F.size("tokens") > 0)
+    first = F.xxhash64(F.lit(0), F.slice("tokens", 1, END_TOKENS))
+    last = F.xxhash64(F.lit(1), F.slice("tokens", -F.least(F.size("tokens"), F.lit(END_TOKENS)), END_TOKENS))
+    return lines.select(
+        "key",
+        "whole",
+        "line",
+        F.size("tokens").alias("size"),
+        F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)]).alias("leaf"),
+        F.array(first, last).alias("ends"),
+        # Joined tokens take a fraction of an array's room; none holds a space.
+        F.array_join("tokens", " ").alias("tokens"),
     )
 
 
-def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Leaves that occur in enough different surroundings; a hot leaf is counted in parts."""
-    parts = lines.select("leaf", "around").distinct()
-    return parts.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).select("leaf")
+def document_families(lines: DataFrame) -> DataFrame:
+    """The family of each text: whole, family.  Copies and near copies have one family."""
+    ends = lines.select("whole", "line", "size", F.explode("ends").alias("end")).distinct()
+    shared = ends.select("whole", "end").distinct().groupBy("end").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    # Counts are compared by their magnitude, as near copies miss different lines.
+    shared = materialize(shared.select("end", F.floor(F.log2("n")).alias("n")), "shared-ends")
+    found = lookup_join(ends, shared, "end", "left")
+    per_line = found.groupBy("whole", "line").agg(
+        F.first("size").alias("size"), F.min("n").isNull().alias("own"), F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "end"))).alias("ends")
+    )
+    texts = per_line.groupBy("whole").agg(
+        (F.sum(F.when(F.col("own"), F.col("size")).otherwise(0)) >= OWN_SHARE * F.sum("size")).alias("own"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ends")))).alias("ends"),
+    )
+    # Much commoner lines than the rarest are shared with strangers.
+    rarest = F.filter(F.slice("ends", 1, RAREST), lambda x: x["n"] <= F.get("ends", F.lit(0))["n"] + 1)
+    texts = materialize(texts.select("whole", F.when(~F.col("own"), rarest["end"]).alias("ends")), "texts")
+    mark = F.get("ends", F.lit(0))
+    joined = components(texts.select(mark.alias("a"), F.explode("ends").alias("b")))
+    marked = texts.select("whole", mark.alias("node")).join(joined, "node", "left")
+    return marked.select("whole", F.coalesce("component", "node", "whole").alias("family"))
+
+
+def _recurring(lines: DataFrame, group: str, min_documents: int) -> DataFrame:
+    """Groups of lines that occur in enough families; a hot group is counted in parts."""
+    parts = lines.select(group, "family").distinct()
+    return parts.groupBy(group).agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).select(group)
 
 
 def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -70,27 +102,26 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     Each join on leaves reads and writes tables, so that one leaf with many
     lines can be split over tasks where its lines have to be shuffled.
     """
-    lines = document_lines(docs)
-    leaves = materialize(_recurring(lines.drop("tokens"), min_documents), "leaves")
-    # Joined tokens take a fraction of an array's room in a shuffle; none holds a space.
-    lines = lines.withColumn("tokens", F.array_join("tokens", " "))
+    lines = materialize(document_lines(docs), "lines")
+    families = materialize(document_families(lines), "families")
+    lines = lookup_join(lines.drop("ends").filter(F.col("size") >= MIN_TOKENS), families, "whole", "inner")
+    leaves = materialize(_recurring(lines, "leaf", min_documents), "leaves")
     likely = materialize(lookup_join(lines, leaves, "leaf", "left_semi"), "template-lines")
-    likely = likely.withColumn("tokens", F.split("tokens", " "))
-    size = likely.groupBy("leaf").agg(F.count("*").alias("n"))
-    counted = likely.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token")
-    commonest = counted.agg(F.count("*").alias("k")).groupBy("leaf", "at").agg(F.max(F.struct("k", "token")).alias("top"))
-    constant = F.when(F.col("top.k") > CONSTANT_SHARE * F.col("n"), F.col("top.token"))
-    template = (
-        commonest.join(size, "leaf")
+    # A line counts once in each family, however often copies repeat it.
+    once = likely.select("leaf", "family", "tokens").distinct().withColumn("tokens", F.split("tokens", " "))
+    size = once.groupBy("leaf").agg(F.count("*").alias("n"))
+    counted = once.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.count("*").alias("k"))
+    place = F.xxhash64("at", "token")
+    constant = (
+        counted.join(size, "leaf")
         .groupBy("leaf")
-        .agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("places"))
-        .select("leaf", F.col("places.token").alias("template"))
+        .agg(F.collect_list(F.when(F.col("k") > CONSTANT_SHARE * F.col("n"), place)).alias("template"))
     )
-    same = F.size(F.filter("tokens", lambda t, i: F.get("template", i) == t))
-    fitting = lookup_join(likely, materialize(template, "templates"), "leaf", "inner")
-    fitting = fitting.filter(same >= FITTING_SHARE * F.size("tokens")).select("leaf", "around", "key", "line")
-    fitting = materialize(fitting, "fitting-lines")
-    recurring = materialize(_recurring(fitting, min_documents), "recurring-leaves")
+    places = F.transform(F.split("tokens", " "), lambda t, i: F.xxhash64(i, t))
+    fitting = lookup_join(likely.withColumn("places", places), materialize(constant, "templates"), "leaf", "inner")
+    fits = F.size(F.array_intersect("places", "template")) >= FITTING_SHARE * F.col("size")
+    fitting = materialize(fitting.filter(fits).select("leaf", "family", "key", "line"), "fitting-lines")
+    recurring = materialize(_recurring(fitting, "leaf", min_documents), "recurring-leaves")
     return lookup_join(fitting, recurring, "leaf", "left_semi").select("key", "line")
 
 

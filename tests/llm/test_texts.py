@@ -127,6 +127,28 @@ def test_recurring_lines_go_and_copies_stay(spark, odd_documents):
     assert templates.drop_template_lines(docs).count() == docs.count()
 
 
+def unlike(i, n=8):
+    """Words that no other number gives."""
+    return " ".join(f"{c}{i}".translate({48 + d: 97 + d for d in range(10)}) for c in "klmnpqrstuvwxyz"[:n])
+
+
+def test_lines_beside_a_long_shared_notice_go(spark):
+    notice = "this long notice stands on every page of the site and is by far its longest line"
+    footer, menu = "home news sport weather travel", "all pages of this site are free"
+    rows = [(i, "\n".join([menu, notice, unlike(i), notice, footer])) for i in range(12)]
+    # Near copies of one text: each has another word changed.
+    base = [unlike(100 + k, 15).split() for k in range(8)]
+    near = [[[f"new{chr(97 + i)}" if (k, j) == (i % 8, i % 15) else w for j, w in enumerate(line)] for k, line in enumerate(base)] for i in range(24)]
+    rows += [(100 + i, "\n".join(map(" ".join, lines))) for i, lines in enumerate(near)]
+    # Texts that all came twice, with the same line below.
+    rows += [(200 + i, f"{unlike(200 + i // 2)}\nprinted by the village press") for i in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_template_lines(docs).collect()}
+    assert all(got[i] == unlike(i) for i in range(12))
+    assert all(got[i] == text for i, text in rows if 100 <= i < 200)
+    assert all(got[200 + i] == unlike(200 + i // 2) for i in range(24))
+
+
 def test_languages_of_odd_and_new_texts(spark, odd_documents, no_documents):
     speech = {"aa": "kalo miku taro neso ", "bb": "zwirp schtrof klumpf grantz "}
     train = [(i, speech[x] * (5 + i), x) for i in range(10) for x in speech]
