@@ -2,9 +2,11 @@
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens,
 then by their leading tokens, with fields that hold digits generalised from the
-start.  In each leaf that recurs, the tokens that most lines share at a position
-form the template and the others become variable fields.  A line that fits its
-leaf's template is boilerplate if the template recurs across documents.
+start.  A leaf that recurs can hold several templates: the tokens that stand at
+their position in enough documents are constant, the others variable fields, and
+lines with the same constants have one template.  The tokens that most lines of
+the leaf share form one more, for fields with a few common values.  A line that
+fits a template is boilerplate if the template recurs across documents.
 
 A copied document repeats all its lines in the same surroundings.  So that this
 does not count as recurrence, a template is counted once for each family of
@@ -28,7 +30,7 @@ MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
 # Share of a leaf's lines that must agree on a token for it to be part of the template.
 CONSTANT_SHARE = 0.5
-# Share of a line's tokens that must equal the template's.
+# Share of a line's tokens that must be constants of the template.
 FITTING_SHARE = 0.7
 # Tokens at either end of a line by which a changed copy of it is still known.
 END_TOKENS = 6
@@ -115,14 +117,23 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     constant = (
         counted.join(size, "leaf")
         .groupBy("leaf")
-        .agg(F.collect_list(F.when(F.col("k") > CONSTANT_SHARE * F.col("n"), place)).alias("template"))
+        .agg(
+            F.collect_list(F.when(F.col("k") >= min_documents, place)).alias("frequent"),
+            F.collect_list(F.when(F.col("k") > CONSTANT_SHARE * F.col("n"), place)).alias("common"),
+        )
     )
     places = F.transform(F.split("tokens", " "), lambda t, i: F.xxhash64(i, t))
-    fitting = lookup_join(likely.withColumn("places", places), materialize(constant, "templates"), "leaf", "inner")
-    fits = F.size(F.array_intersect("places", "template")) >= FITTING_SHARE * F.col("size")
-    fitting = materialize(fitting.filter(fits).select("leaf", "family", "key", "line"), "fitting-lines")
-    recurring = materialize(_recurring(fitting, "leaf", min_documents), "recurring-leaves")
-    return lookup_join(fitting, recurring, "leaf", "left_semi").select("key", "line")
+    placed = lookup_join(likely.withColumn("places", places), materialize(constant, "constants"), "leaf", "inner")
+    placed = placed.withColumn("own", F.array_intersect("places", "frequent"))
+    enough = FITTING_SHARE * F.col("size")
+    fits = F.array(
+        F.when(F.size("own") >= enough, F.xxhash64("leaf", "own")),
+        F.when(F.size(F.array_intersect("places", "common")) >= enough, F.col("leaf")),
+    )
+    fitting = placed.select("family", "key", "line", F.explode(F.array_compact(fits)).alias("template"))
+    fitting = materialize(fitting, "fitting-lines")
+    recurring = materialize(_recurring(fitting, "template", min_documents), "recurring-templates")
+    return lookup_join(fitting, recurring, "template", "left_semi").select("key", "line")
 
 
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

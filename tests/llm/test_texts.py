@@ -149,6 +149,15 @@ def test_lines_beside_a_long_shared_notice_go(spark):
     assert all(got[200 + i] == unlike(200 + i // 2) for i in range(24))
 
 
+def test_templates_that_begin_alike_all_go(spark):
+    endings = ["guide before you write to us", "rules when posting a comment", "terms that hold for orders", "notes by {} on this site"]
+    rows = [(i, f"{unlike(i)}\nplease read all the {endings[i % 4].format(unlike(i, 1))}") for i in range(48)]
+    rows.append((90, f"{unlike(90)}\nplease read all the poems of my late aunt"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_template_lines(docs).collect()}
+    assert got == {i: unlike(i) for i in range(48)} | {90: rows[-1][1]}
+
+
 def test_languages_of_odd_and_new_texts(spark, odd_documents, no_documents):
     speech = {"aa": "kalo miku taro neso ", "bb": "zwirp schtrof klumpf grantz "}
     train = [(i, speech[x] * (5 + i), x) for i in range(10) for x in speech]
