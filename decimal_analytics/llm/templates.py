@@ -10,9 +10,10 @@ fits a template is boilerplate if the template recurs across documents.
 
 A copied document repeats all its lines in the same surroundings.  So that this
 does not count as recurrence, a template is counted once for each family of
-documents that hold it.  Documents with text of their own, of which neither the
-beginnings nor the ends of lines stand elsewhere, are families of one; the others
-are copies or near copies and belong together if they share their rarest lines.
+documents that hold it.  A few runs of words, chosen by their hashes, stand for
+each line.  Documents with lines of which no such run stands elsewhere are families
+of one; the others are copies or near copies and belong together if they share
+their rarest runs.
 Whole copies are left to the near-duplicate join.
 """
 
@@ -26,18 +27,21 @@ from decimal_analytics.llm.components import components
 from decimal_analytics.operators.joins import lookup_join
 
 LEADING_TOKENS = 4
-MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
+# Lines of fewer tokens than SHORT recur by chance and need twice as many documents;
+# from PASSAGE tokens on, two different documents do not agree by chance.
+SHORT, LONG, PASSAGE = 4, 25, 50
 # Share of a leaf's lines that must agree on a token for it to be part of the template.
 CONSTANT_SHARE = 0.5
 # Share of a line's tokens that must be constants of the template.
 FITTING_SHARE = 0.7
-# Tokens at either end of a line by which a changed copy of it is still known.
-END_TOKENS = 6
+# Runs of tokens by which a changed copy of a line is still known: their length and number.
+RUN_TOKENS = 5
+RUNS = 4
 # Share of a document's tokens in lines of its own from which it is no near copy.
 OWN_SHARE = 0.1
-# Rarest line ends by which near copies find each other.
-RAREST = 4
+# Rarest runs by which near copies find each other.
+RAREST = 8
 FIELD = "<*>"
 
 
@@ -48,22 +52,22 @@ def line_tokens(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with tokens: key, whole (hash of the text), line (number from 0), size, leaf, ends, tokens (joined)."""
+    """One row per line with tokens: key, whole (hash of the text), line (number from 0), size, leaf, runs, tokens (joined)."""
     # Tokens are made inside the generator, whose output later steps read without repeating the work.
     parsed = F.transform(F.split("text", "\n"), line_tokens)
     whole = docs.filter(F.col("text").isNotNull()).select(
         row_key(F.col("doc_id"), F.col("text")).alias("key"), F.xxhash64("text").alias("whole"), "text"
     )
     lines = whole.select("key", "whole", F.posexplode(parsed).alias("line", "tokens")).filter(F.size("tokens") > 0)
-    first = F.xxhash64(F.lit(0), F.slice("tokens", 1, END_TOKENS))
-    last = F.xxhash64(F.lit(1), F.slice("tokens", -F.least(F.size("tokens"), F.lit(END_TOKENS)), END_TOKENS))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - RUN_TOKENS + 1, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("tokens", i, RUN_TOKENS)))
     return lines.select(
         "key",
         "whole",
         "line",
         F.size("tokens").alias("size"),
         F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)]).alias("leaf"),
-        F.array(first, last).alias("ends"),
+        F.slice(F.sort_array(runs), 1, RUNS).alias("runs"),
         # Joined tokens take a fraction of an array's room; none holds a space.
         F.array_join("tokens", " ").alias("tokens"),
     )
@@ -71,31 +75,42 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def document_families(lines: DataFrame) -> DataFrame:
     """The family of each text: whole, family.  Copies and near copies have one family."""
-    ends = lines.select("whole", "line", "size", F.explode("ends").alias("end")).distinct()
-    shared = ends.select("whole", "end").distinct().groupBy("end").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    runs = lines.select("whole", "line", "size", F.explode("runs").alias("run")).distinct()
+    shared = runs.select("whole", "run").distinct().groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     # Counts are compared by their magnitude, as near copies miss different lines.
-    shared = materialize(shared.select("end", F.floor(F.log2("n")).alias("n")), "shared-ends")
-    found = lookup_join(ends, shared, "end", "left")
+    shared = materialize(shared.select("run", F.floor(F.log2("n")).alias("n")), "shared-runs")
+    found = lookup_join(runs, shared, "run", "left")
     per_line = found.groupBy("whole", "line").agg(
-        F.first("size").alias("size"), F.min("n").isNull().alias("own"), F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "end"))).alias("ends")
+        F.first("size").alias("size"), F.min("n").isNull().alias("own"), F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "run"))).alias("runs")
     )
     texts = per_line.groupBy("whole").agg(
         (F.sum(F.when(F.col("own"), F.col("size")).otherwise(0)) >= OWN_SHARE * F.sum("size")).alias("own"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ends")))).alias("ends"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"),
     )
     # Much commoner lines than the rarest are shared with strangers.
-    rarest = F.filter(F.slice("ends", 1, RAREST), lambda x: x["n"] <= F.get("ends", F.lit(0))["n"] + 1)
-    texts = materialize(texts.select("whole", F.when(~F.col("own"), rarest["end"]).alias("ends")), "texts")
-    mark = F.get("ends", F.lit(0))
-    joined = components(texts.select(mark.alias("a"), F.explode("ends").alias("b")))
+    rarest = F.filter(F.slice("runs", 1, RAREST), lambda x: x["n"] <= F.get("runs", F.lit(0))["n"] + 1)
+    texts = materialize(texts.select("whole", F.when(~F.col("own"), rarest["run"]).alias("runs")), "texts")
+    mark = F.get("runs", F.lit(0))
+    joined = components(texts.select(mark.alias("a"), F.explode("runs").alias("b")))
     marked = texts.select("whole", mark.alias("node")).join(joined, "node", "left")
     return marked.select("whole", F.coalesce("component", "node", "whole").alias("family"))
 
 
+def needed_documents(size: Column, min_documents: int) -> Column:
+    """Different documents in which a line of ``size`` tokens must occur to be boilerplate."""
+    return (
+        F.when(size < SHORT, 2 * min_documents)
+        .when(size < LONG, min_documents)
+        .when(size < PASSAGE, max(2, min_documents // 2))
+        .otherwise(2)
+    )
+
+
 def _recurring(lines: DataFrame, group: str, min_documents: int) -> DataFrame:
-    """Groups of lines that occur in enough families; a hot group is counted in parts."""
-    parts = lines.select(group, "family").distinct()
-    return parts.groupBy(group).agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).select(group)
+    """Groups of equally long lines that occur in enough families; a hot group is counted in parts."""
+    parts = lines.select(group, "size", "family").distinct()
+    counted = parts.groupBy(group, "size").agg(F.count("*").alias("n"))
+    return counted.filter(F.col("n") >= needed_documents(F.col("size"), min_documents)).select(group)
 
 
 def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -106,19 +121,19 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     """
     lines = materialize(document_lines(docs), "lines")
     families = materialize(document_families(lines), "families")
-    lines = lookup_join(lines.drop("ends").filter(F.col("size") >= MIN_TOKENS), families, "whole", "inner")
+    lines = lookup_join(lines.drop("runs"), families, "whole", "inner")
     leaves = materialize(_recurring(lines, "leaf", min_documents), "leaves")
     likely = materialize(lookup_join(lines, leaves, "leaf", "left_semi"), "template-lines")
     # A line counts once in each family, however often copies repeat it.
     once = likely.select("leaf", "family", "tokens").distinct().withColumn("tokens", F.split("tokens", " "))
-    size = once.groupBy("leaf").agg(F.count("*").alias("n"))
+    size = once.groupBy("leaf").agg(F.count("*").alias("n"), F.first(F.size("tokens")).alias("size"))
     counted = once.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.count("*").alias("k"))
     place = F.xxhash64("at", "token")
     constant = (
         counted.join(size, "leaf")
         .groupBy("leaf")
         .agg(
-            F.collect_list(F.when(F.col("k") >= min_documents, place)).alias("frequent"),
+            F.collect_list(F.when(F.col("k") >= needed_documents(F.col("size"), min_documents), place)).alias("frequent"),
             F.collect_list(F.when(F.col("k") > CONSTANT_SHARE * F.col("n"), place)).alias("common"),
         )
     )
@@ -130,7 +145,7 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         F.when(F.size("own") >= enough, F.xxhash64("leaf", "own")),
         F.when(F.size(F.array_intersect("places", "common")) >= enough, F.col("leaf")),
     )
-    fitting = placed.select("family", "key", "line", F.explode(F.array_compact(fits)).alias("template"))
+    fitting = placed.select("family", "key", "line", "size", F.explode(F.array_compact(fits)).alias("template"))
     fitting = materialize(fitting, "fitting-lines")
     recurring = materialize(_recurring(fitting, "template", min_documents), "recurring-templates")
     return lookup_join(fitting, recurring, "template", "left_semi").select("key", "line")
@@ -141,8 +156,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 
     Adds n_dropped (lines removed) and replaces text.  Null texts stay null, a
     text made of such lines only becomes empty, and every other line keeps its
-    wording and order.  Repeated rows are treated alike.  Lines of fewer than
-    four tokens always stay.
+    wording and order.  Repeated rows are treated alike.  ``min_documents``
+    holds for lines of usual length; short lines need more, long passages fewer.
     """
     drops = template_lines(docs, min_documents).distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
     joined = docs.alias("d").join(

@@ -158,6 +158,15 @@ def test_templates_that_begin_alike_all_go(spark):
     assert got == {i: unlike(i) for i in range(48)} | {90: rows[-1][1]}
 
 
+def test_short_lines_and_shared_passages_go(spark):
+    passage = " ".join(unlike(900 + k) for k in range(7))
+    rows = [(i, f"{unlike(i)}\nAll rights reserved.") for i in range(20)] + [(30 + i, f"{unlike(30 + i)}\nRead more") for i in range(9)]
+    rows += [(50 + i, f"{unlike(50 + i, 15)}\n{passage}") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_template_lines(docs).collect()}
+    assert got == {i: text if 30 <= i < 50 else text.split("\n")[0] for i, text in rows}
+
+
 def test_languages_of_odd_and_new_texts(spark, odd_documents, no_documents):
     speech = {"aa": "kalo miku taro neso ", "bb": "zwirp schtrof klumpf grantz "}
     train = [(i, speech[x] * (5 + i), x) for i in range(10) for x in speech]
