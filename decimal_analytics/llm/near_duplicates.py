@@ -302,15 +302,32 @@ def _or(name: str, other: Column) -> Column:
     return F.coalesce(F.col(name), other).alias(name)
 
 
+def row_hash() -> Column:
+    """What tells rows apart whose ids are null or repeated: a hash of id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def row_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Class of near duplicates of each row hash: row_hash, row_class."""
+    classes = similar_documents(docs.select(row_hash().alias("doc_id"), "text"), threshold)
+    return classes.select(F.col("doc_id").alias("row_hash"), F.col("class_id").alias("row_class")).distinct()
+
+
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each class of near duplicates (the least doc_id), with all columns.
+    """One row of each class of near duplicates (the least doc_id, null last), with all columns.
 
-    Rows that repeat an id stay or go together.  Documents without words and
-    rows with a null id all stay.
+    Rows are told apart by id and text, so an id may stand for several texts or
+    be null.  Of rows that agree in both, one stays.  Different documents
+    without words all stay.
     """
-    classes = similar_documents(docs, threshold)
-    extra = classes.filter(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("extra_id"), "left_anti")
+    rows = docs.select(row_hash().alias("row_hash"), "doc_id").groupBy("row_hash", "doc_id").agg(F.count("*").alias("row_copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash", "row_copies")).alias("first")
+    kept = rows.join(row_classes(docs, threshold), "row_hash").groupBy("row_class").agg(first)
+    kept = materialize(kept.select("first.row_hash", "first.row_copies"), "kept-rows")
+    found = docs.withColumn("row_hash", row_hash())
+    single = found.join(kept.filter("row_copies = 1"), "row_hash", "left_semi")
+    repeated = found.join(kept.filter("row_copies > 1"), "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,6 +45,13 @@ def test_similar_documents_equal_brute_force(spark, odd_documents):
     assert {r.doc_id for r in kept.collect()} == set(reached)
 
 
+def test_one_row_stays_of_repeated_and_null_ids(spark):
+    first, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, first), (1, first), (2, first), (2, other), (None, other), (None, third), (None, third), (5, None), (6, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, first), (2, other), (None, third), (5, None), (6, None)], key=repr)
+
+
 def test_blocks_of_a_group_report_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
     base = [f"w{i}" for i in range(300)]
