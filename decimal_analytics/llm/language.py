@@ -60,7 +60,10 @@ def _slots(grams: np.ndarray, factor: int) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """Languages and, per slot, the bitmask of those whose filter has the slot set."""
+    """Languages and, per slot, the bitmask of those whose filter has the slot set.
+
+    ``masks`` has a row for each word of the bitmask, as many as the languages need.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -68,37 +71,45 @@ class LanguageFilters:
 
     @classmethod
     def learn(cls, texts: Iterable[tuple[str, str]]) -> LanguageFilters:
-        """From (language, text) pairs, for up to 64 languages."""
+        """From (language, text) pairs."""
         by_language: dict[str, list[str]] = {}
         for language, text in texts:
             by_language.setdefault(language, []).append(text)
         languages = sorted(by_language)
-        if len(languages) > 64:
-            raise ValueError("the bitmask holds 64 languages")
-        masks = np.zeros(SLOTS, np.uint8 if len(languages) <= 8 else np.uint64)
+        kind = np.dtype(np.uint8 if len(languages) <= 8 else np.uint64)
+        masks = np.zeros((max(1, -(-len(languages) // (8 * kind.itemsize))), SLOTS), kind)
         counted = [np.unique(_grams(f" {'  '.join(by_language[x])} ")[0], return_counts=True) for x in languages]
         every = np.unique(np.concatenate([g for g, _ in counted])) if counted else np.empty(0, np.uint64)
-        shares = np.zeros((len(languages), len(every)))
-        for i, (grams, counts) in enumerate(counted):
-            shares[i, np.searchsorted(every, grams)] = np.where(counts >= MIN_COUNT, counts / max(1, counts.sum()), 0)
-        top = shares.max(0) if len(languages) else np.empty(0)
-        for i in range(len(languages)):
-            own = every[(shares[i] > 0) & (shares[i] >= CONTAINED * top)]
+        top = np.zeros(len(every))
+        shares = [np.where(counts >= MIN_COUNT, counts / max(1, counts.sum()), 0) for _, counts in counted]
+        places = [np.searchsorted(every, grams) for grams, _ in counted]
+        for place, share in zip(places, shares, strict=True):
+            top[place] = np.maximum(top[place], share)
+        false_positive = np.zeros(len(languages))
+        for i, (place, share) in enumerate(zip(places, shares, strict=True)):
+            own = every[place[(share > 0) & (share >= CONTAINED * top[place])]]
             filled = np.zeros(SLOTS, bool)
             for factor in HASHES:
                 filled[_slots(own, factor)] = True
-            masks |= filled.astype(masks.dtype) << masks.dtype.type(i)
-        filled = np.array([(masks >> masks.dtype.type(i) & masks.dtype.type(1)).mean() for i in range(len(languages))])
-        return cls(languages, masks, filled ** len(HASHES))
+            word, bit = divmod(i, 8 * kind.itemsize)
+            masks[word] |= filled.astype(kind) << kind.type(bit)
+            false_positive[i] = filled.mean() ** len(HASHES)
+        return cls(languages, masks, false_positive)
 
     def counts(self, text: str, bounds: np.ndarray) -> np.ndarray:
         """n-grams per language (and, last, in all) of the texts that start at ``bounds``."""
         grams, places = _grams(text)
-        found = self.masks[_slots(grams, HASHES[0])]
-        for factor in HASHES[1:]:
-            found &= self.masks[_slots(grams, factor)]
+        slots = [_slots(grams, factor) for factor in HASHES]
         edges = np.searchsorted(places, np.append(bounds, len(text)))
-        running = [np.concatenate(([0], np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64))) for i in range(len(self.languages))]
+        running = []
+        for word, mask in enumerate(self.masks):
+            found = mask[slots[0]]
+            for slot in slots[1:]:
+                found &= mask[slot]
+            bits = 8 * mask.itemsize
+            for bit in range(min(bits, len(self.languages) - word * bits)):
+                held = found >> found.dtype.type(bit) & found.dtype.type(1)
+                running.append(np.concatenate(([0], np.cumsum(held, dtype=np.int64))))
         return np.array([np.diff(r[edges]) for r in running] + [np.diff(edges)]).T
 
     def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
@@ -138,7 +149,7 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> La
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
     chosen = chosen.filter(F.col("n") <= per_language).select("doc_id").distinct()
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most 64 times per_language ids
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most per_language ids of each language
     return LanguageFilters.learn((r["lang"], r["text"]) for r in sample.select("lang", "text").toLocalIterator())
 
 
@@ -148,7 +159,7 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A text that is null or has no letter gives ``und`` and 0.  Ties go to the
     language first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # a few megabytes whatever the input
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # grows with the number of languages only
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -180,6 +180,12 @@ def test_languages_of_odd_and_new_texts(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language.predict_languages(odd_documents, nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_a_mask_word_has_bits():
+    speech = {f"x{i:03}": f"{unlike(i * 37 + 1000)} " for i in range(150)}
+    filters = language.LanguageFilters.learn((x, text * 5) for x, text in speech.items())
+    assert [x for x, _ in filters.predict(list(speech.values()))] == list(speech)
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     got = language.document_languages(spark, sf001).join(docs, "doc_id").filter("held_out")
