@@ -8,6 +8,8 @@
    compared with a few leaders only: if two nodes are similar and one of them is
    similar to a leader, the other cannot be far from that leader, so comparing
    with leaders at a lower threshold leaves no similar pair in separate groups.
+   A large bucket is linked in parts of bounded size, and then the parts' leaders
+   with each other at a threshold that is lowered once more.
 4. In each connected group the full shingle sets of all pairs are compared, in
    blocks of bounded size.  A block reports sums and a spanning forest, never its
    pairs, so a group of thousands of near copies stays cheap to hold and move.
@@ -36,6 +38,8 @@ RECALL = 0.999
 HASHES = 144
 WORD = re.compile(r"[^\W_]+")
 REMEMBERED_WORDS = 300_000
+# Nodes of a bucket that are linked in one part, on average.
+PART_NODES = 4096
 # Nodes, and shingles, of a group that are compared in one block.
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 4_000_000
@@ -154,25 +158,29 @@ def _groups(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[dict[
         yield held
 
 
-def link_bucket(nodes: list[int], marks: list[bytes], threshold: float) -> Iterator[tuple[int, int]]:
-    """Edges that connect all nodes of a bucket which may be similar, one per node at most."""
+def link_bucket(nodes: list[int], marks: list[bytes], threshold: float, level: int = 1) -> tuple[list[tuple[int, int]], list[int]]:
+    """Edges that connect all nodes of a bucket which may be similar, and the nodes that lead others.
+
+    At level 2 the nodes are leaders of parts.  Similar nodes of two parts can
+    each differ from their leader, so leaders are linked from further apart.
+    """
     signs = np.frombuffer(b"".join(marks), np.uint8).reshape(len(nodes), -1)
     noise = 4 * math.sqrt(threshold * (1 - threshold) / signs.shape[1])
-    near, covered = 1 - 2 * (1 - threshold) - noise, threshold + noise
+    near, covered = max(1 - 2 * level * (1 - threshold) - noise, 1 / signs.shape[1]), threshold + noise
     leaders = np.zeros(len(nodes), np.int64)
     groups = np.zeros(len(nodes), np.int64)
-    n = 0
+    edges, n = [], 0
     for i in range(len(nodes)):
         alike = (signs[leaders[:n]] == signs[i]).mean(1) if n else np.empty(0)
         close = np.flatnonzero(alike >= near)
         own = np.unique(groups[close])
-        for group in own.tolist():
-            yield nodes[i], nodes[group]
+        edges += [(nodes[i], nodes[group]) for group in own.tolist()]
         if len(own) > 1:
             groups[:n][np.isin(groups[:n], own)] = own[0]
         if not len(close) or alike[close].max() < covered:
             leaders[n], groups[n] = i, own[0] if len(own) else i
             n += 1
+    return edges, [nodes[i] for i in leaders[:n].tolist()]
 
 
 def compare_sets(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -251,6 +259,34 @@ def _verified(docs: DataFrame, members: DataFrame, width: int, threshold: float)
     return units.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(compare, "node long, root long, links long")
 
 
+def _linked(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Edges between the nodes of each bucket that may be similar: a, b."""
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    crowded = placed.groupBy("bucket").agg(F.count("*").alias("k")).filter(F.col("k") > 1)
+    parts = F.ceil(F.col("k") / PART_NODES).cast("int")
+    shared = placed.join(crowded.select("bucket", parts.alias("parts")), "bucket")
+    shared = shared.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def linked(rows: DataFrame, level: int) -> DataFrame:
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in _groups(batches, ["bucket", "part"]):
+                edges, leaders = link_bucket(group["node"], group["marks"], threshold, level)
+                # A leader of a part is a row without an edge.
+                edges += [(x, None) for x in leaders if level == 1 and group["parts"][0] > 1]
+                if edges:
+                    a, b = (pa.array(x, pa.int64()) for x in zip(*edges, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array([group["bucket"][0]] * len(a), pa.int64()), a, b], ["bucket", "a", "b"])
+
+        marked = rows.join(nodes.select("node", "marks"), "node").select("bucket", "part", "parts", "node", "marks")
+        dealt = marked.repartition(tasks, "bucket", "part").sortWithinPartitions("bucket", "part", "node")
+        return dealt.mapInArrow(link, "bucket long, a long, b long")
+
+    first = materialize(linked(shared, 1), "bucket-links")
+    leaders = first.filter(F.col("b").isNull()).select("bucket", F.col("a").alias("node"), F.lit(0).alias("part"), F.lit(1).alias("parts"))
+    return first.filter(F.col("b").isNotNull()).unionByName(linked(leaders, 2)).select("a", "b")
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, recall: float = RECALL) -> DataFrame:
     """Class and links of every document row: doc_id, class_id, n_links, text_id.
 
@@ -267,18 +303,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("buckets").alias("buckets")
     )
     nodes = materialize(nodes, "nodes")
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = placed.groupBy("bucket").agg(F.count("*").alias("k")).filter(F.col("k") > 1).select("bucket")
-    shared = placed.join(crowded, "bucket", "left_semi").join(nodes.select("node", "marks"), "node")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _groups(batches, ["bucket"]):
-            found = list(link_bucket(bucket["node"], bucket["marks"], threshold))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
-
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = shared.repartition(tasks, "bucket").sortWithinPartitions("bucket", "node").mapInArrow(link, "a long, b long")
+    edges = _linked(nodes, threshold)
     members = components(edges).join(nodes.select("node", "doc_id", "copies", "n"), "node")
     found = materialize(_verified(docs, members, width, threshold), "links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -60,6 +60,19 @@ def test_blocks_of_a_group_report_every_link(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
 
 
+def test_large_buckets_are_linked_in_parts(spark, monkeypatch):
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*base[: i * 5], f"new{i}", *base[i * 5 + 1 :]])) for i in range(60)]
+    monkeypatch.setattr(near_duplicates, "PART_NODES", 10)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.similar_documents(docs).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 59)}
+    nodes = near_duplicates.sketches(docs, 5, *near_duplicates.choose_bands()).select("node", "marks", "buckets")
+    edges = near_duplicates._linked(nodes, 0.8).collect()
+    # Parts have leaders of their own, so no node is the centre of all.
+    assert len({r.b for r in edges}) > 2
+
+
 def test_no_documents(spark, no_documents):
     assert near_duplicates.similar_documents(no_documents).count() == 0
     assert packing.pack_texts(no_documents).count() == 0
