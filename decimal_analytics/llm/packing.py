@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm.common import read_table
+from decimal_analytics.llm.near_duplicates import row_classes, row_hash
 from decimal_analytics.llm.tokens import token_count
 
 CAPACITY = 2048
@@ -132,11 +133,21 @@ def pack(docs: DataFrame, tokens: Column, source: Column, cluster: Column, capac
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in windows of 2,048 tokens; copies of a text form a cluster."""
-    return pack_texts(read_table(spark, tables, "documents"))
+    """All documents in windows of 2,048 tokens; near copies of a text form a cluster."""
+    return pack_apart(read_table(spark, tables, "documents"))
+
+
+def pack_apart(docs: DataFrame) -> DataFrame:
+    """Documents packed by their token counts, sources and classes of near duplicates."""
+    sized = docs.select(row_hash().alias("row_hash"), "doc_id", "source", token_count(F.col("text")).alias("tokens"))
+    classed = sized.join(row_classes(docs), "row_hash", "left")
+    return pack(classed, F.col("tokens"), F.col("source"), F.col("row_class"))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Documents packed by their token counts, sources, and texts equal up to case and white space."""
+    """Documents packed by their token counts, sources, and texts equal up to case and white space.
+
+    This is enough where near copies have been removed before.
+    """
     plain = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
     return pack(docs, token_count(F.col("text")), F.col("source"), F.xxhash64(plain))

@@ -103,6 +103,14 @@ def test_packed_windows_hold_everything_without_conflicts(spark, odd_documents):
         assert len(known) == len(set(known))
 
 
+def test_near_copies_do_not_share_a_window(spark):
+    text = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*text[: i * 9], f"new{i}", *text[i * 9 + 1 :]]), f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    bins = [r.bin_id for r in packing.pack_apart(docs).collect()]
+    assert len(set(bins)) == 8
+
+
 def test_neighbours_of_odd_vectors_and_copies(spark):
     nan = float("nan")
     vectors = [(i, [1.0, i / 10]) for i in range(30)] + [(100 + i, [9.0, 9.0]) for i in range(40)]
