@@ -169,7 +169,12 @@ def build_manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
     grouped = materialize(grouped.drop("group"), "leaves")
     proofs, subroots = prove(grouped.select("tree", "place", F.col("leaf").alias("hash")))
     tops, root = prove(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("place"), F.col("root").alias("hash")))
-    above = tops.join(root, "tree").select(F.col("place").alias("tree"), F.col("siblings").alias("group_siblings"), "root")
+    top = root.first()
+    above = tops.select(
+        F.col("place").alias("tree"),
+        F.col("siblings").alias("group_siblings"),
+        F.lit(bytes(top["root"]) if top else None).cast("binary").alias("root"),
+    )
     above = above.join(subroots.withColumnRenamed("root", "subroot"), "tree")
     proven = lookup_join(grouped.join(proofs, ["tree", "place"]), above, "tree")
     return proven.withColumnRenamed("tree", "group_place")
