@@ -188,7 +188,7 @@ def encoded(text: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec(path).encode(text.as_py()) for text in texts]
+        ids = [codec(path).encode(text) for text in texts.to_pylist()]
         ends = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
@@ -201,8 +201,9 @@ def decoded(ids: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        texts = [None if not one.is_valid else codec(path).decode(one.values.to_pylist()) for one in arrays]
-        return pa.array(texts, pa.string())
+        ids, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        texts = [codec(path).decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=arrays.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
 
