@@ -18,6 +18,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from decimal_analytics.operators.joins import lookup_join
+from decimal_analytics.session import fresh_dir
+
 # Width of the time slices a key's rows are cut into (one hour, in microseconds).
 SLICE_MICROS = 3_600_000_000
 
@@ -115,3 +118,24 @@ def time_then_id(ts: str, ident: str) -> Column:
     scale = F.lit(Decimal(10**20)).cast("decimal(38,0)")
     micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
     return (micros * scale + (F.col(ident).cast("decimal(38,0)") + shift)).cast("decimal(38,0)")
+
+
+def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``place``, counted from 0 within each ``group`` in ascending ``order``, null first.
+
+    Any order will do, not only one in time.  Rows are sorted across tasks and
+    written, and each task's rows of a group start where the tasks before left off, so a
+    group of any size is spread over many tasks.  Rows that tie keep any order.
+    """
+    spread = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    path = fresh_dir(rows.sparkSession, "numbered")
+    numbered = spread.select("*", F.monotonically_increasing_id().alias("_row"), F.spark_partition_id().alias("_task"))
+    numbered.write.parquet(path)
+    written = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    # One row for each group in each task; inside a struct a null group is looked up like any other.
+    piece = F.struct(F.col(group).alias("group"), F.col("_task").alias("task")).alias("_piece")
+    pieces = written.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select(piece, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    placed = lookup_join(written.select("*", piece), starts, "_piece")
+    return placed.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"))

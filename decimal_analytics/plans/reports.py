@@ -16,9 +16,10 @@ from decimal_analytics.functions import count_occurrences, line_count, strip_tra
 from decimal_analytics.operators.verdicts import ERRORED, FAILED
 from decimal_analytics.plans.call_sql import CALL_VERDICTS_SQL
 from decimal_analytics.plans.verdicts import call_verdicts
-from decimal_analytics.session import shared_dir
+from decimal_analytics.session import fresh_dir, shared_dir
 from decimal_analytics.sources import read_table
 from decimal_analytics.sources.spool_files import read_report_folder
+from decimal_analytics.sources.testcases import TESTCASES_DDL, testcases
 
 CLOSING_TAG = "</testsuites>"
 
@@ -218,3 +219,27 @@ def run_report_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
         & (F.col("reported_errors") == F.col("errored"))
     )
     return joined.withColumn("consistent", consistent)
+
+
+def report_testcase_load(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Load the test cases of all spooled reports, and set aside reports that are not intact.
+
+    A report is intact if it is a well-formed XML document once its trailer is gone; null
+    and empty ones are not.  Each report is parsed once and written under ``out_dir`` (a
+    fresh folder by default), with its cases in ``intact=true``, or with its body as it
+    came in ``intact=false``, so the two hold every report.  The folder must not exist yet.
+    Returns one row per test case.
+    """
+    out = out_dir or fresh_dir(spark, "report_testcases")
+    reports = read_table(spark, tables, "spool_reports")
+    parsed = reports.withColumn("cases", testcases(strip_trailer(F.col("body"))))
+    intact = F.col("cases").isNotNull()
+    body = F.when(~intact, F.col("body")).alias("body")
+    parsed.select("report_id", "run_id", "file_name", "spooled_at", "cases", body, intact.alias("intact")).write.partitionBy(
+        "intact"
+    ).parquet(out)
+    loaded = spark.read.schema(f"report_id long, run_id long, cases {TESTCASES_DDL}, intact boolean").parquet(out)
+    cases = loaded.filter("intact").select("report_id", "run_id", F.explode("cases").alias("case"))
+    return cases.select(
+        "report_id", "case.position", "run_id", "case.classname", "case.name", "case.seconds", "case.outcome", "case.message"
+    )

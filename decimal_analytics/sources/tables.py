@@ -89,6 +89,15 @@ LINEITEM = _schema(
     ("l_shipdate", TimestampNTZType()),
 )
 
+ORDERS = _schema(
+    ("o_orderkey", LongType()),
+    ("o_custkey", LongType()),
+    ("o_orderstatus", StringType()),
+    ("o_totalprice", DoubleType()),
+    ("o_orderdate", TimestampNTZType()),
+    ("o_orderpriority", StringType()),
+)
+
 EVENTS = _schema(
     ("event_id", LongType()),
     ("ts", TimestampNTZType()),
@@ -113,6 +122,7 @@ SCHEMAS: dict[str, StructType] = {
     "expected_updates": EXPECTED_UPDATES,
     "spool_reports": SPOOL_REPORTS,
     "lineitem": LINEITEM,
+    "orders": ORDERS,
     "events": EVENTS,
     "documents": DOCUMENTS,
 }

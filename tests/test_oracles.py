@@ -5,7 +5,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from decimal_analytics.plans import calls, checks, lineitem, reports, verdicts
+from decimal_analytics.plans import allocation, calls, checks, deployment, findings, lineitem, reports, verdicts
 from decimal_analytics.streaming import jobs as streams
 
 CASES = [
@@ -53,9 +53,13 @@ CASES = [
     ("sql_routines_deploy", calls.sql_routines_deploy, calls.SQL_ROUTINES_DEPLOY_SQL),
     ("heavy_tests_approx", calls.heavy_tests_approx, calls.HEAVY_TESTS_APPROX_SQL),
     ("scale_sensitive_calls", calls.scale_sensitive_calls, calls.SCALE_SENSITIVE_CALLS_SQL),
+    ("order_total_allocation", allocation.order_total_allocation, allocation.ORDER_TOTAL_ALLOCATION_SQL),
+    ("failure_episodes", findings.failure_episodes, findings.FAILURE_EPISODES_SQL),
+    ("conflicting_expectations", findings.conflicting_expectations, findings.CONFLICTING_EXPECTATIONS_SQL),
+    ("deploy_and_test", deployment.deploy_and_test, deployment.DEPLOY_AND_TEST_SQL),
     ("per_run_scale_results", calls.per_run_scale_results, calls.PER_RUN_SCALE_RESULTS_SQL),
 ]
-TABLES = ("lineitem", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
+TABLES = ("lineitem", "orders", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
 
 
 def _duckdb(base, sql):
