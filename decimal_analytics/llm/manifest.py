@@ -11,11 +11,12 @@ nearly all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm.common import materialize
 from decimal_analytics.operators.joins import BROADCAST_MAX_BYTES, lookup_join
+from decimal_analytics.operators.ordering import number_rows
 
 # Levels that are hashed in one step, by tasks that take 2 ** LEVELS_AT_ONCE nodes together.
 LEVELS_AT_ONCE = 4
@@ -44,25 +45,6 @@ def _parents(row: Column) -> Column:
     return F.transform(pairs, lambda i: _parent(F.get(row, 2 * i), F.get(row, 2 * i + 1)))
 
 
-def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add ``place``, counted from 0 within each group, without sorting a group in one task.
-
-    Rows are sorted across tasks and written; each task's rows of a group then
-    start where the tasks before left off.  Rows that tie in ``order`` keep any order.
-    """
-    sorted_rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    written = materialize(
-        sorted_rows.select("*", F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("task")),
-        "numbered",
-    )
-    pieces = written.groupBy(group, "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy(group).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    shift = (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
-    starts = pieces.select(F.struct(group, "task").alias("piece"), shift)
-    placed = lookup_join(written.withColumn("piece", F.struct(group, "task")), starts, "piece")
-    return placed.select(*rows.columns, (F.col("row") + F.col("shift")).alias("place"))
-
-
 def _hash_levels(nodes: DataFrame, level: int) -> DataFrame:
     """Nodes of ``level`` and of the levels above it that one step reaches, each with its sibling."""
     block = F.shiftright("place", LEVELS_AT_ONCE)
@@ -161,9 +143,9 @@ def build_manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
     rows give no manifest.  Adds place, siblings and subroot within the group, and
     group_place, group_siblings and root above it.
     """
-    placed = materialize(numbered(leaves, group, [order, "leaf"]), "leaves")
+    placed = number_rows(leaves, group, [order, "leaf"])
     groups = placed.select(F.struct(F.col(group).alias("name")).alias("group"), F.lit(0).alias("all")).distinct()
-    groups = numbered(groups, "all", ["group"]).select("group", F.col("place").alias("tree"))
+    groups = number_rows(groups, "all", ["group"]).select("group", F.col("place").alias("tree"))
     # Inside a struct a null name is looked up like any other.
     grouped = lookup_join(placed.withColumn("group", F.struct(F.col(group).alias("name"))), groups, "group")
     grouped = materialize(grouped.drop("group"), "leaves")

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from decimal_analytics.llm.manifest import build_manifest, folded_root, numbered, row_hash
+from decimal_analytics.llm.manifest import build_manifest, folded_root, row_hash
 
 
 def digest(*parts):
@@ -60,8 +60,3 @@ def test_changed_row_fails_and_repeated_rows_stand(spark, odd_documents, no_docu
     assert [row.wrong for row in rows if row.text is not None] == [False] * 5
     assert build_manifest(no_documents.withColumn("leaf", row_hash([F.col("doc_id")])), "lang", "doc_id").collect() == []
 
-
-def test_places_run_through_tasks(spark):
-    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), "id")
-    got = sorted((r.g, r.place, r.id) for r in numbered(rows.repartition(7), "g", ["id"]).collect())
-    assert got == sorted((i % 3, i // 3, i) for i in range(1000))
