@@ -7,9 +7,10 @@ that links to blocked ones is suspect), each as a personalised PageRank.  A page
 without a rule is blocked if its host has gathered more distrust than trust.
 
 Links are the absolute addresses in a page's ``href`` attributes.  Relative
-ones stay on the host and add nothing.  A host and its parent domain, such as
+ones stay on the host and add nothing.  A host and a parent domain, such as
 ``blog.site.org`` and ``site.org``, are linked both ways because they are run
-together.
+together, but only if the parent is itself the host of a page or of a link: nobody
+runs all of ``co.uk``.  Numeric addresses have no parents.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # (host and path, verdict); a rule covers the host and all its subdomains.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 DAMPING = 0.85
-STEPS = 8
+# Ranks have settled when this share of them, or less, moves between two written tables.
+SETTLED = 0.001
 # Steps between two written tables, so that no plan grows with the number of steps.
-STEPS_PER_TABLE = 4
+STEPS_PER_TABLE = 8
+NUMERIC_HOST = r"^\[|(^|\.)[0-9]+(:[0-9]*)?$"
 
 
 def url_host(url: Column) -> Column:
@@ -63,19 +66,19 @@ def host_links(pages: DataFrame) -> DataFrame:
     named = pages.select(url_host(F.col("url")).alias("src"), F.explode(href).alias("to"))
     named = named.select("src", url_host(F.col("to")).alias("dst")).distinct()
     every = hosts.unionByName(named.select(F.col("dst").alias("src"))).distinct()
-    # All parent domains of at least two labels, each linked with the one below it.
+    # All parent domains of at least two labels that are hosts themselves.
     labels = F.split("src", r"\.")
     depth = F.size(labels) - 1
-    chain = every.filter(depth >= 2).select(
-        labels.alias("l"), F.explode(F.sequence(F.lit(1), depth - 1)).alias("i")
+    parents = every.filter((depth >= 2) & ~F.col("src").rlike(NUMERIC_HOST)).select(
+        F.col("src").alias("dst"), labels.alias("l"), F.explode(F.sequence(F.lit(2), depth)).alias("i")
     )
-    family = chain.select(_domain(F.col("i")).alias("src"), _domain(F.col("i") + 1).alias("dst"))
+    family = parents.select(_domain(F.col("i")).alias("src"), "dst").join(every, "src", "left_semi")
     edges = named.unionByName(family).unionByName(family.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return edges.filter((F.col("src") != F.col("dst")) & (F.col("src") != "") & (F.col("dst") != "")).distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Personalised PageRank of several kinds at once.
+def spread(links: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
+    """Personalised PageRank of several kinds at once, until the ranks settle.
 
     ``links`` has kind, src, dst and ``seeds`` has kind, host, weight; each
     kind's weights are scaled to a sum of 1.  Returns kind, host, rank for the
@@ -86,19 +89,23 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
     start = materialize(start, "seeds")
     out = links.groupBy("kind", "src").agg(F.count("*").alias("n"))
     edges = materialize(links.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", "n"), "links")
-    rank = start.withColumnRenamed("weight", "rank")
-    for step in range(1, steps + 1):
-        moved = rank.join(edges, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (DAMPING * F.col("rank") / F.col("n")).alias("rank")
-        )
-        restart = start.select("kind", "host", ((1 - DAMPING) * F.col("weight")).alias("rank"))
-        rank = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % STEPS_PER_TABLE == 0 and step < steps:
-            rank = materialize(rank, "ranks")
-    return rank
-
-
-def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, steps: int = STEPS) -> DataFrame:
+    restart = start.select("kind", "host", ((1 - DAMPING) * F.col("weight")).alias("rank"))
+    before = start.withColumnRenamed("weight", "rank")
+    while True:
+        rank = before
+        for _ in range(STEPS_PER_TABLE):
+            moved = rank.join(edges, ["kind", "host"]).select(
+                "kind", F.col("dst").alias("host"), (DAMPING * F.col("rank") / F.col("n")).alias("rank")
+            )
+            rank = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        rank = materialize(rank, "ranks")
+        both = rank.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("change"))
+        if (both.agg(F.sum(F.abs("change"))).first()[0] or 0) <= settled:
+            return rank
+        before = rank
+
+
+def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Trust and distrust gathered by each host: host, trust, distrust."""
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     seeds = (
@@ -111,7 +118,7 @@ def host_trust(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, steps
     both = links.select(F.lit("allow").alias("kind"), "src", "dst").unionByName(
         links.select(F.lit("block").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    ranks = spread(both, seeds, steps)
+    ranks = spread(both, seeds)
     return ranks.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "allow", F.col("rank")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "block", F.col("rank")).otherwise(0.0)).alias("distrust"),
