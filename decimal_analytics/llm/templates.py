@@ -38,6 +38,7 @@ FITTING_SHARE = 0.7
 # Runs of tokens by which a changed copy of a line is still known: their length and number.
 RUN_TOKENS = 5
 RUNS = 4
+PLACES = (1 << 24) - 1
 # Share of a document's tokens in lines of its own from which it is no near copy.
 OWN_SHARE = 0.1
 # Rarest runs by which near copies find each other.
@@ -52,22 +53,19 @@ def line_tokens(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with tokens: key, whole (hash of the text), line (number from 0), size, leaf, runs, tokens (joined)."""
+    """One row per line with tokens: key, whole (hash of the text), line (number from 0), size, leaf, tokens (joined)."""
     # Tokens are made inside the generator, whose output later steps read without repeating the work.
     parsed = F.transform(F.split("text", "\n"), line_tokens)
     whole = docs.filter(F.col("text").isNotNull()).select(
         row_key(F.col("doc_id"), F.col("text")).alias("key"), F.xxhash64("text").alias("whole"), "text"
     )
     lines = whole.select("key", "whole", F.posexplode(parsed).alias("line", "tokens")).filter(F.size("tokens") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - RUN_TOKENS + 1, F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice("tokens", i, RUN_TOKENS)))
     return lines.select(
         "key",
         "whole",
         "line",
         F.size("tokens").alias("size"),
         F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(i)) for i in range(LEADING_TOKENS)]).alias("leaf"),
-        F.slice(F.sort_array(runs), 1, RUNS).alias("runs"),
         # Joined tokens take a fraction of an array's room; none holds a space.
         F.array_join("tokens", " ").alias("tokens"),
     )
@@ -75,7 +73,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def document_families(lines: DataFrame) -> DataFrame:
     """The family of each text: whole, family.  Copies and near copies have one family."""
-    runs = lines.select("whole", "line", "size", F.explode("runs").alias("run")).distinct()
+    split = lines.select("whole", "line", "size", F.split("tokens", " ").alias("tokens"))
+    # Runs start at the tokens with the least hashes; a mark holds a hash and, below, its place.
+    starts = F.slice("tokens", F.lit(1), F.greatest(F.col("size") - RUN_TOKENS + 1, F.lit(1)))
+    marks = F.transform(starts, lambda t, i: F.xxhash64(t).bitwiseAND(F.lit(~PLACES)).bitwiseOR(i.cast("long")))
+    chosen = split.withColumn("mark", F.explode(F.slice(F.sort_array(marks), 1, RUNS)))
+    run = F.xxhash64(F.slice("tokens", (F.col("mark").bitwiseAND(F.lit(PLACES)) + 1).cast("int"), RUN_TOKENS)).alias("run")
+    runs = materialize(chosen.select("whole", "line", "size", run).distinct(), "runs")
     shared = runs.select("whole", "run").distinct().groupBy("run").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     # Counts are compared by their magnitude, as near copies miss different lines.
     shared = materialize(shared.select("run", F.floor(F.log2("n")).alias("n")), "shared-runs")
@@ -120,10 +124,14 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     lines can be split over tasks where its lines have to be shuffled.
     """
     lines = materialize(document_lines(docs), "lines")
-    families = materialize(document_families(lines), "families")
-    lines = lookup_join(lines.drop("runs"), families, "whole", "inner")
-    leaves = materialize(_recurring(lines, "leaf", min_documents), "leaves")
-    likely = materialize(lookup_join(lines, leaves, "leaf", "left_semi"), "template-lines")
+    # Families are worked out only for texts with a line that recurs at all, copies included.
+    repeated = materialize(_recurring(lines.withColumn("family", F.col("whole")), "leaf", min_documents), "repeated-leaves")
+    common = materialize(lookup_join(lines, repeated, "leaf", "left_semi"), "repeated-lines")
+    texts = materialize(common.select("whole").distinct(), "texts-with-repeats")
+    families = materialize(document_families(lookup_join(lines, texts, "whole", "left_semi")), "families")
+    common = lookup_join(common, families, "whole", "inner")
+    leaves = materialize(_recurring(common, "leaf", min_documents), "leaves")
+    likely = materialize(lookup_join(common, leaves, "leaf", "left_semi"), "template-lines")
     # A line counts once in each family, however often copies repeat it.
     once = likely.select("leaf", "family", "tokens").distinct().withColumn("tokens", F.split("tokens", " "))
     size = once.groupBy("leaf").agg(F.count("*").alias("n"), F.first(F.size("tokens")).alias("size"))
@@ -148,7 +156,11 @@ def template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     fitting = placed.select("family", "key", "line", "size", F.explode(F.array_compact(fits)).alias("template"))
     fitting = materialize(fitting, "fitting-lines")
     recurring = materialize(_recurring(fitting, "template", min_documents), "recurring-templates")
-    return lookup_join(fitting, recurring, "template", "left_semi").select("key", "line")
+    found = lookup_join(fitting, recurring, "template", "left_semi")
+    # Of a passage, which is content and no boilerplate, the first copy stays.
+    first = found.filter(F.col("size") >= PASSAGE).groupBy("template").agg(F.min(F.struct("key", "line")).alias("place"))
+    places = found.select(F.struct("key", "line").alias("place")).distinct()
+    return lookup_join(places, first.select("place").distinct(), "place", "left_anti").select("place.*")
 
 
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -156,17 +168,23 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 
     Adds n_dropped (lines removed) and replaces text.  Null texts stay null, a
     text made of such lines only becomes empty, and every other line keeps its
-    wording and order.  Repeated rows are treated alike.  ``min_documents``
+    wording and order.  Repeated rows are treated alike.  A passage of 50 words or more that
+    different documents share stays in the first of them.  ``min_documents``
     holds for lines of usual length; short lines need more, long passages fewer.
     """
-    drops = template_lines(docs, min_documents).distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
-    joined = docs.alias("d").join(
-        drops.alias("x"), row_key(F.col("d.doc_id"), F.col("d.text")) == F.col("x.key"), "left"
+    drops = template_lines(docs, min_documents).groupBy("key").agg(F.collect_list("line").alias("drops"))
+    names = {c: f"d{i}" for i, c in enumerate(docs.columns) if c not in ("text", "n_dropped")}
+    own = docs.select(
+        *[F.col(f"`{c}`").alias(name) for c, name in names.items()],
+        row_key(F.col("doc_id"), F.col("text")).alias("key"),
+        F.split("text", "\n").alias("all_lines"),
     )
-    kept = F.filter(F.split("d.text", "\n"), lambda _, i: ~F.array_contains(F.col("x.lines"), i))
-    text = F.when(F.col("x.lines").isNull(), F.col("d.text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "n_dropped"]
-    return joined.select(*columns, F.coalesce(F.size("x.lines"), F.lit(0)).alias("n_dropped"))
+    joined = own.join(drops, "key", "left")
+    # Positions are set against each other as whole arrays, whose cost grows with their lengths only.
+    places = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), "drops")
+    kept = F.when(F.col("drops").isNull(), F.col("all_lines")).otherwise(F.transform(places, lambda i: F.get("all_lines", i)))
+    columns = [F.array_join(kept, "\n").alias(c) if c == "text" else F.col(names[c]).alias(c) for c in docs.columns if c != "n_dropped"]
+    return joined.select(*columns, F.coalesce(F.size("drops"), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_templates(spark: SparkSession, tables: str) -> DataFrame:

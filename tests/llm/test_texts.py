@@ -164,7 +164,16 @@ def test_short_lines_and_shared_passages_go(spark):
     rows += [(50 + i, f"{unlike(50 + i, 15)}\n{passage}") for i in range(2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in templates.drop_template_lines(docs).collect()}
-    assert got == {i: text if 30 <= i < 50 else text.split("\n")[0] for i, text in rows}
+    # One copy of the passage stays in the corpus.
+    assert got == {i: text if 30 <= i <= 50 else text.split("\n")[0] for i, text in rows}
+
+
+def test_many_dropped_lines_in_one_text(spark):
+    # A made-up text of 400,000 equal lines between two of its own.
+    footer = "home news sport weather travel"
+    rows = [(i, f"{unlike(i)}\n{footer}") for i in range(20)] + [(99, f"{unlike(99)}\n" + f"{footer}\n" * 400_000 + unlike(98))]
+    got = {r.doc_id: r for r in templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[99].n_dropped == 400_000 and got[99].text == f"{unlike(99)}\n{unlike(98)}" and got[5].text == unlike(5)
 
 
 def test_languages_of_odd_and_new_texts(spark, odd_documents, no_documents):
