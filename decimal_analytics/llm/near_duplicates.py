@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -71,12 +71,20 @@ def _word_hashes() -> WordHashes:
     return WordHashes()
 
 
-def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one run."""
+# Hashes of a text's words in their order, and the length of the text in whatever unit is wanted.
+Words = Callable[[str | None], tuple[np.ndarray, int]]
+
+
+def text_words(text: str | None) -> tuple[np.ndarray, int]:
+    """Hashes of the words of a text, and their number."""
     found = WORD.findall(text.lower()) if text else []
-    if not found:
+    return np.fromiter(map(_word_hashes().__getitem__, found), np.uint64, len(found)), len(found)
+
+
+def word_runs(codes: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``width`` words; fewer words are one run."""
+    if not len(codes):
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(_word_hashes().__getitem__, found), np.uint64, len(found))
     n = max(1, len(codes) - width + 1)
     runs = np.zeros(n, np.uint64)
     for i in range(min(width, len(codes))):
@@ -85,6 +93,11 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(runs)
 
 
+def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Shingles of a text: the hashes of its runs of words."""
+    return word_runs(text_words(text)[0], width)
+
+
 @lru_cache(maxsize=4)
 def _factors(n: int) -> np.ndarray:
     return np.random.default_rng(7).integers(0, 1 << 31, n, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -97,14 +110,16 @@ def signature(own: np.ndarray, n: int) -> np.ndarray:
     return np.minimum.reduce(parts)
 
 
-def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, node (hash of the shingle set, null without words), n, marks (signature), buckets."""
+def sketches(docs: DataFrame, width: int, bands: int, rows: int, words: Words = text_words) -> DataFrame:
+    """doc_id, length, node (hash of the shingle set, null without words), n, marks (signature), buckets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, marks, buckets = [], [], [], []
+            nodes, sizes, marks, buckets, lengths = [], [], [], [], []
             for text in batch["text"]:
-                own = shingles(text.as_py(), width)
+                codes, length = words(text.as_py())
+                own = word_runs(codes, width)
+                lengths.append(length)
                 sizes.append(len(own))
                 if not len(own):
                     nodes.append(None), marks.append(None), buckets.append(None)
@@ -117,6 +132,7 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"].cast(pa.int64()),
+                    "length": pa.array(lengths, pa.int64()),
                     "node": pa.array(nodes, pa.int64()),
                     "n": pa.array(sizes, pa.int64()),
                     "marks": pa.array(marks, pa.binary()),
@@ -125,7 +141,7 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, node long, n long, marks binary, buckets array<long>"
+        sketch, "doc_id long, length long, node long, n long, marks binary, buckets array<long>"
     )
 
 
@@ -220,7 +236,7 @@ def compare_sets(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, t
     return links, groups
 
 
-def _verified(docs: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
+def _verified(docs: DataFrame, members: DataFrame, width: int, threshold: float, words: Words) -> DataFrame:
     """Compare all pairs of each group of members on their full sets: node, root, links."""
     size = members.groupBy("component").agg(F.count("*").alias("k"), F.sum("n").alias("weight"))
     blocks = F.greatest(F.ceil(F.col("k") / BLOCK_NODES), F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int")
@@ -231,7 +247,7 @@ def _verified(docs: DataFrame, members: DataFrame, width: int, threshold: float)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py(), width) for t in batch["text"]]
+            sets = [word_runs(words(t.as_py())[0], width) for t in batch["text"]]
             own = batch.drop_columns(["doc_id", "text"]).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
             # An id may stand for several texts; only the member's own text counts.
             yield own.filter(pa.array([_node(s) == n for s, n in zip(sets, batch["node"].to_pylist(), strict=True)], pa.bool_()))
@@ -287,8 +303,10 @@ def _linked(nodes: DataFrame, threshold: float) -> DataFrame:
     return first.filter(F.col("b").isNotNull()).unionByName(linked(leaders, 2)).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, recall: float = RECALL) -> DataFrame:
-    """Class and links of every document row: doc_id, class_id, n_links, text_id.
+def similar_documents(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS, recall: float = RECALL, words: Words = text_words
+) -> DataFrame:
+    """Class and links of every document row: doc_id, class_id, n_links, text_id, length (as ``words`` counts it).
 
     Documents are linked if the Jaccard index of their shingle sets reaches the
     threshold.  ``n_links`` counts the other rows a document is linked with,
@@ -297,7 +315,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int
     links and are classes of their own.  Repeated rows are copies of each other.
     """
     bands, rows = choose_bands(threshold, recall)
-    sketched = materialize(sketches(docs, width, bands, rows), "sketches")
+    sketched = materialize(sketches(docs, width, bands, rows, words), "sketches")
     known = sketched.filter(F.col("node").isNotNull())
     nodes = known.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("buckets").alias("buckets")
@@ -305,7 +323,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int
     nodes = materialize(nodes, "nodes")
     edges = _linked(nodes, threshold)
     members = components(edges).join(nodes.select("node", "doc_id", "copies", "n"), "node")
-    found = materialize(_verified(docs, members, width, threshold), "links")
+    found = materialize(_verified(docs, members, width, threshold, words), "links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     per_node = (
@@ -318,8 +336,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int
     per_node = per_node.join(least, "component").select(
         "node", "text_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return sketched.select("doc_id", "node").join(per_node, "node", "left").select(
-        "doc_id", _or("class_id", F.col("doc_id")), _or("n_links", F.lit(0).cast("long")), _or("text_id", F.col("doc_id"))
+    return sketched.select("doc_id", "length", "node").join(per_node, "node", "left").select(
+        "doc_id", "length", _or("class_id", F.col("doc_id")), _or("n_links", F.lit(0).cast("long")), _or("text_id", F.col("doc_id"))
     )
 
 
@@ -357,4 +375,4 @@ def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similar_documents(read_table(spark, tables, "documents"))
+    return similar_documents(read_table(spark, tables, "documents")).drop("length")

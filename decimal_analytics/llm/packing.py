@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm.common import read_table
-from decimal_analytics.llm.near_duplicates import row_classes, row_hash
-from decimal_analytics.llm.tokens import token_count
+from decimal_analytics.llm.near_duplicates import row_hash, similar_documents
+from decimal_analytics.llm.tokens import default_tokenizer, token_count, word_encoder
 
 CAPACITY = 2048
 # Pieces that are packed together; only the bins left open at a block's end are less full.
@@ -137,10 +138,37 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return pack_apart(read_table(spark, tables, "documents"))
 
 
-def pack_apart(docs: DataFrame) -> DataFrame:
-    """Documents packed by their token counts, sources and classes of near duplicates."""
-    sized = docs.select(row_hash().alias("row_hash"), "doc_id", "source", token_count(F.col("text")).alias("tokens"))
-    classed = sized.join(row_classes(docs), "row_hash", "left")
+@lru_cache(maxsize=2)
+def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token id a random code, whether it holds a letter or digit, and whether it ends a word."""
+    tokenizer = word_encoder(path).tokenizer
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    spelled = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    codes = np.random.default_rng(11).integers(1, 1 << 63, len(spelled), dtype=np.uint64)
+    worded = [any(map(str.isalnum, token.removesuffix(suffix))) for token in spelled]
+    return codes, np.array(worded), np.array([token.endswith(suffix) for token in spelled])
+
+
+def token_words(text: str | None, path: str) -> tuple[np.ndarray, int]:
+    """Hashes of the words that a text's token ids spell, and the number of ids: both from one encoding."""
+    ids = np.frombuffer(word_encoder(path).encode(text), "<u4")
+    codes, worded, last = _token_table(path)
+    own = ids[worded[ids]]
+    starts = np.flatnonzero(np.append(True, last[own[:-1]])) if len(own) else np.empty(0, np.int64)
+    return (np.add.reduceat(codes[own], starts) if len(own) else np.empty(0, np.uint64)), len(ids)
+
+
+def pack_apart(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Documents packed by their token counts, sources and classes of near duplicates.
+
+    Each text is encoded once; its ids give its length and the words by which near
+    copies are found.
+    """
+    words = partial(token_words, path=tokenizer or default_tokenizer())
+    classes = similar_documents(docs.select(row_hash().alias("doc_id"), "text"), words=words)
+    # Rows equal in id and text have one length and class.
+    classes = classes.groupBy(F.col("doc_id").alias("row_hash")).agg(F.max("length").alias("tokens"), F.max("class_id").alias("row_class"))
+    classed = docs.select(row_hash().alias("row_hash"), "doc_id", "source").join(classes, "row_hash")
     return pack(classed, F.col("tokens"), F.col("source"), F.col("row_class"))
 
 
