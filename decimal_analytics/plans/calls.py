@@ -841,7 +841,7 @@ def heavy_tests_approx(spark: SparkSession, tables: str, threshold: float = 0.00
 
 
 def quotient_quantiles_approx(
-    spark: SparkSession, tables: str, accuracy: int = 10_000
+    spark: SparkSession, tables: str, accuracy: int = 1_000
 ) -> DataFrame:
     """Per check: valid division count and approximate median and 99th percentile.
 

@@ -135,19 +135,16 @@ def daily_suite_pass_rate(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def failing_tests_approx_distinct(
-    spark: SparkSession, tables: str, rsd: float = 0.01
-) -> DataFrame:
-    """Approximate distinct checks with a failed or errored call, per UTC call day.
+def failing_tests_approx_distinct(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct checks with a failed or errored call, per UTC call day.
 
-    HyperLogLog++ sketches merge across partitions; ``rsd`` is the relative
-    standard deviation (1% keeps every day well inside a 5% error bound).
+    Calls first shrink to distinct pairs of day and check, of which there are few
+    however many calls there are, so the count can be exact and needs no sketch.
     """
     verdicts = call_verdicts(spark, tables, extra=("called_at",))
     failing = F.when(F.col("verdict").isin(FAILED, ERRORED), F.col("test_id"))
-    return verdicts.groupBy(utc_day(F.col("called_at")).alias("day")).agg(
-        F.approx_count_distinct(failing, rsd).alias("failing_tests")
-    )
+    pairs = verdicts.select(utc_day(F.col("called_at")).alias("day"), failing.alias("test_id")).distinct()
+    return pairs.groupBy("day").agg(F.count("test_id").alias("failing_tests"))
 
 
 def failure_gap_histogram(spark: SparkSession, tables: str) -> DataFrame:
