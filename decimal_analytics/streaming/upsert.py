@@ -61,6 +61,10 @@ class BatchFolders:
         """Write one micro-batch; a replay of the same batch replaces it."""
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch wrote."""
+        return spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch has been written yet."""
         try:
@@ -128,6 +132,18 @@ class KeyedTable(BatchFolders):
             return rows
         return rows.filter(F.col(BATCH_COLUMN) > last).unionByName(folded.filter(F.col(BATCH_COLUMN) == last))
 
+    def read_before(self, spark: SparkSession, batch_id: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """The rows as they were before a batch, of ``keys`` only if given; None before the first.
+
+        A replayed batch finds what its first attempt found.
+        """
+        if not self.exists(spark):
+            return None
+        rows = self.read_all(spark).filter(F.col(BATCH_COLUMN) < batch_id)
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "left_semi")
+        return self._latest(rows, [BATCH_COLUMN])
+
     def fold(self, spark: SparkSession, after: int = FOLD_AFTER) -> None:
         """Merge finished batches into one base table once there are more than ``after``.
 

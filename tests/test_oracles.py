@@ -5,8 +5,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from decimal_analytics.plans import allocation, calls, checks, deployment, findings, lineitem, reports, verdicts
+from decimal_analytics.plans import allocation, calls, checks, coverage, deployment, findings, invoices, lineitem, reports, triage, verdicts
 from decimal_analytics.streaming import jobs as streams
+from decimal_analytics.streaming import rollup
 
 CASES = [
     ("lineitem_ratio_six", lineitem.ratio_six, lineitem.LINEITEM_RATIO_SIX_SQL),
@@ -57,6 +58,12 @@ CASES = [
     ("failure_episodes", findings.failure_episodes, findings.FAILURE_EPISODES_SQL),
     ("conflicting_expectations", findings.conflicting_expectations, findings.CONFLICTING_EXPECTATIONS_SQL),
     ("deploy_and_test", deployment.deploy_and_test, deployment.DEPLOY_AND_TEST_SQL),
+    ("case_coverage", coverage.case_coverage, coverage.CASE_COVERAGE_SQL),
+    ("smoke_check_set", coverage.smoke_check_set, coverage.SMOKE_CHECK_SET_SQL),
+    ("failure_triage", triage.failure_triage, triage.FAILURE_TRIAGE_SQL),
+    ("expectation_fill", triage.expectation_fill, triage.EXPECTATION_FILL_SQL),
+    ("order_invoices", invoices.order_invoices, invoices.ORDER_INVOICES_SQL),
+    ("stream_verdict_rollup", rollup.stream_verdict_rollup, checks.VERDICT_ROLLUP_SQL),
     ("per_run_scale_results", calls.per_run_scale_results, calls.PER_RUN_SCALE_RESULTS_SQL),
 ]
 TABLES = ("lineitem", "orders", "check_calls", "check_tests", "check_runs", "documents", "spool_reports", "expected_updates", "events")
