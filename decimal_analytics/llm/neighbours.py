@@ -4,8 +4,8 @@ A vector is represented by the order in which it sees a set of pivot vectors.
 Vectors that are close see the pivots in nearly the same order.  The index keeps
 an inverted file per pivot with the rank that each vector gives it; a query
 reads the files and adds up how far the ranks differ from its own (the footrule
-distance).  The vectors with the smallest sums are ranked again by the exact
-inner product.
+distance).  The vectors with the smallest sums, and all that are far below chance, are
+ranked again by the exact inner product.
 
 The index lies in blocks of bounded size, and queries go to every block in
 groups of bounded size, so each task holds one block and one group.
@@ -25,8 +25,12 @@ from decimal_analytics.llm.common import materialize, read_table
 PIVOTS = 128
 BLOCK_VECTORS = 8192
 GROUP_QUERIES = 512
-# Vectors of a block that are ranked exactly for each query.
+# Vectors of a block that are ranked exactly for each query, at least.
 RERANKED = 640
+# So are all that see the pivots this much more alike than chance would have it (as a share
+# of the footrule distance of two random orders): within a large group of near copies
+# the distances say little about who is nearest.
+ALIKE = 0.5
 
 
 def usable(vector: Column) -> Column:
@@ -49,11 +53,13 @@ def search_block(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its id, and the ids and scores of its ``k`` nearest of the block."""
     files, asked = pivot_ranks(vectors, pivots), pivot_ranks(queries, pivots)
+    alike = ALIKE * (len(pivots) ** 2 - 1) / 3
     for i, own in enumerate(query_ids.tolist()):
         found = np.arange(len(ids))
         if len(ids) > reranked:
             footrule = np.abs(files - asked[:, i : i + 1]).sum(0, dtype=np.int32)
-            found = np.argpartition(footrule, reranked)[:reranked]
+            cut = np.partition(footrule, reranked - 1)[reranked - 1]
+            found = np.flatnonzero(footrule <= max(cut, alike))
         found = found[ids[found] != own]
         scores = (vectors[found] * queries[i]).sum(1)
         best = np.lexsort((ids[found], -scores))[:k]

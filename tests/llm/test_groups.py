@@ -137,6 +137,19 @@ def test_neighbours_recall(spark, sf001):
     assert hits >= 0.9 * total
 
 
+def test_neighbours_within_a_large_group_of_near_copies():
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(3000, 64))
+    vectors[:1500] = vectors[0] + 0.02 * chance.normal(size=(1500, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, asked = np.arange(3000), np.arange(0, 1500, 50)
+    pivots = vectors[chance.choice(3000, 128, replace=False)]
+    for query, found, _ in neighbours.search_block(vectors[asked], asked, vectors, ids, pivots, 20, reranked=100):
+        scores = vectors @ vectors[query]
+        scores[query] = -9
+        assert set(np.argsort(-scores)[:20]) == set(found.tolist())
+
+
 def test_urls_are_judged_by_rules_then_by_links(spark):
     link = lambda *hosts: "".join(f'<a href="https://{h}/x">y</a>' for h in hosts)
     pages = [
