@@ -26,6 +26,8 @@ SLOTS = 1 << 21
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 # Documents per language that the filters learn from, chosen by a hash of their id.
 SAMPLE_DOCUMENTS = 600
+# Parts of a language that are drawn from side by side before the last choice.
+SAMPLE_PARTS = 64
 # A language contains an n-gram if its share there is at least this part of the largest share.
 CONTAINED = 0.2
 MIN_COUNT = 3
@@ -146,9 +148,12 @@ class LanguageFilters:
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> LanguageFilters:
     """Filters from at most ``per_language`` documents of each language that ``docs`` names."""
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-    chosen = chosen.filter(F.col("n") <= per_language).select("doc_id").distinct()
+    chosen = known.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
+    # First within parts of a language, so the last choice sees a bounded number of rows.
+    for part in ("lang", F.pmod("draw", F.lit(SAMPLE_PARTS))), ("lang",):
+        order = Window.partitionBy(*part).orderBy("draw", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
+    chosen = chosen.select("doc_id").distinct()
     sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most per_language ids of each language
     return LanguageFilters.learn((r["lang"], r["text"]) for r in sample.select("lang", "text").toLocalIterator())
 
