@@ -24,6 +24,8 @@ from tokenizers import Tokenizer
 
 from decimal_analytics.llm.common import read_table
 
+# Characters of the longest word remembered; with their number it bounds the memory in bytes.
+LONGEST_REMEMBERED = 64
 # Words remembered per process; beyond them the memory starts anew.
 REMEMBERED_WORDS = 400_000
 # Separators that str.split() honours and Unicode white space does not.
@@ -100,7 +102,8 @@ class WordEncoder(dict):
         else:
             pieces = self.pattern.findall(word)
             ids = self._merge(word) if pieces == [word] else b"".join(map(self.__getitem__, pieces))
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def _merge(self, piece: str) -> bytes:
