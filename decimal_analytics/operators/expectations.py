@@ -34,15 +34,23 @@ def latest_corrections(updates: DataFrame) -> DataFrame:
     )
 
 
+def with_latest_corrections(calls_per_call: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
+    """Join :func:`latest_corrections` to one-row-per-call input.
+
+    Each task looks its calls up among its corrections, one short row per corrected
+    call.  A merge join would sort every call next to the aggregate that made them.
+    """
+    return calls_per_call.join(latest_corrections(updates).hint("shuffle_hash"), "call_id", how)
+
+
 def with_expected_in_effect(calls_per_call: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace ``expected`` of one-row-per-call input with the value in effect.
 
     Both sides are aggregated by ``call_id``, so the join reuses their hash
     partitioning and adds no exchange.
     """
-    latest = latest_corrections(updates)
     return (
-        calls_per_call.join(latest, "call_id", "left")
+        with_latest_corrections(calls_per_call, updates)
         .withColumn(
             "expected",
             F.when(F.col("updated_at").isNotNull(), F.col("latest_expected")).otherwise(

@@ -18,7 +18,7 @@ from decimal_analytics.functions.arithmetic import ROUNDING_RULES
 from decimal_analytics.functions.operands import trim_space
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
 from decimal_analytics.operators.calls import one_row_per_call, per_call_results, whole_result
-from decimal_analytics.operators.expectations import latest_corrections, with_expected_in_effect
+from decimal_analytics.operators.expectations import with_expected_in_effect, with_latest_corrections
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.ordering import previous_in_order, time_then_id
 from decimal_analytics.operators.verdicts import (
@@ -354,8 +354,8 @@ def correction_impact(spark: SparkSession, tables: str) -> DataFrame:
             "own_expected": F.col("expected"),
         },
     )
-    latest = latest_corrections(read_table(spark, tables, "expected_updates"))
-    joined = per_call.join(latest, "call_id").withColumn(
+    updates = read_table(spark, tables, "expected_updates")
+    joined = with_latest_corrections(per_call, updates, "inner").withColumn(
         "status", status_from_code(F.col("status_code"))
     )
     before = reconcile(joined, expected="own_expected", status="status").select(

@@ -3,7 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
-from decimal_analytics.operators.expectations import expected_history, expected_merge, latest_corrections
+from decimal_analytics.operators.calls import one_row_per_call
+from decimal_analytics.operators.expectations import (
+    expected_history,
+    expected_merge,
+    latest_corrections,
+    with_expected_in_effect,
+)
 from decimal_analytics.plans.records import merge_corrections_into
 
 T0 = dt.datetime(2026, 3, 1)
@@ -107,3 +113,18 @@ def test_in_place_upserts_equal_full_merge(spark, tmp_path):
     records.upsert_history(spark, calls, older, hist, 2)
     rows = records.read_history(spark, hist)
     assert sorted(rows.collect()) == sorted(expected_history(calls, updates).collect())
+
+
+def test_calls_are_not_sorted_to_meet_their_corrections(spark):
+    calls, updates = _frames(spark)
+    per_call = one_row_per_call(calls, ("expected",))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for corrections too many to copy
+    try:
+        merged = with_expected_in_effect(per_call, updates)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        got = {r.call_id: r.expected for r in merged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert got == {1: Decimal(9), 2: None, 3: None}
