@@ -30,6 +30,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    IntegerType,
     IntegralType,
     TimestampNTZType,
     TimestampType,
@@ -97,6 +98,9 @@ class KeyedTable(BatchFolders):
             dtype = rows.schema[order[0]].dataType
             return F.col(order[0]), isinstance(dtype, _FIXED_WIDTH)
         first = rows.schema[order[0]].dataType
+        if len(order) == 2 and all(isinstance(rows.schema[c].dataType, IntegerType) for c in order):
+            # Two ints in one bigint: an aggregate keeps a copy of the rank beside every value.
+            return F.shiftleft(F.col(order[0]).cast("bigint"), 32) + F.col(order[1]), True
         if len(order) == 2 and order[1] == BATCH_COLUMN and isinstance(first, IntegralType):
             # (order, batch) as order * 10^19 + batch: batch ids are below 10^19.
             packed = F.col(order[0]).cast("decimal(38,0)") * F.lit(Decimal(10**19)).cast(

@@ -154,3 +154,14 @@ def test_keyed_table_folds_many_batches(spark, tmp_path):
     assert {tuple(r) for r in table.read(spark).collect()} == before
     table.upsert_batch(spark.createDataFrame([(1, 9, 9)], "k int, n int, v int"), 5)
     assert (1, 9, 9) in {tuple(r) for r in table.read(spark).collect()}
+
+
+def test_keyed_table_ranks_by_order_then_batch_in_one_bigint(spark, tmp_path):
+    table = KeyedTable(f"{tmp_path}/t", ["k"], order_by="n")
+    low, high = -(2**31), 2**31 - 1
+    table.upsert_batch(spark.createDataFrame([(1, high, 1), (2, -1, 1), (3, 5, 1), (4, low, 1)], "k int, n int, v int"), 0)
+    table.upsert_batch(spark.createDataFrame([(1, 0, 2), (2, -2, 2), (3, 5, 2), (4, low, 2)], "k int, n int, v int"), 7)
+    rows = table.read_all(spark)
+    rank, fixed = table._rank(rows, ["n", "batch_id"])
+    assert fixed and rows.select(rank).dtypes[0][1] == "bigint"
+    assert {r.k: r.v for r in table.read(spark).collect()} == {1: 1, 2: 1, 3: 2, 4: 2}
