@@ -17,7 +17,7 @@ from decimal_analytics.functions import OK, per_operation, round_with_rule, to_w
 from decimal_analytics.functions.arithmetic import ROUNDING_RULES
 from decimal_analytics.functions.operands import trim_space
 from decimal_analytics.functions.arithmetic import status_code, status_from_code
-from decimal_analytics.operators.calls import one_row_per_call, per_call_results, whole_result
+from decimal_analytics.operators.calls import one_row_per_call, per_call_results, whole_result, with_call_status
 from decimal_analytics.operators.expectations import with_expected_in_effect, with_latest_corrections
 from decimal_analytics.operators.joins import lookup_join
 from decimal_analytics.operators.ordering import previous_in_order, time_then_id
@@ -299,29 +299,41 @@ SELECT call_id, test_id, rule FROM matched WHERE rule IS NOT NULL
 """
 
 
+def results_by_rule(calls: DataFrame) -> DataFrame:
+    """Per call its whole-number result, and how far each other rounding rule is from it.
+
+    Rules differ by at most one, so ``rule_<name>`` is -1, 0 or 1 (null unless ok):
+    the per-call reduction carries one wide result and not one for each rule.
+    """
+    ok = F.col("status") == OK
+    rules = {"actual": to_whole} | {
+        f"rule_{name}": lambda x, n=name: round_with_rule(x, n) for name in ROUNDING_RULES
+    }
+    rounded = with_call_status(calls).select(
+        "call_id",
+        "attempt",
+        "test_id",
+        status_code(F.col("status")).alias("status_code"),
+        "expected",
+        *[
+            F.when(ok, per_operation(F.col("operation"), F.col("a"), F.col("b"), rule)).alias(name)
+            for name, rule in rules.items()
+        ],
+    )
+    names = [f"rule_{name}" for name in ROUNDING_RULES]
+    # A step of its own, so that each rule is applied once to a row.
+    offsets = rounded.withColumns({n: (F.col(n) - F.col("actual")).cast("tinyint") for n in names})
+    return one_row_per_call(offsets, ("test_id", "status_code", "actual", "expected", *names))
+
+
 def rounding_rule_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     """Failed calls whose expectation equals the result under another rounding rule.
 
-    Every delivered row gets its whole-number result under each candidate
-    rule before the per-call reduction, so only numbers are shuffled.
+    Every delivered row is rounded under each candidate rule before the
+    per-call reduction, so only numbers are shuffled.
     """
-    calls = read_table(spark, tables, "check_calls")
+    per_call = results_by_rule(read_table(spark, tables, "check_calls"))
     updates = read_table(spark, tables, "expected_updates")
-    ok = F.col("status") == OK
-    columns = {
-        "test_id": F.col("test_id"),
-        "status_code": status_code(F.col("status")),
-        "actual": F.when(ok, per_operation(F.col("operation"), F.col("a"), F.col("b"), to_whole)),
-        "expected": F.col("expected"),
-    }
-    for name in ROUNDING_RULES:
-        columns[f"rule_{name}"] = F.when(
-            ok,
-            per_operation(
-                F.col("operation"), F.col("a"), F.col("b"), lambda x, n=name: round_with_rule(x, n)
-            ),
-        )
-    per_call = per_call_results(calls, columns)
     judged = with_expected_in_effect(per_call, updates).withColumn(
         "status", status_from_code(F.col("status_code"))
     )
@@ -330,7 +342,8 @@ def rounding_rule_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     )
     rule = F.lit(None).cast("string")
     for name in reversed(ROUNDING_RULES):
-        rule = F.when(F.col(f"rule_{name}") == F.col("expected"), F.lit(name)).otherwise(rule)
+        result = F.col("actual") + F.col(f"rule_{name}")
+        rule = F.when(result == F.col("expected"), F.lit(name)).otherwise(rule)
     return failed.select("call_id", "test_id", rule.alias("rule")).filter(F.col("rule").isNotNull())
 
 

@@ -132,6 +132,17 @@ def test_rounding_rules(spark, world):
     assert got == want
 
 
+def test_rounding_rules_carry_one_wide_result(spark):
+    schema = "call_id bigint, test_id bigint, op string, a_raw string, b_raw string, expected decimal(38,0), attempt int"
+    rows = [(1, 1, "multiply", "2.5", "1", 2, 1), (2, 1, "divide", "-7", "2", -3, 1), (3, 1, "divide", "1", "0", 1, 1)]
+    calls = spark.createDataFrame([(*r[:5], Decimal(r[5]), r[6]) for r in rows], schema)
+    found = checks.results_by_rule(calls)
+    assert [n for n, kind in found.dtypes if kind == "decimal(38,0)"] == ["actual", "expected"]
+    names = [f"rule_{n}" for n in ("half_even", "toward_zero", "floor", "ceiling")]
+    got = {r.call_id: (r.actual, *[r[n] for n in names]) for r in found.collect()}
+    assert got == {1: (3, -1, -1, -1, 0), 2: (-4, 0, 1, 0, 1), 3: (None,) * 5}
+
+
 def test_regressions(spark, world):
     base, _, v, _, runs, _ = world
     bad = defaultdict(bool)
