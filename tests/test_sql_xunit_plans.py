@@ -118,7 +118,7 @@ def test_verdict_join_reuses_partitioning(spark, sf0001):
     # Calls: one exchange.  Corrections: one per (call, instant), then one per
     # call over the already reduced rows.  The join adds none.
     assert plan.count("Exchange hashpartitioning") == 3
-    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("ShuffledHashJoin") == 1
     assert "SortAggregate" not in plan
 
 
