@@ -5,7 +5,8 @@ between them, at which neighbours merge.  The lowest rank is looked up, its boun
 deleted and the two ranks beside it refreshed, until no neighbours merge.  Such arrays are
 quickest for short words; long runs without a break keep their ranks in a heap
 instead, which gives the same parts.  A worker remembers short words, so that the
-merges run once for most of them.
+merges run once for most of them.  In columns of texts, each different word is looked at
+once, and the words of Latin letters are merged side by side.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from decimal_analytics.llm.common import read_table
+from decimal_analytics.llm.merges import LONGEST, MOST_IDS, WordMerges, pick
 from decimal_analytics.llm.tokens import default_tokenizer
 
 # Words of at most this many parts are merged in arrays, longer ones with a heap.
@@ -36,6 +40,26 @@ SPACES = re.compile(f"[^\\S{CONTROLS}]+")
 # Text on which a tokenizer shows whether white space parts all its words.
 TRIAL = "The cat's  12 Hats,\n(don't) sît.\tÉTÉ!!"
 NEVER = 1 << 60
+# Marks that may follow a word; an apostrophe is none, as it can begin an ending such as 's.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+LATIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
+LATIN = "".join(c for c in map(chr, range(256)) if re.match(LATIN_WORD, c))
+# Bytes of the texts that are encoded together.
+TOGETHER = 4_000_000
+
+
+def _joined(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids one after the other, and their number in each item."""
+    return np.frombuffer(b"".join(found), np.int32), np.array([len(ids) // 4 for ids in found], np.int64)
+
+
+def _written(texts: pa.StringArray) -> bytes:
+    """The bytes of all texts, without anything between them."""
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return b""
+    ends = np.frombuffer(offsets, np.int32)[[texts.offset, texts.offset + len(texts)]].tolist()
+    return data[ends[0] : ends[1]].to_pybytes()
 
 
 class Codec:
@@ -70,6 +94,7 @@ class Codec:
         letters = [c for c in map(chr, range(256)) if c.isalpha()]
         self.letters = {ord(c): "".join(self.words(c)) for c in letters}
         self.plain = self.by_word and self.words("".join(letters)) == ["".join(self.letters.values())]
+        self.side_by_side = self._word_merges()
 
     def words(self, text: str) -> list[str]:
         """The words into which the library cuts a text, spelled as in the vocabulary."""
@@ -79,6 +104,17 @@ class Codec:
             return [text]
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _word_merges(self) -> WordMerges | None:
+        """Merges for many words in lower case at once, if the library folds case and parts marks from words."""
+        lower = all(spelled == self.letters.get(ord(chr(c).lower())) for c, spelled in self.letters.items())
+        if not (self.plain and lower and self.words("a" + MARKS) == ["a", MARKS] and len(self.spelled) <= MOST_IDS):
+            return None
+        inner, last = np.zeros((2, 256), np.int64)
+        for c, spelled in self.letters.items():
+            for byte, letter in zip(chr(c).lower().encode(), spelled, strict=True):
+                inner[byte], last[byte] = self.vocabulary[letter], self.vocabulary[letter + self.suffix]
+        return WordMerges(self.ranks, self.merged, inner, last)
+
     def merge(self, word: str) -> list[int]:
         """Ids of the parts that remain of a word, spelled as in the vocabulary, after all merges."""
         parts = [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + self.suffix]]
@@ -163,6 +199,59 @@ class Codec:
         found += self._encode_plain(text[start:] if start else text)
         return b"".join(found)
 
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many texts one after the other, and their number for each text."""
+        return tuple(map(np.concatenate, zip(*self.encode_parts(texts), strict=True)))
+
+    def encode_parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for one part of the texts after another, each of about ``TOGETHER`` bytes."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            part = texts[start:end].cast(pa.string())
+            if self.side_by_side is None:
+                yield _joined([self.encode(text) for text in part.to_pylist()])
+            else:
+                yield self._encode_together(part)
+
+    def _encode_together(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts and their numbers, by way of the different words in them."""
+        texts = pc.fill_null(texts, "")
+        # Texts with added tokens or such controls are encoded one by one, as if each were a word.
+        apart = np.zeros(len(texts), bool)
+        written = _written(texts)
+        for mark in (*CONTROLS, *self.added):
+            if mark.encode() in written:
+                apart |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
+        parts = pc.utf8_split_whitespace(pc.if_else(pa.array(apart), "", texts))
+        per_text = np.diff(parts.offsets.to_numpy())
+        words = parts.flatten().dictionary_encode()
+        place, words = words.indices.to_numpy(), words.dictionary
+        # A word is a stem of Latin letters with marks after it, or it is left to the memory of words.
+        stems = pc.utf8_rtrim(words, MARKS)
+        plain = pc.and_(pc.match_substring_regex(stems, LATIN_WORD), pc.less_equal(pc.binary_length(stems), LONGEST))
+        latin = plain.to_numpy(zero_copy_only=False)
+        stems = pc.utf8_lower(stems.filter(plain)).dictionary_encode()
+        marks = pc.utf8_ltrim(words.filter(plain), LATIN).dictionary_encode()
+        ids, sizes = self.side_by_side(stems.dictionary)
+        others = marks.dictionary.to_pylist() + words.filter(pc.invert(plain)).to_pylist()
+        rest = [self.recent.get(word) or self._ids(word) if word else b"" for word in others]
+        rest_ids, rest_sizes = _joined([*rest, b""])
+        ids, sizes = np.append(ids, rest_ids), np.append(sizes, rest_sizes)
+        # The two pieces of every word; the second one is often empty.
+        pieces = np.full((len(words), 2), len(sizes) - 1)
+        pieces[latin, 0] = stems.indices.to_numpy()
+        pieces[latin, 1] = len(stems.dictionary) + marks.indices.to_numpy()
+        pieces[~latin, 0] = len(stems.dictionary) + len(marks.dictionary) + np.arange(len(words) - latin.sum())
+        ids, sizes = pick(ids, sizes, pieces.ravel()), sizes[pieces].sum(1)
+        starts = np.cumsum(per_text) - per_text
+        if apart.any():
+            whole_ids, whole_sizes = _joined([self.encode(text) for text in texts.filter(pa.array(apart)).to_pylist()])
+            place = place.copy()
+            place[starts[apart]] = len(sizes) + np.arange(apart.sum())
+            ids, sizes = np.append(ids, whole_ids), np.append(sizes, whole_sizes)
+        return pick(ids, sizes, place), np.add.reduceat(sizes[place], starts) if len(texts) else starts
+
     def _encode_plain(self, text: str) -> list[bytes]:
         if not self.by_word:
             return [self._word_ids(word) for word in self.words(text)]
@@ -188,9 +277,8 @@ def encoded(text: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec(path).encode(text) for text in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, sizes = codec(path).encode_column(texts)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids))
 
     return encode(text)
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from decimal_analytics.llm.bpe import SHORT_WORD, Codec, encode_and_decode
@@ -30,6 +31,27 @@ def test_codec_equals_the_library(name):
         assert codec.decode(want) == codec.tokenizer.decode(want, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_columns_of_texts_equal_the_library(name, monkeypatch):
+    monkeypatch.setattr("decimal_analytics.llm.bpe.TOGETHER", 5000)
+    codec = Codec(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    # Made-up words: signs that fold to Latin letters, marks around a word, the longest word merged side by side.
+    texts = [None, *made_up_texts(), "İa \u212aa \u212b ÿŸ ªb a=\u0338", "(a) a'... b&&& .c. 1, é,é", "é" * 16 + " " + "é" * 17, "a b  ", None]
+    for some in (texts, texts[1:9], [None], []):
+        ids, sizes = codec.encode_column(pa.array(some, pa.string()))
+        want = [codec.tokenizer.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert sizes.tolist() == [len(own) for own in want]
+        assert ids.tolist() == [i for own in want for i in own]
+
+
+def test_words_of_a_column_are_merged_side_by_side(monkeypatch):
+    codec = Codec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(codec, "merge", lambda word: pytest.fail(f"{word} was merged by itself"))
+    assert codec.encode_column(pa.array(["Thendonst erbleon été"]))[1].tolist() == [
+        len(codec.tokenizer.encode("Thendonst erbleon été").ids)
+    ]
+
+
 def test_full_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr("decimal_analytics.llm.bpe.REMEMBERED_WORDS", 3)
     codec = Codec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
