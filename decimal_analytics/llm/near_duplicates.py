@@ -71,14 +71,15 @@ def _word_hashes() -> WordHashes:
     return WordHashes()
 
 
-# Hashes of a text's words in their order, and the length of the text in whatever unit is wanted.
-Words = Callable[[str | None], tuple[np.ndarray, int]]
+# For each text of a column, hashes of its words in their order and its length in whatever unit is wanted.
+Words = Callable[[pa.Array], Iterator[tuple[np.ndarray, int]]]
 
 
-def text_words(text: str | None) -> tuple[np.ndarray, int]:
-    """Hashes of the words of a text, and their number."""
-    found = WORD.findall(text.lower()) if text else []
-    return np.fromiter(map(_word_hashes().__getitem__, found), np.uint64, len(found)), len(found)
+def text_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashes of the words of each text, and their number."""
+    for text in texts:
+        found = WORD.findall(text.as_py().lower()) if text.is_valid else []
+        yield np.fromiter(map(_word_hashes().__getitem__, found), np.uint64, len(found)), len(found)
 
 
 def word_runs(codes: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -90,12 +91,13 @@ def word_runs(codes: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     for i in range(min(width, len(codes))):
         runs = (runs ^ codes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Shingles of a text: the hashes of its runs of words."""
-    return word_runs(text_words(text)[0], width)
+    return word_runs(next(text_words(pa.array([text], pa.string())))[0], width)
 
 
 @lru_cache(maxsize=4)
@@ -110,33 +112,42 @@ def signature(own: np.ndarray, n: int) -> np.ndarray:
     return np.minimum.reduce(parts)
 
 
+def band_keys(signs: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each band of each signature; ``signs`` is cut into bands and rows."""
+    keys = np.zeros(signs.shape[:2], np.uint64) + np.arange(1, signs.shape[1] + 1, dtype=np.uint64)
+    for i in range(signs.shape[2]):
+        keys = (keys ^ signs[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
+
+
 def sketches(docs: DataFrame, width: int, bands: int, rows: int, words: Words = text_words) -> DataFrame:
     """doc_id, length, node (hash of the shingle set, null without words), n, marks (signature), buckets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, marks, buckets, lengths = [], [], [], [], []
-            for text in batch["text"]:
-                codes, length = words(text.as_py())
+            nodes, sizes, least, lengths = [], [], [], []
+            for codes, length in words(batch["text"]):
                 own = word_runs(codes, width)
                 lengths.append(length)
                 sizes.append(len(own))
-                if not len(own):
-                    nodes.append(None), marks.append(None), buckets.append(None)
-                    continue
-                least = signature(own, bands * rows)
-                nodes.append(_node(own))
-                marks.append((least & np.uint32(255)).astype(np.uint8).tobytes())
-                parts = least.reshape(bands, rows)
-                buckets.append([_signed(xxhash.xxh3_64_intdigest(p.tobytes(), i)) for i, p in enumerate(parts)])
+                nodes.append(_node(own) if len(own) else None)
+                if len(own):
+                    least.append(signature(own, bands * rows))
+            signs = np.array(least, np.uint32).reshape(-1, bands, rows)
+            # Texts without words have neither marks nor buckets.
+            place = pa.array(np.cumsum(np.array(sizes) > 0) - 1, mask=np.array(sizes) == 0)
+            marks = signs.astype(np.uint8).tobytes()
+            marks = pa.FixedSizeBinaryArray.from_buffers(pa.binary(bands * rows), len(signs), [None, pa.py_buffer(marks)])
+            buckets = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(signs).ravel()), bands)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"].cast(pa.int64()),
                     "length": pa.array(lengths, pa.int64()),
                     "node": pa.array(nodes, pa.int64()),
                     "n": pa.array(sizes, pa.int64()),
-                    "marks": pa.array(marks, pa.binary()),
-                    "buckets": pa.array(buckets, pa.list_(pa.int64())),
+                    "marks": marks.cast(pa.binary()).take(place),
+                    "buckets": buckets.cast(pa.list_(pa.int64())).take(place),
                 }
             )
 
@@ -247,7 +258,7 @@ def _verified(docs: DataFrame, members: DataFrame, width: int, threshold: float,
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [word_runs(words(t.as_py())[0], width) for t in batch["text"]]
+            sets = [word_runs(codes, width) for codes, _ in words(batch["text"])]
             own = batch.drop_columns(["doc_id", "text"]).append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
             # An id may stand for several texts; only the member's own text counts.
             yield own.filter(pa.array([_node(s) == n for s, n in zip(sets, batch["node"].to_pylist(), strict=True)], pa.bool_()))

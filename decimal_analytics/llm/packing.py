@@ -23,9 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decimal_analytics.llm.bpe import codec
 from decimal_analytics.llm.common import read_table
 from decimal_analytics.llm.near_duplicates import row_hash, similar_documents
-from decimal_analytics.llm.tokens import default_tokenizer, token_count, word_encoder
+from decimal_analytics.llm.tokens import default_tokenizer, token_count
 
 CAPACITY = 2048
 # Pieces that are packed together; only the bins left open at a block's end are less full.
@@ -141,7 +142,7 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 @lru_cache(maxsize=2)
 def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token id a random code, whether it holds a letter or digit, and whether it ends a word."""
-    tokenizer = word_encoder(path).tokenizer
+    tokenizer = codec(path).tokenizer
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
     spelled = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     codes = np.random.default_rng(11).integers(1, 1 << 63, len(spelled), dtype=np.uint64)
@@ -149,13 +150,17 @@ def _token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.array(worded), np.array([token.endswith(suffix) for token in spelled])
 
 
-def token_words(text: str | None, path: str) -> tuple[np.ndarray, int]:
-    """Hashes of the words that a text's token ids spell, and the number of ids: both from one encoding."""
-    ids = np.frombuffer(word_encoder(path).encode(text), "<u4")
+def token_words(texts: pa.Array, path: str) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashes of the words that each text's token ids spell, and the number of ids: both from one encoding."""
     codes, worded, last = _token_table(path)
-    own = ids[worded[ids]]
-    starts = np.flatnonzero(np.append(True, last[own[:-1]])) if len(own) else np.empty(0, np.int64)
-    return (np.add.reduceat(codes[own], starts) if len(own) else np.empty(0, np.uint64)), len(ids)
+    for ids, sizes in codec(path).encode_parts(texts):
+        kept = worded[ids]
+        own, text = ids[kept], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept]
+        # A word starts a text or follows a token that ends one.
+        starts = np.flatnonzero(np.append(True, last[own[:-1]] | (text[1:] != text[:-1]))) if len(own) else own
+        words = np.add.reduceat(codes[own], starts) if len(own) else np.empty(0, np.uint64)
+        ends = np.cumsum(np.bincount(text[starts], minlength=len(sizes)))
+        yield from zip(np.split(words, ends[:-1]), sizes.tolist())
 
 
 def pack_apart(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

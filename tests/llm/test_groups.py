@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from decimal_analytics.llm import near_duplicates, neighbours, packing, url_trust
 from decimal_analytics.llm.components import components
+from decimal_analytics.llm.tokens import default_tokenizer
 
 
 def test_components_of_chains_and_stars(spark):
@@ -179,3 +181,19 @@ def test_urls_are_judged_by_rules_then_by_links(spark):
         (9, "lone.com", "/", "", "allow"),
     ]
     assert url_trust.judge_pages(table.limit(0)).count() == 0
+
+
+def test_token_words_of_a_column():
+    texts = pa.array([None, "Erbleon, thendonst été", "...", "", "thendonst", "ÉTÉ"])  # made-up words
+    (_, none), (three, n), (_, marks), (_, empty), (one, _), (last, _) = packing.token_words(texts, default_tokenizer())
+    assert (none, empty, marks, len(three)) == (0, 0, 1, 3) and n > 3
+    assert one.tolist() == three[1:2].tolist() and last.tolist() == three[2:].tolist()
+
+
+def test_sketches_of_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, "a b c"), (3, "..."), (4, "A, b c")], "doc_id long, text string")
+    bands, rows = near_duplicates.choose_bands()
+    found = {r.doc_id: r for r in near_duplicates.sketches(docs, 5, bands, rows).collect()}
+    assert found[1].marks is found[1].buckets is found[3].marks is found[3].buckets is None
+    assert found[2].buckets == found[4].buckets and len(set(found[2].buckets)) == bands
+    assert found[2].marks == found[4].marks and len(found[2].marks) == bands * rows
